@@ -98,7 +98,7 @@ def top_tracks_by_plays(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 TOP_TRACKS_BY_PLAYS_SQL = CLASSIFIED_LISTENS_SQL + """
 , counts AS (SELECT track_id, count(*) AS plays FROM accepted GROUP BY track_id),
-first_names AS (SELECT id, arg_min(name, src_pos) AS name FROM track_catalog GROUP BY id),
+first_names AS (SELECT id, name FROM (SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY src_pos) AS r FROM track_catalog) WHERE r = 1),
 ranked AS (SELECT row_number() OVER (ORDER BY plays DESC, track_id) AS rank, track_id, plays FROM counts)
 SELECT rank, track_id, plays, name FROM ranked LEFT JOIN first_names ON id = track_id WHERE rank <= 10
 """
