@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins from
@@ -19,13 +21,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Published snapshots, streaming checkpoints and lineage cuts live below it,
-    so every executor can read them after a failure.
+    so every executor can read them after a failure.  Only a local-mode
+    session without the setting gets a fresh folder of its own; on a cluster
+    the setting is required.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; cadenza needs a shared folder for its state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; cadenza needs a shared folder for its state")
+        value = tempfile.mkdtemp(prefix="cadenza-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
