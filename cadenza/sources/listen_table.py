@@ -57,6 +57,10 @@ class KeyedEventTable:
         df = self.spark.read.option("basePath", self.path).schema(self.schema + ", part INT").parquet(*paths)
         return df.drop("part")
 
+    def read_part(self, part: int) -> DataFrame:
+        """The rows a single part added (what one merge contributed)."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/part={part}")
+
     def merge(self, rows: DataFrame, part: int | None = None) -> int:
         """Add the rows whose seq is new; returns the part number written."""
         existing_parts = self._parts()
