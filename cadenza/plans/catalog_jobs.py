@@ -13,14 +13,14 @@ from cadenza.plans import common
 from cadenza.sources.tables import read_table
 
 # First row (lowest src_pos) of each catalog ID.
-FIRST_ROWS_SQL = """
+FIRST_ROWS_CTE = """
 WITH first_rows AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_pos) AS r FROM track_catalog) WHERE r = 1
 )
 """
 
 # Every catalog row ranked by popularity (NULL last), then id, then src_pos.
-RANKING_SQL = """
+RANKING_CTE = """
 WITH ranking AS (
   SELECT row_number() OVER (ORDER BY popularity DESC NULLS LAST, id, src_pos) AS rank, id AS track_id
   FROM track_catalog
@@ -36,14 +36,14 @@ def first_row_popularity(spark: SparkSession, root: str) -> DataFrame:
     return cat.first_row_popularity(common.catalog(spark, root))
 
 
-FIRST_ROW_POPULARITY_SQL = FIRST_ROWS_SQL + "SELECT id AS track_id, popularity FROM first_rows"
+FIRST_ROW_POPULARITY_SQL = FIRST_ROWS_CTE + "SELECT id AS track_id, popularity FROM first_rows"
 
 
 def catalog_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     return cat.duplicate_ids(common.catalog(spark, root))
 
 
-CATALOG_DUPLICATE_IDS_SQL = FIRST_ROWS_SQL + """
+CATALOG_DUPLICATE_IDS_SQL = FIRST_ROWS_CTE + """
 SELECT c.id AS track_id, count(*) AS n_rows, min(c.src_pos) AS first_src_pos, any_value(f.popularity) AS first_popularity
 FROM track_catalog c JOIN first_rows f ON f.id = c.id GROUP BY c.id HAVING count(*) >= 2
 """
@@ -61,7 +61,7 @@ def publish_popularity_ranking(spark: SparkSession, root: str) -> DataFrame:
     return common.ranking(spark, root)
 
 
-PUBLISH_POPULARITY_RANKING_SQL = RANKING_SQL + "SELECT rank, track_id FROM ranking"
+PUBLISH_POPULARITY_RANKING_SQL = RANKING_CTE + "SELECT rank, track_id FROM ranking"
 
 
 def fallback_pool(spark: SparkSession, root: str, published: bool = True) -> DataFrame:
@@ -75,14 +75,14 @@ def popular_tracks(spark: SparkSession, root: str, k: int = 10, published: bool
     return cat.popular_tracks(common.pool(spark, root, published), k)
 
 
-POPULAR_TRACKS_SQL = RANKING_SQL + "SELECT rank, track_id FROM ranking WHERE rank <= 10"
+POPULAR_TRACKS_SQL = RANKING_CTE + "SELECT rank, track_id FROM ranking WHERE rank <= 10"
 
 
 def fallback_picks(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, published: bool = True) -> DataFrame:
     return serving.fallback_picks(common.requests(spark, root), common.pool(spark, root, published), seed)
 
 
-FALLBACK_PICKS_SQL = RANKING_SQL + f"""
+FALLBACK_PICKS_SQL = RANKING_CTE + f"""
 , reqs AS (SELECT DISTINCT seq, user_id FROM rec_requests),
 n AS (SELECT count(*) AS n FROM ranking)
 SELECT seq, user_id, r.track_id AS pick
@@ -94,8 +94,8 @@ def track_rating_prior(spark: SparkSession, root: str) -> DataFrame:
     return cat.rating_prior(common.catalog(spark, root))
 
 
-TRACK_RATING_PRIOR_SQL = FIRST_ROWS_SQL + """
-SELECT c.src_pos, c.id AS track_id, least(f.popularity / 20.0, 3.0) AS bias
+TRACK_RATING_PRIOR_SQL = FIRST_ROWS_CTE + """
+SELECT c.src_pos, c.id AS track_id, CASE WHEN f.popularity IS NOT NULL THEN least(f.popularity / 20.0, 3.0) END AS bias
 FROM track_catalog c JOIN first_rows f ON f.id = c.id
 """
 

@@ -96,7 +96,7 @@ def preference_lists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 # Each user's 10 best tracks by their highest rating, then track_id: stand-in model output.
-BEST_RATED_LISTS_SQL = """
+BEST_RATED_LISTS_CTE = """
 WITH scores AS (
   SELECT user_id, track_id, max(rating) AS score FROM user_ratings WHERE rating IS NOT NULL GROUP BY 1, 2
 ), ranked AS (
@@ -105,7 +105,7 @@ WITH scores AS (
   SELECT user_id, list(track_id ORDER BY r) AS tracks FROM ranked WHERE r <= 10 GROUP BY user_id
 )
 """
-PREFERENCE_LISTS_SQL = BEST_RATED_LISTS_SQL + "SELECT user_id, tracks FROM lists"
+PREFERENCE_LISTS_SQL = BEST_RATED_LISTS_CTE + "SELECT user_id, tracks FROM lists"
 
 
 def _fitted(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, max_iter: int | None = None):

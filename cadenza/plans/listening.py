@@ -20,7 +20,7 @@ from cadenza.sources.tables import read_table
 # Listen-body classification in SQL: JSON object bodies whose user_id and
 # track_id are strings or numbers are accepted; others get a reason.
 _ID_TYPES = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
-CLASSIFIED_LISTENS_SQL = f"""
+CLASSIFIED_LISTENS_CTE = f"""
 WITH raw_events AS (SELECT DISTINCT seq, ts, body FROM listen_log),
 objects AS (
   SELECT seq, ts, body,
@@ -51,7 +51,7 @@ def parse_listens(spark: SparkSession, root: str) -> DataFrame:
     return lz.parse_listens(read_table(spark, root, "listen_log"))
 
 
-PARSE_LISTENS_SQL = CLASSIFIED_LISTENS_SQL + "SELECT seq, ts, is_object, user_id, track_id FROM classified"
+PARSE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + "SELECT seq, ts, is_object, user_id, track_id FROM classified"
 
 
 def validate_listens(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ def validate_listens(spark: SparkSession, root: str) -> DataFrame:
     return common.accepted(spark, root)
 
 
-VALIDATE_LISTENS_SQL = CLASSIFIED_LISTENS_SQL + "SELECT seq, ts, user_id, track_id FROM accepted"
+VALIDATE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + "SELECT seq, ts, user_id, track_id FROM accepted"
 
 
 def quarantine_listens(spark: SparkSession, root: str) -> DataFrame:
@@ -67,14 +67,14 @@ def quarantine_listens(spark: SparkSession, root: str) -> DataFrame:
     return lz.quarantined_listens(read_table(spark, root, "listen_log"))
 
 
-QUARANTINE_LISTENS_SQL = CLASSIFIED_LISTENS_SQL + "SELECT seq, ts, body, reason FROM classified WHERE reason IS NOT NULL"
+QUARANTINE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + "SELECT seq, ts, body, reason FROM classified WHERE reason IS NOT NULL"
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     return lz.reject_reason_summary(read_table(spark, root, "listen_log"))
 
 
-REJECT_REASON_SUMMARY_SQL = CLASSIFIED_LISTENS_SQL + """
+REJECT_REASON_SUMMARY_SQL = CLASSIFIED_LISTENS_CTE + """
 , per_day AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, reason FROM classified)
 SELECT day, reason, count(*) AS n_rejected,
        count(*) / (SELECT count(*) FROM per_day d WHERE d.day = p.day) AS share
@@ -86,7 +86,7 @@ def track_play_counts(spark: SparkSession, root: str) -> DataFrame:
     return plays.track_play_counts(common.accepted(spark, root))
 
 
-TRACK_PLAY_COUNTS_SQL = CLASSIFIED_LISTENS_SQL + """
+TRACK_PLAY_COUNTS_SQL = CLASSIFIED_LISTENS_CTE + """
 SELECT track_id, count(*) AS plays, count(DISTINCT user_id) AS listeners, min(ts) AS first_ts, max(ts) AS last_ts
 FROM accepted GROUP BY track_id
 """
@@ -96,7 +96,7 @@ def top_tracks_by_plays(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return plays.top_tracks_by_plays(common.accepted(spark, root), first_rows(common.catalog(spark, root)), k)
 
 
-TOP_TRACKS_BY_PLAYS_SQL = CLASSIFIED_LISTENS_SQL + """
+TOP_TRACKS_BY_PLAYS_SQL = CLASSIFIED_LISTENS_CTE + """
 , counts AS (SELECT track_id, count(*) AS plays FROM accepted GROUP BY track_id),
 first_names AS (SELECT id, name FROM (SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY src_pos) AS r FROM track_catalog) WHERE r = 1),
 ranked AS (SELECT row_number() OVER (ORDER BY plays DESC, track_id) AS rank, track_id, plays FROM counts)
@@ -108,7 +108,7 @@ def daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
     return plays.daily_active_listeners(common.accepted(spark, root))
 
 
-DAILY_ACTIVE_LISTENERS_SQL = CLASSIFIED_LISTENS_SQL + """
+DAILY_ACTIVE_LISTENERS_SQL = CLASSIFIED_LISTENS_CTE + """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT user_id) AS listeners, count(*) AS plays,
        count(DISTINCT track_id) AS tracks
 FROM accepted GROUP BY 1
@@ -127,7 +127,7 @@ def late_listens(spark: SparkSession, root: str, allowance_seconds: int = 300) -
     return plays.late_listens(common.accepted(spark, root), allowance_seconds)
 
 
-LATE_LISTENS_SQL = CLASSIFIED_LISTENS_SQL + """
+LATE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + """
 , highs AS (
   SELECT seq, ts, user_id,
          max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts
@@ -143,7 +143,7 @@ def listening_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800)
     return plays.listening_sessions(common.accepted(spark, root), gap_seconds)
 
 
-LISTENING_SESSIONS_SQL = CLASSIFIED_LISTENS_SQL + """
+LISTENING_SESSIONS_SQL = CLASSIFIED_LISTENS_CTE + """
 , ordered AS (
   SELECT user_id, ts, track_id,
          lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS prev_ts, seq
@@ -168,7 +168,7 @@ def user_top_tracks(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return plays.user_top_tracks(common.accepted(spark, root), k)
 
 
-USER_TOP_TRACKS_SQL = CLASSIFIED_LISTENS_SQL + """
+USER_TOP_TRACKS_SQL = CLASSIFIED_LISTENS_CTE + """
 , counts AS (SELECT user_id, track_id, count(*) AS plays FROM accepted GROUP BY 1, 2),
 ranked AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, track_id) AS INTEGER) AS rank,
                   track_id, plays FROM counts)
@@ -180,7 +180,7 @@ def unknown_track_listens(spark: SparkSession, root: str) -> DataFrame:
     return plays.unknown_track_listens(common.accepted(spark, root), common.catalog(spark, root))
 
 
-UNKNOWN_TRACK_LISTENS_SQL = CLASSIFIED_LISTENS_SQL + """
+UNKNOWN_TRACK_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + """
 SELECT track_id, count(*) AS n_listens, count(DISTINCT user_id) AS n_users, min(seq) AS first_seq
 FROM accepted WHERE track_id NOT IN (SELECT id FROM track_catalog) GROUP BY track_id
 """
@@ -207,7 +207,7 @@ def next_track_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return plays.next_track_accuracy(common.accepted(spark, root), common.prefs(spark, root))
 
 
-NEXT_TRACK_ACCURACY_SQL = CLASSIFIED_LISTENS_SQL + """
+NEXT_TRACK_ACCURACY_SQL = CLASSIFIED_LISTENS_CTE + """
 , mine AS (
   SELECT a.user_id, a.seq, a.track_id, p.tracks,
          lead(a.track_id) OVER (PARTITION BY a.user_id ORDER BY a.seq) AS next_track
@@ -225,7 +225,7 @@ def plays_by_country_plan(spark: SparkSession, root: str) -> DataFrame:
     return serving.plays_by_country_plan(common.accepted(spark, root), read_table(spark, root, "listeners"))
 
 
-PLAYS_BY_COUNTRY_PLAN_SQL = CLASSIFIED_LISTENS_SQL + """
+PLAYS_BY_COUNTRY_PLAN_SQL = CLASSIFIED_LISTENS_CTE + """
 SELECT CAST(timezone('UTC', a.ts) AS DATE) AS day, coalesce(l.country, 'unknown') AS country,
        CASE WHEN l.user_id IS NULL THEN 'unknown' ELSE l.plan END AS plan,
        count(*) AS plays, count(DISTINCT a.user_id) AS listeners
@@ -243,7 +243,7 @@ def listener_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-LISTENER_ACTIVITY_SQL = CLASSIFIED_LISTENS_SQL + """
+LISTENER_ACTIVITY_SQL = CLASSIFIED_LISTENS_CTE + """
 , reqs AS (SELECT DISTINCT seq, ts, user_id FROM rec_requests),
 lc AS (SELECT user_id, count(*) AS n, max(ts) AS last_ts FROM accepted GROUP BY 1),
 rc AS (SELECT user_id, count(*) AS n, max(ts) AS last_ts FROM reqs GROUP BY 1)
@@ -262,7 +262,7 @@ def cold_users(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-COLD_USERS_SQL = CLASSIFIED_LISTENS_SQL + """
+COLD_USERS_SQL = CLASSIFIED_LISTENS_CTE + """
 , reqs AS (SELECT DISTINCT seq, user_id FROM rec_requests),
 ev AS (SELECT user_id, seq, 1 AS l FROM accepted UNION ALL SELECT user_id, seq, 0 AS l FROM reqs)
 SELECT user_id, count(*) FILTER (WHERE l = 1) AS n_listens, count(*) FILTER (WHERE l = 0) AS n_requests,

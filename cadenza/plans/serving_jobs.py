@@ -15,9 +15,9 @@ from cadenza.operators import history as hist
 from cadenza.operators import ratings as rt
 from cadenza.operators import serving
 from cadenza.plans import common
-from cadenza.plans.catalog_jobs import RANKING_SQL
-from cadenza.plans.feedback import BEST_RATED_LISTS_SQL
-from cadenza.plans.listening import CLASSIFIED_LISTENS_SQL
+from cadenza.plans.catalog_jobs import RANKING_CTE
+from cadenza.plans.feedback import BEST_RATED_LISTS_CTE
+from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
 from cadenza.sources.tables import read_table
 
 
@@ -38,10 +38,10 @@ def predict_next(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, publi
 
 
 # Per accepted listen: head of the published list, first default title, or a pick from the ranking.
-PREDICTIONS_SQL = (
-    CLASSIFIED_LISTENS_SQL
+PREDICTED_LISTENS_CTE = (
+    CLASSIFIED_LISTENS_CTE
     + ","
-    + RANKING_SQL.replace("WITH ", "", 1)
+    + RANKING_CTE.replace("WITH ", "", 1)
     + f"""
 , predicted AS (
   SELECT a.seq, a.ts, a.user_id, a.track_id,
@@ -56,14 +56,14 @@ PREDICTIONS_SQL = (
 )
 """
 )
-PREDICT_NEXT_SQL = PREDICTIONS_SQL + "SELECT * FROM predicted"
+PREDICT_NEXT_SQL = PREDICTED_LISTENS_CTE + "SELECT * FROM predicted"
 
 
 def listen_fallback_counts(spark: SparkSession, root: str) -> DataFrame:
     return serving.listen_fallback_counts(predictions(spark, root))
 
 
-LISTEN_FALLBACK_COUNTS_SQL = PREDICTIONS_SQL + """
+LISTEN_FALLBACK_COUNTS_SQL = PREDICTED_LISTENS_CTE + """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, basis, count(*) AS n_listens, count(DISTINCT user_id) AS n_users
 FROM predicted GROUP BY 1, 2
 """
@@ -75,13 +75,13 @@ def latest_recommendation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Every write of a current recommendation: published rows and listen predictions.
-WRITES_SQL = PREDICTIONS_SQL + """
+RECOMMENDATION_WRITES_CTE = PREDICTED_LISTENS_CTE + """
 , writes AS (
   SELECT user_id, recommendation, seq, 'published' AS source FROM prior_recs
   UNION ALL SELECT user_id, predicted_next, seq, 'listen' FROM predicted
 )
 """
-LATEST_RECOMMENDATION_SQL = WRITES_SQL + """
+LATEST_RECOMMENDATION_SQL = RECOMMENDATION_WRITES_CTE + """
 SELECT user_id, recommendation, seq, source FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS r FROM writes) WHERE r = 1
 """
@@ -114,7 +114,7 @@ def serve_recommendations(spark: SparkSession, root: str, seed: int = DEFAULT_SE
 
 
 # Each request answered from the latest earlier write, else a pick from the ranking.
-RESPONSES_SQL = WRITES_SQL + f"""
+ANSWERED_REQUESTS_CTE = RECOMMENDATION_WRITES_CTE + f"""
 , reqs AS (SELECT DISTINCT seq, ts, user_id FROM rec_requests),
 stored AS (
   SELECT q.seq, q.ts, q.user_id,
@@ -129,14 +129,14 @@ stored AS (
        AND r.rank = {hash_sql(DEFAULT_SEED, serving.REQUEST_PICK, 's.user_id', 's.seq')} % (SELECT count(*) FROM ranking) + 1
 )
 """
-SERVE_RECOMMENDATIONS_SQL = RESPONSES_SQL + "SELECT seq, ts, user_id, recommendation, cache_hit, NOT cache_hit AS fallback_used FROM answered"
+SERVE_RECOMMENDATIONS_SQL = ANSWERED_REQUESTS_CTE + "SELECT seq, ts, user_id, recommendation, cache_hit, NOT cache_hit AS fallback_used FROM answered"
 
 
 def serving_counters(spark: SparkSession, root: str) -> DataFrame:
     return serving.serving_counters(responses(spark, root))
 
 
-SERVING_COUNTERS_SQL = RESPONSES_SQL + """
+SERVING_COUNTERS_SQL = ANSWERED_REQUESTS_CTE + """
 SELECT count(*) FILTER (WHERE cache_hit) AS cache_hits, count(*) FILTER (WHERE NOT cache_hit) AS cache_misses,
        count(*) FILTER (WHERE NOT cache_hit) AS fallbacks_used FROM answered
 """
@@ -148,7 +148,7 @@ def daily_serving_counters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-DAILY_SERVING_COUNTERS_SQL = RESPONSES_SQL + """
+DAILY_SERVING_COUNTERS_SQL = ANSWERED_REQUESTS_CTE + """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS requests, count(*) FILTER (WHERE cache_hit) AS cache_hits,
        count(*) FILTER (WHERE NOT cache_hit) AS cache_misses,
        count(*) FILTER (WHERE cache_hit) / count(*) AS hit_rate, count(DISTINCT user_id) AS users
@@ -160,7 +160,7 @@ def recent_history(spark: SparkSession, root: str, limit: int = 100) -> DataFram
     return hist.recent_history(common.accepted(spark, root), limit)
 
 
-RECENT_HISTORY_SQL = CLASSIFIED_LISTENS_SQL + """
+RECENT_HISTORY_SQL = CLASSIFIED_LISTENS_CTE + """
 SELECT user_id, list(track_id ORDER BY seq DESC) AS history FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS r FROM accepted) WHERE r <= 100
 GROUP BY user_id
@@ -171,7 +171,7 @@ def merge_history_snapshot(spark: SparkSession, root: str, limit: int = 100) ->
     return hist.merge_history(common.accepted(spark, root), read_table(spark, root, "history_snapshot"), limit)
 
 
-MERGE_HISTORY_SNAPSHOT_SQL = CLASSIFIED_LISTENS_SQL + """
+MERGE_HISTORY_SNAPSHOT_SQL = CLASSIFIED_LISTENS_CTE + """
 , fresh AS (
   SELECT user_id, list(track_id ORDER BY seq DESC) AS new_tracks FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS r FROM accepted) WHERE r <= 100
@@ -189,7 +189,7 @@ def history_lookup(spark: SparkSession, root: str, limit: int = 100) -> DataFram
     )
 
 
-HISTORY_LOOKUP_SQL = CLASSIFIED_LISTENS_SQL + """
+HISTORY_LOOKUP_SQL = CLASSIFIED_LISTENS_CTE + """
 , reqs AS (SELECT DISTINCT seq, user_id FROM rec_requests),
 before AS (
   SELECT q.seq, a.track_id, a.seq AS lseq,
@@ -223,7 +223,7 @@ def upsert_current_recs(spark: SparkSession, root: str, publish_seq: int | None
     return serving.upsert_by_user(old, new)
 
 
-UPSERT_CURRENT_RECS_SQL = BEST_RATED_LISTS_SQL + """
+UPSERT_CURRENT_RECS_SQL = BEST_RATED_LISTS_CTE + """
 SELECT user_id, recommendation, seq FROM prior_recs WHERE user_id NOT IN (SELECT user_id FROM lists)
 UNION ALL
 SELECT user_id, tracks[1], (SELECT max(seq) + 1 FROM prior_recs) FROM lists
@@ -237,7 +237,7 @@ def republish_preferences(spark: SparkSession, root: str, publish_seq: int | Non
     return serving.upsert_by_user(old, new)
 
 
-REPUBLISH_PREFERENCES_SQL = BEST_RATED_LISTS_SQL + """
+REPUBLISH_PREFERENCES_SQL = BEST_RATED_LISTS_CTE + """
 SELECT user_id, tracks, seq FROM prior_prefs WHERE user_id NOT IN (SELECT user_id FROM lists)
 UNION ALL
 SELECT user_id, tracks, (SELECT max(seq) + 1 FROM prior_prefs) FROM lists
