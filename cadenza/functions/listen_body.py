@@ -16,7 +16,7 @@ tells an absent key (SQL NULL) from a JSON ``null`` (type ``VOID``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REASON_MALFORMED = "malformed"
@@ -27,34 +27,40 @@ REASON_BAD_VALUE = "bad_value"
 _ID_TYPE_PATTERN = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _field_type(variant: Column, field: str) -> Column:
-    """Type name of a top-level field, NULL when the key is absent."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
+def with_listen_fields(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``is_object``, ``user_id``, ``track_id`` and ``reason`` (NULL when accepted).
 
-
-def listen_fields(body: Column) -> list[Column]:
-    """Columns ``is_object``, ``user_id``, ``track_id`` and ``reason`` for a body column.
-
-    ``reason`` is NULL for an accepted body.  IDs are NULL unless they are a
-    string or a number.
+    The body is parsed once into a VARIANT column and the later steps read
+    that column: written as one nested expression, the parse would be
+    repeated inside every conditional branch, which common-subexpression
+    elimination does not reach.
     """
-    v = F.try_parse_json(body)
-    top = F.schema_of_variant(v)
-    is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
-    ut = F.when(is_object, _field_type(v, "user_id"))
-    tt = F.when(is_object, _field_type(v, "track_id"))
-    u_ok = ut.rlike(_ID_TYPE_PATTERN)
-    t_ok = tt.rlike(_ID_TYPE_PATTERN)
-    user_id = F.when(u_ok, F.variant_get(v, "$.user_id", "string"))
-    track_id = F.when(t_ok, F.variant_get(v, "$.track_id", "string"))
+    parsed = df.withColumn("_lb_v", F.try_parse_json(F.col(body)))
+    fields = parsed.withColumn(
+        "_lb_obj", F.coalesce(F.schema_of_variant("_lb_v").startswith("OBJECT"), F.lit(False))
+    ).withColumn("_lb_u", F.variant_get("_lb_v", "$.user_id", "variant")).withColumn(
+        "_lb_t", F.variant_get("_lb_v", "$.track_id", "variant")
+    )
+    typed = fields.withColumn("_lb_ut", F.when(F.col("_lb_obj"), F.schema_of_variant("_lb_u"))).withColumn(
+        "_lb_tt", F.when(F.col("_lb_obj"), F.schema_of_variant("_lb_t"))
+    )
+    u_ok = F.col("_lb_ut").rlike(_ID_TYPE_PATTERN)
+    t_ok = F.col("_lb_tt").rlike(_ID_TYPE_PATTERN)
     reason = (
-        F.when(~is_object, F.lit(REASON_MALFORMED))
-        .when(ut.isNull() | tt.isNull(), F.lit(REASON_MISSING))
+        F.when(~F.col("_lb_obj"), F.lit(REASON_MALFORMED))
+        .when(F.col("_lb_ut").isNull() | F.col("_lb_tt").isNull(), F.lit(REASON_MISSING))
         .when(~(u_ok & t_ok), F.lit(REASON_BAD_VALUE))
     )
-    return [
-        is_object.alias("is_object"),
-        user_id.alias("user_id"),
-        track_id.alias("track_id"),
+    out = typed.select(
+        "*",
+        F.col("_lb_obj").alias("is_object"),
+        F.when(u_ok, F.variant_get("_lb_u", "$", "string")).alias("user_id"),
+        F.when(t_ok, F.variant_get("_lb_t", "$", "string")).alias("track_id"),
         reason.alias("reason"),
-    ]
+    )
+    return out.drop("_lb_v", "_lb_obj", "_lb_u", "_lb_t", "_lb_ut", "_lb_tt")
+
+
+def keep_rejected_body(df: DataFrame, body: str = "body") -> DataFrame:
+    """Blank the raw body of accepted rows so only rejected bodies travel further."""
+    return df.withColumn(body, F.when(F.col("reason").isNotNull(), F.col(body)))

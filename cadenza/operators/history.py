@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.ordered import carry, seq_buckets
+from cadenza.operators.ordered import carry, seq_buckets, seq_range
 
 HISTORY_LIMIT = 100
 
@@ -47,13 +47,13 @@ def merge_history(listens: DataFrame, stored: DataFrame, limit: int = HISTORY_LI
     )
 
 
-def listen_positions(listens: DataFrame, n_buckets: int = 1024) -> DataFrame:
+def listen_positions(listens: DataFrame, n_buckets: int = 1024, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``pos``: 1-based position of each listen in its user's seq order.
 
     Counted per (user, seq bucket) and offset by the counts of the user's
     earlier buckets, so a hot user is numbered in many tasks.
     """
-    staged = listens.withColumn("_bucket", seq_buckets(listens, "seq", n_buckets))
+    staged = listens.withColumn("_bucket", seq_buckets(listens, "seq", n_buckets, bounds))
     local = F.row_number().over(Window.partitionBy("user_id", "_bucket").orderBy("seq"))
     counts = staged.groupBy("user_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = F.coalesce(
@@ -77,6 +77,7 @@ def history_at_requests(
     stored: DataFrame,
     limit: int = HISTORY_LIMIT,
     n_buckets: int = 1024,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Per request, the user's history as of its seq: earlier listens newest first, then the stored list.
 
@@ -86,11 +87,13 @@ def history_at_requests(
     blocks: work per request is bounded and no request meets all of a hot
     user's listens.
     """
-    positioned = listen_positions(listens.select("seq", "user_id", "track_id"), n_buckets)
+    if bounds is None:
+        bounds = seq_range(listens.select("seq").unionByName(requests.select("seq")))
+    positioned = listen_positions(listens.select("seq", "user_id", "track_id"), n_buckets, bounds).persist()
     events = positioned.select("seq", "user_id", F.col("pos").alias("_pos"), F.lit(False).alias("_req")).unionByName(
         requests.select("seq", "user_id", F.lit(None).cast("bigint").alias("_pos"), F.lit(True).alias("_req"))
     )
-    staged = events.withColumn("_bucket", seq_buckets(events, "seq", n_buckets)).withColumn(
+    staged = events.withColumn("_bucket", seq_buckets(events, "seq", n_buckets, bounds)).withColumn(
         "_kind", F.when(F.col("_req"), 0).otherwise(1)
     )
     counted = carry(staged, ["user_id"], ["seq", "_kind"], "_bucket", F.col("_pos"), "_p").filter(F.col("_req"))

@@ -11,48 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.listen_body import listen_fields
+from cadenza.functions.listen_body import keep_rejected_body, with_listen_fields
 
 
 def parse_listens(raw: DataFrame) -> DataFrame:
     """One row per distinct seq: seq, ts, is_object, user_id, track_id."""
     return (
-        raw.select("seq", "ts", *listen_fields(F.col("body"))[:3])
+        with_listen_fields(raw.select("seq", "ts", "body"))
+        .select("seq", "ts", "is_object", "user_id", "track_id")
         .dropDuplicates(["seq"])
     )
 
 
 def classify_listens(raw: DataFrame) -> DataFrame:
-    """Every raw row with seq, ts, body, user_id, track_id and reason (NULL when accepted)."""
-    fields = listen_fields(F.col("body"))
-    return raw.select("seq", "ts", "body", fields[1], fields[2], fields[3])
+    """Every raw row: seq, ts, user_id, track_id, reason (NULL when accepted) and, for rejected rows, the body."""
+    fields = with_listen_fields(raw.select("seq", "ts", "body"))
+    return keep_rejected_body(fields).select("seq", "ts", "body", "user_id", "track_id", "reason")
+
+
+def listen_events(raw: DataFrame) -> DataFrame:
+    """One classified row per distinct seq.
+
+    Deduplicating before splitting accepted from rejected rows keeps the
+    split filter above the aggregation, where the optimizer cannot push it
+    back into the parse and evaluate the parse once per condition.
+    """
+    return classify_listens(raw).dropDuplicates(["seq"])
 
 
 def accepted_listens(raw: DataFrame) -> DataFrame:
     """One row per accepted seq: seq, ts, user_id, track_id (typed, ready for serving)."""
-    return (
-        classify_listens(raw)
-        .filter(F.col("reason").isNull())
-        .select("seq", "ts", "user_id", "track_id")
-        .dropDuplicates(["seq"])
-    )
+    return listen_events(raw).filter(F.col("reason").isNull()).select("seq", "ts", "user_id", "track_id")
 
 
 def quarantined_listens(raw: DataFrame) -> DataFrame:
     """One row per rejected seq: seq, ts, raw body and the reason it was rejected."""
-    return (
-        classify_listens(raw)
-        .filter(F.col("reason").isNotNull())
-        .select("seq", "ts", "body", "reason")
-        .dropDuplicates(["seq"])
-    )
+    return listen_events(raw).filter(F.col("reason").isNotNull()).select("seq", "ts", "body", "reason")
 
 
 def reject_reason_summary(raw: DataFrame) -> DataFrame:
     """Rejected events per UTC day and reason, with their share of all events that day."""
-    events = classify_listens(raw).select(
-        "seq", F.to_date("ts").alias("day"), "reason"
-    ).dropDuplicates(["seq"])
+    events = listen_events(raw).select("seq", F.to_date("ts").alias("day"), "reason")
     per_day = events.groupBy("day").agg(F.count(F.lit(1)).alias("n_events"))
     rejected = (
         events.filter(F.col("reason").isNotNull())

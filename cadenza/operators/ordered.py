@@ -22,11 +22,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def seq_buckets(df: DataFrame, col: str, n_buckets: int = 1024) -> Column:
-    """A bucket column over equal-width ranges of a numeric order column."""
+def seq_range(df: DataFrame, col: str = "seq") -> tuple[int, int]:
+    """Smallest and largest value of an order column (pass a cheap source, such as the raw log)."""
     bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     lo = bounds["lo"] if bounds and bounds["lo"] is not None else 0
     hi = bounds["hi"] if bounds and bounds["hi"] is not None else 0
+    return int(lo), int(hi)
+
+
+def seq_buckets(df: DataFrame, col: str, n_buckets: int = 1024, bounds: tuple[int, int] | None = None) -> Column:
+    """A bucket column over equal-width ranges of a numeric order column.
+
+    ``bounds`` only balances the buckets: values outside it still get
+    buckets in order.  Without it the range is computed from ``df``, which
+    costs a pass over ``df``.
+    """
+    lo, hi = bounds if bounds is not None else seq_range(df, col)
     width = max(1, (hi - lo) // n_buckets + 1)
     return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("bigint")
 

@@ -70,22 +70,26 @@ def _misra_gries(counters: int):
     ``counters`` keys remain, the (counters+1)-th largest count is subtracted
     from all and non-positive keys are dropped.  Every estimate undercounts by
     at most n/(counters+1) for the n items of the partition and never
-    overcounts.
+    overcounts.  The partition's item count is emitted as a row with a NULL
+    key, so the total needs no second pass.
     """
 
     def summarize(batches):
         current = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            counts = pdf["track_id"].value_counts(dropna=False)
+            seen += len(pdf)
+            counts = pdf["track_id"].value_counts(dropna=True)
             current = current.add(counts, fill_value=0).astype("int64")
             if len(current) > counters:
                 cut = current.nlargest(counters + 1).iloc[-1]
                 current = current - cut
                 current = current[current > 0]
-        if len(current):
-            yield pd.DataFrame({"track_id": current.index.astype(object), "plays_est": current.values})
+        keys = [None, *current.index.astype(object)]
+        values = [seen, *current.values.tolist()]
+        yield pd.DataFrame({"track_id": keys, "plays_est": values})
 
     return summarize
 
@@ -98,27 +102,33 @@ def heavy_hitter_tracks(listens: DataFrame, share: float = 0.01, error: float =
     estimates undercount by at most ``error`` times all plays and never
     overcount; reporting estimates of at least (share - error) of all plays
     keeps every true heavy hitter and drops every track below
-    (share - error).
+    (share - error).  The data is read once.
     """
     counters = math.ceil(1.0 / error)
     schema = T.StructType(
         [T.StructField("track_id", T.StringType()), T.StructField("plays_est", T.LongType())]
     )
-    tracks = listens.select("track_id")
-    partial = tracks.mapInPandas(_misra_gries(counters), schema)
-    merged = partial.groupBy("track_id").agg(F.sum("plays_est").cast("bigint").alias("plays_est"))
-    total = tracks.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    threshold = (share - error) * total
-    return merged.filter(F.col("plays_est") >= F.lit(threshold)).filter(F.col("plays_est") > 0)
+    partial = listens.select("track_id").mapInPandas(_misra_gries(counters), schema)
+    # At most ceil(1/error) rows per task survive the summaries; keep them for the two uses below.
+    merged = partial.groupBy("track_id").agg(F.sum("plays_est").cast("bigint").alias("plays_est")).persist()
+    total_row = merged.filter(F.col("track_id").isNull()).first()
+    total = total_row["plays_est"] if total_row and total_row["plays_est"] is not None else 0
+    return merged.filter(
+        F.col("track_id").isNotNull()
+        & (F.col("plays_est") > 0)
+        & (F.col("plays_est") >= F.lit((share - error) * total))
+    )
 
 
-def late_listens(listens: DataFrame, allowance_seconds: int = 300, n_buckets: int = 1024) -> DataFrame:
+def late_listens(
+    listens: DataFrame, allowance_seconds: int = 300, n_buckets: int = 1024, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """Listens whose ts lies more than the allowance before the latest ts of any earlier seq.
 
     The running maximum over seq order is computed bucket by bucket (see
     ``ordered.carry``) instead of in one global window.
     """
-    staged = listens.withColumn("_bucket", seq_buckets(listens, "seq", n_buckets))
+    staged = listens.withColumn("_bucket", seq_buckets(listens, "seq", n_buckets, bounds))
     with_high = carry(staged, [], ["seq"], "_bucket", F.col("ts"), "high_ts", how="max")
     lag = F.floor(
         (F.unix_micros("high_ts") - F.unix_micros("ts")) / F.lit(1_000_000)
@@ -209,7 +219,9 @@ def unknown_track_listens(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_track.join(known, "track_id", "left_anti")
 
 
-def next_track_accuracy(listens: DataFrame, prefs: DataFrame, n_buckets: int = 1024) -> DataFrame:
+def next_track_accuracy(
+    listens: DataFrame, prefs: DataFrame, n_buckets: int = 1024, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """Per user with a non-empty published list: how often its head is the next track played.
 
     The next listen of each row is found with the bucketed carry (reverse
@@ -217,7 +229,7 @@ def next_track_accuracy(listens: DataFrame, prefs: DataFrame, n_buckets: int = 1
     """
     lists = prefs.filter(F.size("tracks") > 0).select("user_id", "tracks")
     mine = listens.join(lists.select("user_id"), "user_id", "left_semi").select("user_id", "seq", "track_id")
-    staged = mine.withColumn("_bucket", seq_buckets(mine, "seq", n_buckets))
+    staged = mine.withColumn("_bucket", seq_buckets(mine, "seq", n_buckets, bounds))
     with_next = carry(staged, ["user_id"], ["seq"], "_bucket", F.col("track_id"), "next_track", reverse=True)
     scored = with_next.filter(F.col("next_track").isNotNull()).join(lists, "user_id")
     head = F.element_at("tracks", 1)

@@ -62,6 +62,7 @@ def predict_next(
     first_default: str | None,
     seed: int = DEFAULT_SEED,
     pool_n: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Per accepted listen: predicted_next and its basis ('prefs', 'default', 'random').
 
@@ -90,7 +91,7 @@ def predict_next(
         .otherwise(F.col("_pick"))
     )
     return picked.select(
-        "seq", "ts", "user_id", "track_id", predicted.alias("predicted_next"), "basis"
+        "seq", "ts", "user_id", "track_id", predicted.alias("predicted_next"), "basis", *(keep or [])
     )
 
 
@@ -127,6 +128,7 @@ def serve_requests(
     seed: int = DEFAULT_SEED,
     n_buckets: int = 1024,
     pool_n: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Answer each request from the latest write with a smaller seq, or a fallback pick.
 
@@ -144,7 +146,7 @@ def serve_requests(
         F.struct(F.col("recommendation").alias("v")).alias("_w"),
     )
     events = reqs.unionByName(wr)
-    staged = events.withColumn("_bucket", seq_buckets(events, "seq", n_buckets))
+    staged = events.withColumn("_bucket", seq_buckets(events, "seq", n_buckets, bounds))
     # Only writes with a strictly smaller seq are visible: on equal seq the request sorts first.
     staged = staged.withColumn("_kind", F.when(F.col("_is_request"), 0).otherwise(1))
     carried = carry(staged, ["user_id"], ["seq", "_kind"], "_bucket", F.col("_w"), "_stored")

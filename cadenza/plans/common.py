@@ -52,3 +52,13 @@ def prior_recs(spark: SparkSession, root: str) -> DataFrame:
 
 def utc_day(col: str = "ts"):
     return F.to_date(col)
+
+
+def event_seq_range(spark: SparkSession, root: str) -> tuple[int, int]:
+    """Range of seq over the raw event logs: a scan of one column, no body parsing."""
+    from cadenza.operators.ordered import seq_range
+
+    seqs = read_table(spark, root, "listen_log").select("seq").unionByName(
+        read_table(spark, root, "rec_requests").select("seq")
+    )
+    return seq_range(seqs)

@@ -124,7 +124,9 @@ def heavy_hitter_tracks(spark: SparkSession, root: str, share: float = 0.01) ->
 
 
 def late_listens(spark: SparkSession, root: str, allowance_seconds: int = 300) -> DataFrame:
-    return plays.late_listens(common.accepted(spark, root), allowance_seconds)
+    return plays.late_listens(
+        common.accepted(spark, root), allowance_seconds, bounds=common.event_seq_range(spark, root)
+    )
 
 
 LATE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + """
@@ -204,7 +206,9 @@ def listen_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
 
 
 def next_track_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    return plays.next_track_accuracy(common.accepted(spark, root), common.prefs(spark, root))
+    return plays.next_track_accuracy(
+        common.accepted(spark, root), common.prefs(spark, root), bounds=common.event_seq_range(spark, root)
+    )
 
 
 NEXT_TRACK_ACCURACY_SQL = CLASSIFIED_LISTENS_CTE + """

@@ -19,7 +19,7 @@ from cadenza.operators import history as hist
 from cadenza.operators import model as mdl
 from cadenza.operators import ratings as rt
 from cadenza.operators import serving
-from cadenza.operators.listens import classify_listens
+from cadenza.operators.listens import accepted_listens, listen_events, quarantined_listens
 from cadenza.plans import common
 from cadenza.session import shared_dir
 from cadenza.sources import key_values as kv
@@ -128,10 +128,8 @@ def record_listens(spark: SparkSession, root: str, out: str | None = None, seed:
     """
     folder = run_folder(spark, "record_listens", out)
     raw = read_table(spark, root, "listen_log")
-    classified = classify_listens(raw)
-    rejected = classified.filter(F.col("reason").isNotNull()).select("seq", "ts", "body", "reason").dropDuplicates(["seq"])
-    snap.publish(rejected, folder, "quarantine")
-    accepted = classified.filter(F.col("reason").isNull()).select("seq", "ts", "user_id", "track_id").dropDuplicates(["seq"])
+    snap.publish(quarantined_listens(raw), folder, "quarantine")
+    accepted = accepted_listens(raw)
     preds = serving.predict_next(
         accepted, common.prefs(spark, root), common.pool(spark, root), common.first_default(spark, root), seed
     )
@@ -165,7 +163,7 @@ def incremental_record_listens(
     """
     folder = run_folder(spark, "incremental_record_listens", out)
     accepted_all = common.accepted(spark, root)
-    bounds = cuts if cuts is not None else _default_cuts(accepted_all)
+    bounds = cuts if cuts is not None else _default_cuts(read_table(spark, root, "listen_log"))
     edges = [None, *sorted(bounds), None]
     prefs = common.prefs(spark, root)
     pool = common.pool(spark, root)
@@ -215,7 +213,7 @@ def merge_listen_batches(
     """
     folder = run_folder(spark, "merge_listen_batches", out)
     raw = read_table(spark, root, "listen_log")
-    classified = classify_listens(raw).withColumn("day", F.to_date("ts"))
+    classified = listen_events(raw).withColumn("day", F.to_date("ts"))
     listens = KeyedEventTable(spark, f"{folder}/listens", LISTEN_SCHEMA)
     quarantine = KeyedEventTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
     bounds = cuts if cuts is not None else _default_cuts(raw)

@@ -106,7 +106,9 @@ def responses(
         pool_n=n,
     )
     writes = serving.recommendation_writes(common.prior_recs(spark, root) if recs is None else recs, preds)
-    return serving.serve_requests(common.requests(spark, root), writes, pool, seed, pool_n=n)
+    return serving.serve_requests(
+        common.requests(spark, root), writes, pool, seed, pool_n=n, bounds=common.event_seq_range(spark, root)
+    )
 
 
 def serve_recommendations(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, published: bool = True) -> DataFrame:
@@ -185,7 +187,11 @@ FROM fresh f FULL OUTER JOIN history_snapshot h ON h.user_id = f.user_id
 
 def history_lookup(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
     return hist.history_at_requests(
-        common.requests(spark, root), common.accepted(spark, root), read_table(spark, root, "history_snapshot"), limit
+        common.requests(spark, root),
+        common.accepted(spark, root),
+        read_table(spark, root, "history_snapshot"),
+        limit,
+        bounds=common.event_seq_range(spark, root),
     )
 
 

@@ -187,12 +187,14 @@ def stream_record_listens(spark: SparkSession, root: str, out: str | None = None
 
 def _history_state_fn(limit: int):
     def update(key, pdfs, state):
+        if key[0] is None:
+            return
         if state.exists:
             seqs, tracks = state.get
             current = pd.DataFrame({"seq": list(seqs), "track_id": list(tracks)})
         else:
             current = pd.DataFrame({"seq": pd.Series(dtype="int64"), "track_id": pd.Series(dtype=object)})
-        parts = [current] + [p[["seq", "track_id"]] for p in pdfs]
+        parts = [current] + [p.loc[p["accepted"], ["seq", "track_id"]] for p in pdfs]
         merged = (
             pd.concat(parts, ignore_index=True)
             .drop_duplicates(subset=["seq"])
@@ -212,10 +214,12 @@ def start_stream_history(
 ) -> StreamingQuery:
     """Per-user bounded history kept in the state store; changed users are emitted each batch."""
     log = UpsertLog(spark, f"{out}/history_state", ["user_id"], ENTRIES_SCHEMA)
-    accepted = classify_listens(read_stream(spark, source)).filter(F.col("reason").isNull()).select(
-        "user_id", "seq", "track_id"
+    # Rejected rows are dropped inside the state function: a Filter here would be
+    # pushed into the body parse and repeat it for every condition.
+    events = classify_listens(read_stream(spark, source)).select(
+        "user_id", "seq", "track_id", F.col("reason").isNull().alias("accepted")
     )
-    updates = accepted.groupBy("user_id").applyInPandasWithState(
+    updates = events.groupBy("user_id").applyInPandasWithState(
         _history_state_fn(limit),
         ENTRIES_SCHEMA,
         "seqs ARRAY<BIGINT>, tracks ARRAY<STRING>",
@@ -244,17 +248,20 @@ def start_stream_current_recs(
 ) -> StreamingQuery:
     ctx = ServingContext(spark, root, seed)
     log = UpsertLog(spark, f"{out}/current_state", ["user_id"], CURRENT_SCHEMA)
-    accepted = classify_listens(read_stream(spark, source)).filter(F.col("reason").isNull()).select(
-        "seq", "ts", "user_id", "track_id"
+    # Rejected rows are masked inside the aggregate rather than filtered out: a
+    # Filter here would be pushed into the body parse and repeat it per condition.
+    events = classify_listens(read_stream(spark, source)).select("seq", "ts", "user_id", "track_id", "reason")
+    staged = events.withColumn("_ok", F.col("reason").isNull())
+    preds = serving.predict_next(
+        staged, ctx.prefs, ctx.pool, ctx.first_default, ctx.seed, pool_n=ctx.pool_n, keep=["_ok"]
     )
-    preds = ctx.predict(accepted)
     latest = preds.groupBy("user_id").agg(
-        F.max(F.struct("seq", F.col("predicted_next").alias("recommendation"))).alias("_w")
+        F.max(F.when(F.col("_ok"), F.struct("seq", F.col("predicted_next").alias("recommendation")))).alias("_w")
     )
     rows = latest.select("user_id", "_w.recommendation", "_w.seq", F.lit("listen").alias("source"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        log.write(batch.filter(F.col("seq").isNotNull()), batch_id)
 
     w = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
     return (w.trigger(availableNow=True) if available_now else w).start()
