@@ -32,6 +32,11 @@ def catalog_shape(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_shape(common.catalog(spark, root))
 
 
+CATALOG_SHAPE_SQL = """
+SELECT count(*) AS n_rows, CAST((SELECT count(*) FROM (DESCRIBE track_catalog)) AS INTEGER) AS n_columns FROM track_catalog
+"""
+
+
 def first_row_popularity(spark: SparkSession, root: str) -> DataFrame:
     return cat.first_row_popularity(common.catalog(spark, root))
 

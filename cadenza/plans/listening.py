@@ -14,6 +14,7 @@ from cadenza.operators import listens as lz
 from cadenza.operators import plays
 from cadenza.operators import serving
 from cadenza.operators.catalog import first_rows
+from cadenza.functions.hashing import TWO_POW_32, hash_sql
 from cadenza.plans import common
 from cadenza.sources.tables import read_table
 
@@ -166,6 +167,19 @@ def genre_play_counts(spark: SparkSession, root: str) -> DataFrame:
     return plays.genre_play_counts(common.accepted(spark, root), first_rows(common.catalog(spark, root)))
 
 
+GENRE_PLAY_COUNTS_SQL = CLASSIFIED_LISTENS_CTE + """
+, first_genre AS (
+  SELECT id, genre FROM (SELECT id, genre, row_number() OVER (PARTITION BY id ORDER BY src_pos) AS r FROM track_catalog) WHERE r = 1
+), labelled AS (
+  SELECT a.user_id,
+         CASE WHEN g.genre IS NULL OR regexp_replace(g.genre, '^\\s+|\\s+$', '', 'g') = '' THEN 'unknown'
+              ELSE lower(regexp_replace(g.genre, '^\\s+|\\s+$', '', 'g')) END AS genre
+  FROM accepted a LEFT JOIN first_genre g ON g.id = a.track_id
+)
+SELECT genre, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM labelled GROUP BY genre
+"""
+
+
 def user_top_tracks(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return plays.user_top_tracks(common.accepted(spark, root), k)
 
@@ -205,6 +219,12 @@ def listen_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
     return plays.listen_sample(common.accepted(spark, root), fraction, seed)
 
 
+LISTEN_SAMPLE_SQL = CLASSIFIED_LISTENS_CTE + f"""
+SELECT seq, ts, user_id, track_id FROM accepted
+WHERE ({hash_sql(42, 'sample', 'seq')} % {TWO_POW_32}) / {float(TWO_POW_32)} < 0.01
+"""
+
+
 def next_track_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return plays.next_track_accuracy(
         common.accepted(spark, root), common.prefs(spark, root), bounds=common.event_seq_range(spark, root)
@@ -331,3 +351,13 @@ def prefs_unknown_tracks(spark: SparkSession, root: str) -> DataFrame:
         "unknown",
         (F.col("_first") == 0).alias("head_unknown"),
     )
+
+
+PREFS_UNKNOWN_TRACKS_SQL = """
+WITH entries AS (
+  SELECT user_id, len(tracks) AS n, unnest(tracks) AS track_id, generate_subscripts(tracks, 1) AS pos FROM prior_prefs
+), unknown AS (SELECT * FROM entries WHERE track_id NOT IN (SELECT id FROM track_catalog))
+SELECT user_id, CAST(any_value(n) AS INTEGER) AS n_entries, CAST(count(*) AS INTEGER) AS n_unknown,
+       list(track_id ORDER BY pos) AS unknown, min(pos) = 1 AS head_unknown
+FROM unknown GROUP BY user_id
+"""

@@ -21,6 +21,8 @@ from cadenza.operators import ratings as rt
 from cadenza.operators import serving
 from cadenza.operators.listens import accepted_listens, listen_events, quarantined_listens
 from cadenza.plans import common
+from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
+from cadenza.plans.serving_jobs import PREDICTED_LISTENS_CTE, RECOMMENDATION_WRITES_CTE
 from cadenza.session import shared_dir
 from cadenza.sources import key_values as kv
 from cadenza.sources import snapshots as snap
@@ -142,6 +144,9 @@ def record_listens(spark: SparkSession, root: str, out: str | None = None, seed:
     return preds.select("seq", "ts", "user_id", "track_id", "predicted_next")
 
 
+RECORD_LISTENS_SQL = PREDICTED_LISTENS_CTE + "SELECT seq, ts, user_id, track_id, predicted_next FROM predicted"
+
+
 def _default_cuts(listens: DataFrame, n_ranges: int = 3) -> list[int]:
     probs = [i / n_ranges for i in range(1, n_ranges)]
     return sorted({int(q) for q in listens.approxQuantile("seq", probs, 0.001)})
@@ -203,6 +208,25 @@ def incremental_record_listens(
     )
 
 
+# Final state of one run over all listens: merged histories and the latest write per user.
+INCREMENTAL_RECORD_LISTENS_SQL = RECOMMENDATION_WRITES_CTE + """
+, fresh AS (
+  SELECT user_id, list(track_id ORDER BY seq DESC) AS new_tracks FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS r FROM accepted) WHERE r <= 100
+  GROUP BY user_id
+), merged_history AS (
+  SELECT coalesce(f.user_id, h.user_id) AS user_id,
+         list_slice(list_concat(coalesce(f.new_tracks, []), coalesce(h.tracks, [])), 1, 100) AS history
+  FROM fresh f FULL OUTER JOIN history_snapshot h ON h.user_id = f.user_id
+), latest AS (
+  SELECT user_id, recommendation FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS r FROM writes) WHERE r = 1
+)
+SELECT coalesce(m.user_id, l.user_id) AS user_id, m.history, l.recommendation
+FROM merged_history m FULL OUTER JOIN latest l ON l.user_id = m.user_id
+"""
+
+
 def merge_listen_batches(
     spark: SparkSession, root: str, cuts: list[int] | None = None, out: str | None = None, rerun_last: bool = True
 ) -> DataFrame:
@@ -233,6 +257,11 @@ def merge_listen_batches(
     return listens.read()
 
 
+MERGE_LISTEN_BATCHES_SQL = (
+    CLASSIFIED_LISTENS_CTE + "SELECT seq, ts, user_id, track_id, CAST(timezone('UTC', ts) AS DATE) AS day FROM accepted"
+)
+
+
 def export_key_values(spark: SparkSession, root: str) -> DataFrame:
     catalog = cat.normalize_catalog(common.catalog(spark, root))
     return kv.export_key_values(
@@ -250,6 +279,13 @@ def restore_from_key_values(spark: SparkSession, root: str) -> DataFrame:
     return state
 
 
+RESTORE_FROM_KEY_VALUES_SQL = """
+SELECT coalesce(p.user_id, r.user_id, h.user_id) AS user_id, p.tracks AS prefs, r.recommendation, h.tracks AS history
+FROM prior_prefs p FULL OUTER JOIN prior_recs r ON r.user_id = p.user_id
+FULL OUTER JOIN history_snapshot h ON h.user_id = coalesce(p.user_id, r.user_id)
+"""
+
+
 def restore_report(spark: SparkSession, root: str) -> DataFrame:
     """Keys whose list value does not parse as a JSON array."""
     _, bad = kv.restore_state(export_key_values(spark, root))
@@ -269,6 +305,9 @@ def read_published_prefs(spark: SparkSession, root: str, out: str | None = None)
     return snap.read_latest(spark, folder, "prefs").select("user_id", "tracks")
 
 
+READ_PUBLISHED_PREFS_SQL = "SELECT user_id, tracks FROM prior_prefs"
+
+
 def snapshot_visibility(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish catalog, preferences and current recommendations twice and report what readers see.
 

@@ -28,13 +28,46 @@ from cadenza.operators import serving
 from cadenza.operators.history import HISTORY_LIMIT
 from cadenza.operators.listens import classify_listens
 from cadenza.plans import common
-from cadenza.plans.publishing import run_folder
+from cadenza.plans.access_log import REQUEST_STATS_SQL
+from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
+from cadenza.plans.publishing import MERGE_LISTEN_BATCHES_SQL, RECORD_LISTENS_SQL, run_folder
+from cadenza.plans.serving_jobs import (
+    ANSWERED_REQUESTS_CTE,
+    LATEST_RECOMMENDATION_SQL,
+    MERGE_HISTORY_SNAPSHOT_SQL,
+    SERVE_RECOMMENDATIONS_SQL,
+)
 from cadenza.session import shared_dir
 from cadenza.sources.listen_table import LISTEN_SCHEMA, PREDICTION_SCHEMA, QUARANTINE_SCHEMA, KeyedEventTable
 from cadenza.sources.tables import read_table, table_path
 from cadenza.sources.upsert_log import UpsertLog
 from cadenza.streaming.sources import read_stream, run_to_end
 
+# Once a whole table has arrived, a streaming job equals its batch twin, so
+# the twin's statement checks it.
+STREAM_INGEST_LISTENS_SQL = MERGE_LISTEN_BATCHES_SQL
+STREAM_RECORD_LISTENS_SQL = RECORD_LISTENS_SQL
+STREAM_HISTORY_SQL = MERGE_HISTORY_SNAPSHOT_SQL
+STREAM_CURRENT_RECS_SQL = LATEST_RECOMMENDATION_SQL
+STREAM_SERVE_RECOMMENDATIONS_SQL = SERVE_RECOMMENDATIONS_SQL
+STREAM_REQUEST_STATS_SQL = REQUEST_STATS_SQL
+STREAM_HOURLY_TRACK_PLAYS_SQL = CLASSIFIED_LISTENS_CTE + """
+SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, track_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM accepted GROUP BY 1, 2
+"""
+STREAM_SERVING_COUNTERS_SQL = ANSWERED_REQUESTS_CTE + """
+, per_window AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(ts) / 15000000) * 15000000 AS BIGINT)) AS window_start,
+         count(*) FILTER (WHERE cache_hit) AS cache_hits, count(*) FILTER (WHERE NOT cache_hit) AS cache_misses,
+         count(*) FILTER (WHERE NOT cache_hit) AS fallbacks_used
+  FROM answered GROUP BY 1
+)
+SELECT window_start, cache_hits, cache_misses, fallbacks_used,
+       CAST(sum(cache_hits) OVER w AS BIGINT) AS total_hits, CAST(sum(cache_misses) OVER w AS BIGINT) AS total_misses,
+       CAST(sum(fallbacks_used) OVER w AS BIGINT) AS total_fallbacks
+FROM per_window WINDOW w AS (ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 REQUEST_SCHEMA = "seq BIGINT, ts TIMESTAMP, user_id STRING, day DATE"
 ENTRIES_SCHEMA = "user_id STRING, seqs ARRAY<BIGINT>, tracks ARRAY<STRING>"
 CURRENT_SCHEMA = "user_id STRING, recommendation STRING, seq BIGINT, source STRING"
