@@ -18,6 +18,7 @@ spread over as many tasks as it has buckets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +67,9 @@ def carry(
     b_col = F.col(bucket).desc() if reverse else F.col(bucket).asc()
     frame_end = 0 if inclusive else -1
     val = "_carry_value"
-    staged = df.withColumn(val, value)
+    # Persisted: the window and the bucket summary both read it, and the two
+    # branches are optimized apart, so without it the input is computed twice.
+    staged = df.withColumn(val, value).persist(StorageLevel.MEMORY_AND_DISK)
     w_local = Window.partitionBy(*keys, bucket).orderBy(*o_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     if how == "last":
         local = F.last(val, ignorenulls=True).over(w_local)
@@ -81,14 +84,16 @@ def carry(
         bucket_result = F.max(val)
     else:
         raise ValueError(f"unknown carry aggregate {how!r}")
-    summary = staged.groupBy(*keys, bucket).agg(bucket_result.alias("_bucket_value"))
+    # The summary is taken from the windowed rows, which are already partitioned
+    # by (key, bucket): the input is computed once and no extra shuffle is needed.
+    local_df = staged.withColumn("_local", local)
+    summary = local_df.groupBy(*keys, bucket).agg(bucket_result.alias("_bucket_value"))
     w_buckets = Window.partitionBy(*keys).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
     if how == "last":
         carried = F.last("_bucket_value", ignorenulls=True).over(w_buckets)
     else:
         carried = F.max("_bucket_value").over(w_buckets)
     summary = summary.select(*keys, bucket, carried.alias("_carried"))
-    local_df = staged.withColumn("_local", local)
     joined = local_df.join(summary, on=[*keys, bucket], how="left")
     combined = (
         F.coalesce(F.col("_local"), F.col("_carried"))
