@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,24 +144,41 @@ def listening_sessions(listens: DataFrame, gap_seconds: int = 1800) -> DataFrame
     """Per-user sessions split at gaps longer than ``gap_seconds``.
 
     Rows are bucketed by (user, hour of ts), so a hot user is sorted in many
-    tasks.  The previous listen of a bucket's first row comes from the
-    user's earlier buckets, and so does the start of a session that began in
-    an earlier hour.
+    tasks.  Inside a bucket every gap but the first is local; the first row's
+    gap needs only the previous bucket's last time, and a session that began
+    in an earlier hour is carried forward through a one-row-per-bucket
+    summary.  One windowed pass over the listens, one small window over the
+    summary, one join.
     """
-    gap = gap_seconds * 1_000_000
-    staged = listens.select(
-        "user_id", "seq", "track_id", F.unix_micros("ts").alias("t")
-    ).withColumn("_hour", F.floor(F.col("t") / F.lit(3_600_000_000)).cast("bigint"))
-    with_prev = carry(staged, ["user_id"], ["t", "seq"], "_hour", F.col("t"), "_prev_t")
-    flagged = with_prev.withColumn(
-        "_start_t",
-        F.when(F.col("_prev_t").isNull() | (F.col("t") - F.col("_prev_t") > F.lit(gap)), F.col("t")),
+    gap = F.lit(gap_seconds * 1_000_000)
+    rows = listens.select("user_id", "seq", "track_id", F.unix_micros("ts").alias("t")).withColumn(
+        "_hour", F.floor(F.col("t") / F.lit(3_600_000_000)).cast("bigint")
     )
-    with_start = carry(
-        flagged, ["user_id"], ["t", "seq"], "_hour", F.col("_start_t"), "_session_t", inclusive=True
+    in_bucket = Window.partitionBy("user_id", "_hour").orderBy("t", "seq")
+    local = rows.withColumn("_prev", F.lag("t").over(in_bucket)).withColumn(
+        "_inner_start", F.when(F.col("_prev").isNotNull() & (F.col("t") - F.col("_prev") > gap), F.col("t"))
+    ).withColumn(
+        "_last_inner", F.max("_inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    buckets = local.groupBy("user_id", "_hour").agg(
+        F.min("t").alias("_min_t"), F.max("t").alias("_max_t"), F.max("_inner_start").alias("_bucket_inner")
     )
+    across = Window.partitionBy("user_id").orderBy("_hour")
+    prev_max = F.lag("_max_t").over(across)
+    first_starts = prev_max.isNull() | (F.col("_min_t") - prev_max > gap)
+    summary = buckets.withColumn("_first_starts", first_starts).withColumn(
+        "_bucket_last_start",
+        F.coalesce(F.col("_bucket_inner"), F.when(F.col("_first_starts"), F.col("_min_t"))),
+    ).withColumn(
+        "_carried_start",
+        F.last("_bucket_last_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("user_id", "_hour", "_min_t", "_first_starts", "_carried_start")
+    joined = local.join(summary, ["user_id", "_hour"])
+    opening = F.when(F.col("_first_starts"), F.col("_min_t")).otherwise(F.col("_carried_start"))
+    session = F.coalesce(F.col("_last_inner"), opening)
     return (
-        with_start.groupBy("user_id", "_session_t")
+        joined.withColumn("_session_t", session)
+        .groupBy("user_id", "_session_t")
         .agg(
             F.max("t").alias("_end_t"),
             F.count(F.lit(1)).alias("plays"),
