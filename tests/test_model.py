@@ -98,3 +98,21 @@ def test_train_and_publish_upserts(spark, sf01, out_dir):
     heads = lists.select("user_id", F.element_at("tracks", 1).alias("head")).join(recs, "user_id")
     assert heads.filter(F.col("head") != F.col("recommendation")).count() == 0
     assert snap.read_latest(spark, out_dir, "ranking").count() == read_table(spark, sf01, "track_catalog").count()
+
+
+def test_retrain_then_replay_laws(spark, sf01, out_dir):
+    from cadenza.plans import common, publishing
+    from cadenza.sources import snapshots as snap
+
+    answers = publishing.retrain_then_replay(spark, sf01, out=out_dir)
+    prefs = snap.read_latest(spark, out_dir, "prefs")
+    seq = prefs.agg(F.max("seq")).first()[0]
+    trained = prefs.filter(F.col("seq") == seq).select("user_id", F.element_at("tracks", 1).alias("head"))
+    mine = answers.join(trained, "user_id")
+    assert mine.count() > 0
+    assert mine.filter(~F.col("cache_hit")).count() == 0
+    first_listen = common.accepted(spark, sf01).groupBy("user_id").agg(F.min("seq").alias("first_seq"))
+    early = mine.join(first_listen, "user_id", "left").filter(F.col("first_seq").isNull() | (F.col("seq") < F.col("first_seq")))
+    assert early.filter(F.col("recommendation") != F.col("head")).count() == 0
+    listened = answers.join(first_listen, "user_id").filter(F.col("seq") > F.col("first_seq"))
+    assert listened.filter(~F.col("cache_hit")).count() == 0
