@@ -36,10 +36,16 @@ def pick_rank(pool_size: int, seed: int, tag: str, *keys: Column) -> Column:
     return seeded_hash(seed, tag, *keys) % F.lit(pool_size) + F.lit(1)
 
 
-def attach_pick(df: DataFrame, pool: DataFrame, rank_col: str, out_col: str) -> DataFrame:
-    """Join the pool entry at ``rank_col`` (left join: NULL rank gives NULL)."""
-    entries = pool.select(F.col("rank").alias(rank_col), F.col("track_id").alias(out_col))
-    return df.join(entries, rank_col, "left").drop(rank_col)
+def attach_pick(df: DataFrame, pool: DataFrame, rank_col: str, out_col: str, spread_col: str = "seq") -> DataFrame:
+    """Join the pool entry at ``rank_col`` (left join: NULL rank gives NULL).
+
+    Rows that need no pick have a NULL rank; a NULL key would send all of them
+    to one shuffle partition, so they get distinct negative keys (derived from
+    ``spread_col``) that match no pool rank and spread evenly.
+    """
+    entries = pool.select(F.col("rank").alias("_pick_key"), F.col("track_id").alias(out_col))
+    key = F.coalesce(F.col(rank_col), F.lit(-1) - F.pmod(F.col(spread_col), F.lit(1 << 20)))
+    return df.withColumn("_pick_key", key).join(entries, "_pick_key", "left").drop("_pick_key", rank_col)
 
 
 def pool_size(pool: DataFrame) -> int:
