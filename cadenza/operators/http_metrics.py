@@ -70,20 +70,22 @@ def slowest_requests(log: DataFrame, k: int = 100) -> DataFrame:
     return log.filter(F.col("duration_ms") >= F.lit(cutoff))
 
 
+RECOMMEND_ROUTE = "/recommend/<user_id>"
+HISTORY_ROUTE = "/history/<user_id>"
+
+
 def api_calls_per_user(log: DataFrame) -> DataFrame:
-    routes = {"/recommend/<user_id>": "/recommend/", "/history/<user_id>": "/history/"}
-    calls = log.filter(F.col("endpoint").isin(list(routes)))
-    prefix_len = F.when(F.col("endpoint") == "/recommend/<user_id>", F.lit(len("/recommend/"))).otherwise(
-        F.lit(len("/history/"))
-    )
-    user = F.expr("substring(path, 1 + CAST(_plen AS INT))")
+    """Recommendation and history lookups per user ID, the raw path text after the route prefix."""
+    calls = log.filter(F.col("endpoint").isin(RECOMMEND_ROUTE, HISTORY_ROUTE))
+    user = F.when(
+        F.col("endpoint") == RECOMMEND_ROUTE, F.expr(f"substring(path, {len('/recommend/') + 1})")
+    ).otherwise(F.expr(f"substring(path, {len('/history/') + 1})"))
     return (
-        calls.withColumn("_plen", prefix_len)
-        .withColumn("user_id", user)
+        calls.withColumn("user_id", user)
         .groupBy("user_id")
         .agg(
-            F.count_if(F.col("endpoint") == "/recommend/<user_id>").alias("recommend_calls"),
-            F.count_if(F.col("endpoint") == "/history/<user_id>").alias("history_calls"),
+            F.count_if(F.col("endpoint") == RECOMMEND_ROUTE).alias("recommend_calls"),
+            F.count_if(F.col("endpoint") == HISTORY_ROUTE).alias("history_calls"),
             F.count_if(F.col("status") >= 400).alias("errors"),
             F.max("ts").alias("last_ts"),
         )

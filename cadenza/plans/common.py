@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.operators import catalog as cat
 from cadenza.operators.listens import accepted_listens
@@ -50,10 +49,6 @@ def prior_recs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "prior_recs")
 
 
-def utc_day(col: str = "ts"):
-    return F.to_date(col)
-
-
 def event_seq_range(spark: SparkSession, root: str) -> tuple[int, int]:
     """Range of seq over the raw event logs: a scan of one column, no body parsing."""
     from cadenza.operators.ordered import seq_range

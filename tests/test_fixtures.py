@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cadenza.operators import catalog as cat
 from cadenza.operators import history as hist

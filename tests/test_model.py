@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cadenza.operators import model as mdl
-from cadenza.operators import ratings as rt
 from cadenza.plans import feedback
 
 
