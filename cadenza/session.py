@@ -30,6 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; cadenza needs a shared folder for its state")
         value = tempfile.mkdtemp(prefix="cadenza-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 

@@ -5,6 +5,11 @@ Streaming sinks write the rows that changed in micro-batch ``n`` to
 and mark the part complete.  Reading resolves each key to its newest row
 with a partial aggregation, so a key updated in many batches costs one
 partial row per task.
+
+Compaction keeps reads bounded: every ``compact_every`` parts, the newest
+row of every key is written as one part marked as a base, and readers start
+from the newest base instead of the first part.  Older parts are left in
+place, so a replayed batch never loses what it had written.
 """
 
 from __future__ import annotations
@@ -14,13 +19,16 @@ from pyspark.sql import functions as F
 
 from cadenza.sources.snapshots import MARKER, _fs
 
+BASE_MARKER = "_BASE"
+
 
 class UpsertLog:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
 
     @property
     def columns(self) -> list[str]:
@@ -42,14 +50,29 @@ class UpsertLog:
                     out.append(n)
         return sorted(out)
 
+    def _is_base(self, part: int) -> bool:
+        fs, marker = _fs(self.spark, f"{self.path}/part={part}/{BASE_MARKER}")
+        return fs.exists(marker)
+
     def write(self, rows: DataFrame, part: int) -> None:
+        """Write the changed rows of micro-batch ``part``; every ``compact_every`` parts, fold in a base."""
         target = f"{self.path}/part={part}"
+        base = self.compact_every and part > 0 and part % self.compact_every == 0
+        if base:
+            # The newest row per key over earlier parts, overridden by this batch's rows.
+            older = self.read(below=part).join(rows.select(*self.keys), self.keys, "left_anti")
+            rows = older.unionByName(rows.select(*self.columns))
         rows.select(*self.columns).write.mode("overwrite").parquet(target)
         fs, marker = _fs(self.spark, f"{target}/{MARKER}")
+        if base:
+            fs.create(_fs(self.spark, f"{target}/{BASE_MARKER}")[1], True).close()
         fs.create(marker, True).close()
 
     def read(self, below: int | None = None) -> DataFrame:
         parts = [n for n in self.complete_parts() if below is None or n < below]
+        bases = [n for n in parts if n % max(self.compact_every or 1, 1) == 0 and n > 0 and self._is_base(n)]
+        if bases:
+            parts = [n for n in parts if n >= bases[-1]]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.option("basePath", self.path).schema(self.schema + ", part INT").parquet(
