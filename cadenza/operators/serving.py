@@ -175,6 +175,41 @@ def serve_requests(
     )
 
 
+def recommendation_uptake(
+    listens: DataFrame, writes: DataFrame, n_buckets: int = 1024, bounds: tuple[int, int] | None = None
+) -> DataFrame:
+    """Per UTC day: listens, listens that had a stored recommendation, and listens that played it.
+
+    The stored value at a listen is the latest write with a smaller seq (the
+    listen's own prediction is written at its seq and is not visible to it).
+    """
+    ls = listens.select("seq", "ts", "user_id", "track_id", F.lit(True).alias("_is_listen"), F.lit(None).cast("struct<v:string>").alias("_w"))
+    wr = writes.select(
+        "seq",
+        F.lit(None).cast("timestamp").alias("ts"),
+        "user_id",
+        F.lit(None).cast("string").alias("track_id"),
+        F.lit(False).alias("_is_listen"),
+        F.struct(F.col("recommendation").alias("v")).alias("_w"),
+    )
+    events = ls.unionByName(wr)
+    staged = events.withColumn("_bucket", seq_buckets(events, "seq", n_buckets, bounds)).withColumn(
+        "_kind", F.when(F.col("_is_listen"), 0).otherwise(1)
+    )
+    carried = carry(staged, ["user_id"], ["seq", "_kind"], "_bucket", F.col("_w"), "_stored").filter(F.col("_is_listen"))
+    stored = F.col("_stored.v")
+    has = stored.isNotNull() & (stored != "")
+    return (
+        carried.groupBy(F.to_date("ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("listens"),
+            F.count_if(has).alias("with_recommendation"),
+            F.count_if(has & (stored == F.col("track_id"))).alias("matched"),
+        )
+        .withColumn("match_rate", (F.col("matched") / F.col("listens")).cast("double"))
+    )
+
+
 def serving_counters(responses: DataFrame) -> DataFrame:
     return responses.agg(
         F.count_if(F.col("cache_hit")).alias("cache_hits"),

@@ -87,6 +87,31 @@ SELECT user_id, recommendation, seq, source FROM (
 """
 
 
+def recommendation_uptake(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per day, how often listeners played the track recommended to them just before."""
+    pool = common.pool(spark, root)
+    n = serving.pool_size(pool)
+    listens = common.accepted(spark, root)
+    preds = serving.predict_next(listens, common.prefs(spark, root), pool, common.first_default(spark, root), seed, pool_n=n)
+    writes = serving.recommendation_writes(common.prior_recs(spark, root), preds)
+    return serving.recommendation_uptake(listens, writes, bounds=common.event_seq_range(spark, root))
+
+
+RECOMMENDATION_UPTAKE_SQL = RECOMMENDATION_WRITES_CTE + """
+, stored AS (
+  SELECT a.seq, a.ts, a.track_id,
+         (SELECT w.recommendation FROM writes w WHERE w.user_id = a.user_id AND w.seq < a.seq
+          ORDER BY w.seq DESC LIMIT 1) AS value
+  FROM accepted a
+)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS listens,
+       count(*) FILTER (WHERE coalesce(value, '') <> '') AS with_recommendation,
+       count(*) FILTER (WHERE coalesce(value, '') <> '' AND value = track_id) AS matched,
+       count(*) FILTER (WHERE coalesce(value, '') <> '' AND value = track_id) / count(*) AS match_rate
+FROM stored GROUP BY 1
+"""
+
+
 def responses(
     spark: SparkSession,
     root: str,
