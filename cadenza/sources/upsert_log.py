@@ -68,6 +68,10 @@ class UpsertLog:
             fs.create(_fs(self.spark, f"{target}/{BASE_MARKER}")[1], True).close()
         fs.create(marker, True).close()
 
+    def read_part(self, part: int) -> DataFrame:
+        """The rows one part holds (for a base part: every key)."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/part={part}")
+
     def read(self, below: int | None = None) -> DataFrame:
         parts = [n for n in self.complete_parts() if below is None or n < below]
         bases = [n for n in parts if n % max(self.compact_every or 1, 1) == 0 and n > 0 and self._is_base(n)]

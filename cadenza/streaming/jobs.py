@@ -72,6 +72,7 @@ REQUEST_SCHEMA = "seq BIGINT, ts TIMESTAMP, user_id STRING, day DATE"
 ENTRIES_SCHEMA = "user_id STRING, seqs ARRAY<BIGINT>, tracks ARRAY<STRING>"
 CURRENT_SCHEMA = "user_id STRING, recommendation STRING, seq BIGINT, source STRING"
 ANSWER_SCHEMA = "seq BIGINT, ts TIMESTAMP, user_id STRING, recommendation STRING, cache_hit BOOLEAN, fallback_used BOOLEAN"
+WINDOW_SCHEMA = "window_start TIMESTAMP, cache_hits BIGINT, cache_misses BIGINT, fallbacks_used BIGINT"
 HOURLY_SCHEMA = "hour TIMESTAMP, track_id STRING, plays BIGINT, listeners BIGINT"
 STATS_SCHEMA = (
     "method STRING, path STRING, status INT, request_count BIGINT, duration_sum_seconds DOUBLE, "
@@ -317,13 +318,16 @@ def start_stream_serving(
     out: str,
     seed: int = DEFAULT_SEED,
     available_now: bool = True,
+    every_seconds: int = 15,
 ) -> StreamingQuery:
     """Answer requests from the latest earlier write, whatever the arrival order of the two streams.
 
     Each micro-batch stores new listens (with their predictions) and new
     requests, then re-answers every request of the users it touched, so a
     listen that arrives after a later request still corrects that answer.
-    Answers are an upsert log keyed by request seq.
+    Answers are an upsert log keyed by request seq; hit, miss and fallback
+    counts per ``every_seconds`` window are kept as a second upsert log,
+    recomputed for the windows a micro-batch touched.
     """
     ctx = ServingContext(spark, root, seed)
     listens = KeyedEventTable(spark, f"{out}/listens", LISTEN_SCHEMA)
@@ -331,6 +335,7 @@ def start_stream_serving(
     predictions = KeyedEventTable(spark, f"{out}/predictions", PREDICTION_SCHEMA)
     reqs = KeyedEventTable(spark, f"{out}/requests", REQUEST_SCHEMA)
     answers = UpsertLog(spark, f"{out}/answers", ["seq"], ANSWER_SCHEMA)
+    counters = UpsertLog(spark, f"{out}/window_counters", ["window_start"], WINDOW_SCHEMA)
     listen_events = read_stream(spark, listen_source).select(
         "seq", "ts", "body", F.lit(None).cast("string").alias("user_id"), F.lit("listen").alias("kind")
     )
@@ -355,6 +360,10 @@ def start_stream_serving(
             predictions.read().join(touched, "user_id", "left_semi"),
         )
         answers.write(serving.serve_requests(mine.drop("day"), writes, ctx.pool, ctx.seed, pool_n=ctx.pool_n), batch_id)
+        # Counters of the 15-second windows whose requests were (re)answered in this batch.
+        touched_windows = answers.read_part(batch_id).select(_window_start(every_seconds).alias("window_start")).distinct()
+        latest = answers.read().withColumn("window_start", _window_start(every_seconds))
+        counters.write(_window_counts(latest.join(touched_windows, "window_start", "left_semi")), batch_id)
         batch.unpersist()
 
     return _writer(listen_events.unionByName(request_events), out, handle, available_now).start()
@@ -372,20 +381,25 @@ def stream_serve_recommendations(spark: SparkSession, root: str, out: str | None
     return served_answers(spark, folder)
 
 
-def counters_by_window(answers: DataFrame, every_seconds: int = 15) -> DataFrame:
-    """Hit, miss and fallback counts per epoch-aligned window of request time, with running totals."""
-    from pyspark.sql import Window
-
+def _window_start(every_seconds: int):
     width = every_seconds * 1_000_000
-    start = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(width)) * F.lit(width))
-    per = answers.groupBy(start.alias("window_start")).agg(
+    return F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(width)) * F.lit(width))
+
+
+def _window_counts(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("window_start").agg(
         F.count_if(F.col("cache_hit")).alias("cache_hits"),
         F.count_if(~F.col("cache_hit")).alias("cache_misses"),
         F.count_if(F.col("fallback_used")).alias("fallbacks_used"),
     )
-    # One row per window: the running totals run over a table bounded by the time span, not the requests.
+
+
+def with_running_totals(per_window: DataFrame) -> DataFrame:
+    """Add cumulative totals in window order (one row per window: bounded by the time span)."""
+    from pyspark.sql import Window
+
     running = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return per.select(
+    return per_window.select(
         "window_start",
         "cache_hits",
         "cache_misses",
@@ -396,12 +410,22 @@ def counters_by_window(answers: DataFrame, every_seconds: int = 15) -> DataFrame
     )
 
 
+def counters_by_window(answers: DataFrame, every_seconds: int = 15) -> DataFrame:
+    """Hit, miss and fallback counts per epoch-aligned window of request time, with running totals."""
+    return with_running_totals(_window_counts(answers.withColumn("window_start", _window_start(every_seconds))))
+
+
+def window_counters(spark: SparkSession, out: str) -> DataFrame:
+    """The streamed per-window counters with running totals."""
+    return with_running_totals(UpsertLog(spark, f"{out}/window_counters", ["window_start"], WINDOW_SCHEMA).read())
+
+
 def stream_serving_counters(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     folder = run_folder(spark, "stream_serving_counters", out)
     run_to_end(
         start_stream_serving(spark, root, table_path(root, "listen_log"), table_path(root, "rec_requests"), folder, seed)
     )
-    return counters_by_window(served_answers(spark, folder))
+    return window_counters(spark, folder)
 
 
 # --- access-log metrics ---------------------------------------------------------

@@ -94,7 +94,8 @@ def test_stream_serving_equals_batch(spark, sf01, tmp_path, listen_source):
     answers = sj.served_answers(spark, out)
     expected = serving_jobs.serve_recommendations(spark, sf01)
     assert spark_rows(answers) == spark_rows(expected)
-    windows = sj.counters_by_window(answers)
+    windows = sj.window_counters(spark, out)
+    assert spark_rows(windows) == spark_rows(sj.counters_by_window(expected))
     sums = windows.agg(F.sum("cache_hits"), F.sum("cache_misses"), F.sum("fallbacks_used")).first()
     counters = serving_jobs.serving_counters(spark, sf01).first()
     assert tuple(sums) == (counters["cache_hits"], counters["cache_misses"], counters["fallbacks_used"])
