@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.functions.hashing import DEFAULT_SEED, hash_sql
+from cadenza.functions.hashing import DEFAULT_SEED, TWO_POW_32, hash_sql
 from cadenza.operators import bootstrap
 from cadenza.operators import catalog as cat
 from cadenza.operators import serving
@@ -108,5 +108,40 @@ def sample_tracks(spark: SparkSession, root: str, lo: int = 5, hi: int = 15, see
     return bootstrap.sample_catalog_rows(read_table(spark, root, "listeners"), common.catalog(spark, root), lo, hi, seed)
 
 
+# Floyd's algorithm per listener as a recursive query: for j from n-k to n-1,
+# t = hash(j) mod (j+1), take t unless already taken, else j.
+SAMPLED_ROWS_CTE = f"""
+WITH RECURSIVE sizes AS (SELECT count(*) AS n FROM track_catalog),
+positions AS (SELECT src_pos, id, row_number() OVER (ORDER BY src_pos) - 1 AS pos FROM track_catalog),
+users AS (
+  SELECT user_id, least(5 + {hash_sql(DEFAULT_SEED, 'sample_size', 'user_id')} % 11, (SELECT n FROM sizes)) AS k
+  FROM listeners
+),
+floyd(user_id, j, picked) AS (
+  SELECT user_id, (SELECT n FROM sizes) - k, CAST([] AS BIGINT[]) FROM users WHERE k > 0
+  UNION ALL
+  SELECT user_id, j + 1,
+         CASE WHEN list_contains(picked, {hash_sql(DEFAULT_SEED, 'sample_pick', 'user_id', 'j')} % (j + 1))
+              THEN list_append(picked, j)
+              ELSE list_append(picked, {hash_sql(DEFAULT_SEED, 'sample_pick', 'user_id', 'j')} % (j + 1)) END
+  FROM floyd WHERE j < (SELECT n FROM sizes)
+),
+draws AS (
+  SELECT f.user_id, p.src_pos, p.id AS track_id
+  FROM (SELECT user_id, unnest(picked) AS pos FROM floyd WHERE j = (SELECT n FROM sizes)) f
+  JOIN positions p ON p.pos = f.pos
+)
+"""
+SAMPLE_TRACKS_SQL = SAMPLED_ROWS_CTE + "SELECT user_id, src_pos, track_id FROM draws"
+
+
 def bootstrap_ratings(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     return bootstrap.bootstrap_ratings(read_table(spark, root, "listeners"), common.catalog(spark, root), seed=seed)
+
+
+BOOTSTRAP_RATINGS_SQL = SAMPLED_ROWS_CTE.replace("WITH RECURSIVE", "WITH RECURSIVE first_pop AS (SELECT id, popularity FROM (SELECT id, popularity, row_number() OVER (PARTITION BY id ORDER BY src_pos) AS r FROM track_catalog) WHERE r = 1),", 1) + f"""
+SELECT d.user_id, d.track_id,
+       CAST(least(2.0 * (({hash_sql(DEFAULT_SEED, 'rating_noise', 'd.user_id', 'd.src_pos')} % {TWO_POW_32}) / {float(TWO_POW_32)})
+                  + least(f.popularity / 20.0, 3.0), 5.0) AS FLOAT) AS rating
+FROM draws d JOIN first_pop f ON f.id = d.track_id WHERE f.popularity IS NOT NULL AND NOT isnan(f.popularity)
+"""
