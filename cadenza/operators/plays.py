@@ -18,12 +18,24 @@ from pyspark.sql import types as T
 from cadenza.operators.ordered import carry, seq_buckets
 
 
+def _per_track_user(listens: DataFrame) -> DataFrame:
+    """Listens reduced to one row per (track, user): plays, first and last time, first seq.
+
+    Distinct listeners then become a plain count, so no aggregation needs
+    Spark's Expand (which copies every row once per distinct aggregate), and a
+    hot track is reduced map-side to one row per listener.
+    """
+    return listens.groupBy("track_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.min("seq").alias("_seq")
+    )
+
+
 def track_play_counts(listens: DataFrame) -> DataFrame:
-    return listens.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("user_id").alias("listeners"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    return _per_track_user(listens).groupBy("track_id").agg(
+        F.sum("_n").cast("bigint").alias("plays"),
+        F.count(F.lit(1)).alias("listeners"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )
 
 
@@ -45,14 +57,13 @@ def top_tracks_by_plays(listens: DataFrame, first_rows: DataFrame, k: int = 10)
 
 
 def daily_active_listeners(listens: DataFrame) -> DataFrame:
-    return (
-        listens.withColumn("day", F.to_date("ts"))
-        .groupBy("day")
-        .agg(
-            F.countDistinct("user_id").alias("listeners"),
-            F.count(F.lit(1)).alias("plays"),
-            F.countDistinct("track_id").alias("tracks"),
-        )
+    per_day_pair = listens.groupBy(F.to_date("ts").alias("day"), "user_id", "track_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_day_pair.groupBy("day").agg(
+        F.countDistinct("user_id").alias("listeners"),
+        F.sum("_n").cast("bigint").alias("plays"),
+        F.countDistinct("track_id").alias("tracks"),
     )
 
 
@@ -229,10 +240,10 @@ def user_top_tracks(listens: DataFrame, k: int = 3) -> DataFrame:
 
 def unknown_track_listens(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     known = catalog.select(F.col("id").alias("track_id")).distinct()
-    per_track = listens.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("n_listens"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.min("seq").alias("first_seq"),
+    per_track = _per_track_user(listens).groupBy("track_id").agg(
+        F.sum("_n").cast("bigint").alias("n_listens"),
+        F.count(F.lit(1)).alias("n_users"),
+        F.min("_seq").alias("first_seq"),
     )
     return per_track.join(known, "track_id", "left_anti")
 
