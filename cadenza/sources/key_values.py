@@ -9,9 +9,10 @@ Keys follow the serving cache layout:
 * ``history:<user>``   JSON array of the user's history, newest first
 
 Per-user entries are rendered in parallel.  The two catalog-wide values are
-single values by definition: records are rendered to JSON in parallel and
-only the final string concatenation, ordered by position, happens in one
-group.
+single values by definition.  They are built in two levels: records are
+rendered to JSON and joined into chunks of consecutive positions in parallel,
+so the one final group only orders and joins the chunk strings, about
+``rows / CHUNK_ROWS`` of them, instead of sorting every record in one task.
 """
 
 from __future__ import annotations
@@ -20,15 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Consecutive positions joined into one string before the final concatenation.
+CHUNK_ROWS = 4096
+
+
+def _ordered_join(order_col: str, text_col: str) -> F.Column:
+    ordered = F.sort_array(F.collect_list(F.struct(order_col, text_col)))
+    return F.array_join(F.transform(ordered, lambda x: x[text_col]), ",")
+
+
 def _json_array_of(rendered: DataFrame, order_col: str, json_col: str, key: str) -> DataFrame:
-    joined = F.concat(
-        F.lit("["),
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct(order_col, json_col))), lambda x: x[json_col]), ","
-        ),
-        F.lit("]"),
+    chunks = rendered.groupBy(F.floor(F.col(order_col) / CHUNK_ROWS).alias("_chunk")).agg(
+        F.min(order_col).alias("_first"), _ordered_join(order_col, json_col).alias("_text")
     )
-    return rendered.agg(joined.alias("value")).select(F.lit(key).alias("key"), "value")
+    joined = F.concat(F.lit("["), F.coalesce(_ordered_join("_first", "_text"), F.lit("")), F.lit("]"))
+    return chunks.agg(joined.alias("value")).select(F.lit(key).alias("key"), "value")
 
 
 def export_key_values(
