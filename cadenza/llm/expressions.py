@@ -37,3 +37,17 @@ def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder, where it outlives lost executors."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def running_totals(numbers: Column, block: int = 256) -> Column:
+    """For each number of an array, the sum of those before it.  Blocks keep the work in proportion to the array's length."""
+    zero, none = F.lit(0).cast("long"), F.array().cast("array<bigint>")
+
+    def before(values: Column) -> Column:
+        grow = lambda s, x: F.struct(F.array_append(s["out"], s["sum"]).alias("out"), (s["sum"] + x).alias("sum"))
+        return F.aggregate(values, F.struct(none.alias("out"), zero.alias("sum")), grow, lambda s: s["out"])
+
+    total = lambda values: F.aggregate(values, zero, lambda s, x: s + x)
+    starts = F.when(F.size(numbers) > 0, F.sequence(F.lit(1), F.size(numbers), F.lit(block))).otherwise(F.array().cast("array<int>"))
+    joined = lambda blocks: F.flatten(F.zip_with(blocks, before(F.transform(blocks, total)), lambda b, base: F.transform(before(b), lambda x: x + base)))
+    return let(F.transform(starts, lambda s: F.slice(numbers, s, F.lit(block))), joined)

@@ -10,10 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.decontamination import find_passages
 from cadenza.llm.expressions import fold
 from cadenza.llm.host_reputation import judge_urls, page_is_good
 from cadenza.llm.language_id import fit_languages, identify_languages
+from cadenza.llm.line_dedup import deduplicate_lines as remove_repeated_lines
+from cadenza.llm.near_duplicates import group_near_duplicates
 from cadenza.llm.packing import pack_documents
+from cadenza.llm.personal_data import PATTERNS, remove_personal_data
 from cadenza.llm.quality_classifier import fit_quality, score_quality
 from cadenza.llm.quality_rules import judge_quality
 from cadenza.llm.token_counts import prefix_token_counts
@@ -63,3 +67,29 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document goes in training sequences of 2,048 tokens."""
     packed = pack_documents(read_table(spark, root, "documents"), tokenizer_path())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and the one of each that stays."""
+    return group_near_duplicates(read_table(spark, root, "documents"))
+
+
+def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that came before, and which ones these were."""
+    return remove_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and of which items."""
+    found = find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def redact_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document by kind, with the terms that would give it away."""
+    found = remove_personal_data(read_table(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
