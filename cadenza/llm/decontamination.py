@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.expressions import cut, let, lower_ascii, split_words
+from cadenza.llm.expressions import cut, let, lower_ascii, sent_if_small, split_words
 
 #: Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -69,7 +69,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     wanted = items.select("item", F.explode(item_marks).alias("m")).select("item", "m.hash", F.col("m.place").alias("item_place"))
     met = narrow.where("id is not null").select("id", F.explode(marks).alias("m")).select("id", "m.place", "m.hash").join(wanted, "hash")
     met = cut(met.select("id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-    texts = narrow.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", words_of(F.col("text")).alias("words"))
+    texts = narrow.join(sent_if_small(met.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]).select("id", words_of(F.col("text")).alias("words"))
     side_by_side = texts.join(met, "id").join(items.dropDuplicates(), "item")
     hits = side_by_side.select("id", "item", F.explode(shared_words(F.col("words"), F.col("item_words"), F.col("shift"), span)).alias("place"))
     found = hits.groupBy("id").agg(F.countDistinct("place").alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items"))

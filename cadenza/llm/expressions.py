@@ -39,6 +39,11 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_small(keys: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``keys``, a few numbers per row, to be sent to all executors if there are at most ``rows``; else joins shuffle as usual."""
+    return F.broadcast(keys) if keys.limit(rows + 1).count() <= rows else keys
+
+
 def running_totals(numbers: Column, block: int = 256) -> Column:
     """For each number of an array, the sum of those before it.  Blocks keep the work in proportion to the array's length."""
     zero, none = F.lit(0).cast("long"), F.array().cast("array<bigint>")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.expressions import cut
+from cadenza.llm.expressions import cut, sent_if_small
 from cadenza.llm.linking import link_groups
 
 
@@ -25,7 +25,7 @@ def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return number * width + before, width + (F.lit(number) >= parts - wide).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, edits: int) -> list[Column]:
     """Hashes of length, segment number and text for all segments that this line has or could match."""
     length, keys = F.char_length(line), []
     for shorter in range(edits + 1):
@@ -36,7 +36,7 @@ def segment_keys(line: Column, edits: int) -> Column:
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
             for moved in sorted({0, *range(low, high + 1)} if not shorter else range(low, high + 1)):
                 keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + moved + 1, width)))
-    return F.array_distinct(F.array(*keys))
+    return keys
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -80,23 +80,26 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     Lines within ``edits`` of each other, directly or through others, are one
     class; it stays in the document with the smallest id, at its first place.
     """
-    lines = _lines(docs, least_chars)
     h1, h2 = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
-    distinct = lines.groupBy("line").agg(F.min("id").alias("id"), F.count("*").alias("n")).withColumn("node", F.struct("id", h1))
-    members = distinct.select(F.explode(segment_keys(F.col("line"), edits)).alias("bucket"), "node")
+    lines = _lines(docs, least_chars)
+    keys = [k.alias(f"key_{i}") for i, k in enumerate(segment_keys(F.col("line"), edits))]
+    names = [f"key_{i}" for i in range(len(keys))]
+    # Two hashes stand for a line from here on; its text doesn't move.
+    distinct = lines.select("id", h1, h2, *keys).groupBy("h1", "h2", *names).agg(F.min("id").alias("id"), F.count("*").alias("n")).withColumn("node", F.struct("id", "h1"))
+    members = distinct.select(F.explode(F.array_distinct(F.array(*names))).alias("bucket"), "node")
 
     def close(pairs: DataFrame) -> DataFrame:
         pairs = cut(pairs)
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = _lines(docs.join(nodes.select("node.id").distinct(), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
-        texts = cut(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+        nodes = cut(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        texts = _lines(docs.join(sent_if_small(nodes.select("node.id").distinct()), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
+        texts = cut(texts.join(sent_if_small(nodes), "node", "left_semi").dropDuplicates(["node"]))
         side = lambda name: texts.select(F.col("node").alias(name), F.split("line", "").alias(f"chars_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
     groups = link_groups(members, close)
-    known = distinct.select(h1, h2, "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
+    known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
-    found = lines.select("id", "line_no", h1, h2).join(known, ["h1", "h2"])
+    found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known), ["h1", "h2"])
     by_class = found.groupBy("id", "class").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
     later = by_class.select("id", F.when(F.col("id") == F.col("class.id"), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines")).alias("lines"))
     return later.where(F.size("lines") > 0).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))

@@ -4,8 +4,8 @@ Items that may be linked share a bucket.  In a group of n alike items a bucket
 has n * n / 2 pairs, but n - 1 links already hold the group together.  So each
 bucket first compares its items with one of them, its pivot.  Buckets whose
 items then belong to one group are done.  The others go on with a pivot from
-another group; after a few turns the pairs that still could join two groups
-are compared one by one, so no link between groups is missed.
+another group, and after that all pairs that still could join two groups are
+compared, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -39,31 +39,41 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.groupBy("a").agg(F.min("b").alias("group")).select(F.col("a").alias("node"), "group").unionAll(links.select("b", "b").distinct())
 
 
-def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], turns: int = 3) -> DataFrame:
+def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame] | None = None, turns: int = 2) -> DataFrame:
     """``node`` and ``group`` for all nodes that are linked to another one.
 
     ``members`` (``bucket``, ``node``) names nodes at most once per bucket.
     ``linked`` keeps those rows of a DataFrame of distinct pairs (``a`` < ``b``)
-    that are really linked.
+    that are really linked.  ``rest``, if given, takes over after the first
+    turn: from the open nodes (``family``, ``node``, ``group``) it returns links
+    between groups; only nodes of one family can be linked.
     """
     shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last").select("bucket", "pivot")
-    open_members = cut(members.join(shared, "bucket"))
-    pairs = open_members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = cut(linked(pairs))
-    open_members = open_members.where("node != pivot").drop("pivot")  # it has been compared with all others
-    for turn in range(turns + 1):
-        groups = connected_components(links)
-        grouped = open_members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    left = cut(members.join(shared, "bucket").where("node != pivot"))  # the pivot itself is then compared with all others
+    links = cut(linked(left.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
+    groups = connected_components(links)
+
+    def still_open(members: DataFrame) -> DataFrame:
+        """Members of buckets with several groups, and a pivot from one of these."""
+        grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         several = grouped.groupBy("bucket").agg(F.min("group").alias("first"), F.max(F.struct("group", "node")).alias("pivot")).where("first != pivot.group")
-        open_members = cut(grouped.join(several, "bucket"))
-        if open_members.isEmpty():
-            return groups
-        if turn < turns:
-            pairs = open_members.where("group != pivot.group").select(F.col("pivot.node").alias("x"), F.col("node").alias("y"))
+        return cut(grouped.join(several.drop("first"), "bucket"))
+
+    left = still_open(left.select("bucket", "node"))
+    if rest and not left.isEmpty():
+        first = left.groupBy("bucket").agg(F.min("node").alias("first"))
+        families = connected_components(left.join(first, "bucket").select(F.col("first").alias("a"), F.col("node").alias("b"))).withColumnRenamed("group", "family")
+        found = rest(left.select("node", "group").distinct().join(families, "node"))
+        return connected_components(links.unionAll(found.select("a", "b")))
+    for turn in range(turns):
+        if left.isEmpty():
+            break
+        if turn < turns - 1:
+            pairs = left.where("group != pivot.group").select(F.col("pivot.node").alias("x"), F.col("node").alias("y"))
         else:
-            one, other = open_members.select("bucket", "group", F.col("node").alias("x")), open_members.select("bucket", F.col("group").alias("other"), F.col("node").alias("y"))
+            one, other = left.select("bucket", "group", F.col("node").alias("x")), left.select("bucket", F.col("group").alias("other"), F.col("node").alias("y"))
             pairs = one.join(other, "bucket").where("group < other").select("x", "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        links = cut(links.unionAll(linked(pairs)))
-        open_members = open_members.where("node != pivot.node").select("bucket", "node")
-    return connected_components(links)
+        links = cut(links.unionAll(linked(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())))
+        groups = connected_components(links)
+        left = still_open(left.where("node != pivot.node").select("bucket", "node")) if turn < turns - 1 else left
+    return groups

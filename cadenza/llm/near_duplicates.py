@@ -11,17 +11,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.llm.expressions import cut
+from cadenza.llm.expressions import cut, sent_if_small
 from cadenza.llm.linking import link_groups
 from cadenza.llm.words import mix, shingles, slices
 
 # Bands of 5 coordinates: documents of similarity 0.85 share none of 28 with a chance of 1 in 13 million.
 BANDS, ROWS = 28, 5
+# Sets that one task compares with each other hold about so many shingles.
+BLOCK = 500_000
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -55,7 +58,7 @@ def sign_documents(docs: DataFrame, size: int, bands: int, rows: int) -> DataFra
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2_000_000):
+            for part in slices(batch, "text", 2_000_000, 1_000):
                 n, sums, keys = _signed(part.column("text"), size, bands, rows)
                 ends = np.concatenate([[0], np.cumsum(np.where(n > 0, bands, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -79,6 +82,57 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sets, T.StructType([docs.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))]))
 
 
+def links_between(sets: list[np.ndarray], groups: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Positions of sets in different groups that are similar enough; each link makes one group of two.
+
+    ``blocks`` has one value, or two of which only pairs across are compared.
+    Common shingles are counted through an index from shingle to sets, one set
+    at a time.
+    """
+    lengths = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    order = np.argsort(shingle, kind="stable")
+    starts = np.searchsorted(shingle[order], np.arange(shingle.max() + 2))
+    holders, ends = owner[order], np.cumsum(lengths)
+    across, groups, found = len(set(blocks)) > 1, groups.copy(), []
+    for i in range(len(sets)):
+        mine = shingle[ends[i] - lengths[i] : ends[i]]
+        common = np.bincount(np.concatenate([holders[starts[s] : starts[s + 1]] for s in mine]), minlength=len(sets))
+        near = (100 * common >= percent * (lengths[i] + lengths - common)) & (groups != groups[i])
+        if across:
+            near &= blocks != blocks[i]
+        for j in np.flatnonzero(near):
+            if groups[j] != groups[i]:
+                found.append((i, int(j)))
+                groups[groups == groups[j]] = groups[i]
+    return found
+
+
+def compare_in_blocks(nodes: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links (``a``, ``b``) between groups of the same family; ``nodes`` has ``node``, ``group`` and ``family``.
+
+    A family is dealt into blocks of bounded size and every pair of blocks is
+    one task's work, so a large family takes more tasks, not larger ones.
+    """
+    texts = docs.join(sent_if_small(nodes.select(F.col("node").alias("id"))), "id", "left_semi")
+    sets = nodes.join(shingle_sets(texts, size).dropDuplicates(["id"]), F.col("node") == F.col("id")).drop("id")
+    sets = cut(sets)
+    blocks = sets.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias("blocks"))
+    dealt = sets.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "group", "block", "shingles")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        groups = np.unique(rows["group"], return_inverse=True)[1]
+        found = links_between([np.asarray(s) for s in rows["shingles"]], groups, rows["block"].to_numpy(), percent) if len(rows) > 1 else []
+        ids = rows["node"].to_numpy()
+        return pd.DataFrame({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]})
+
+    kind = nodes.schema["node"].dataType.simpleString()
+    return cut(dealt.groupBy("family", "one", "two").applyInPandas(compare, f"a {kind}, b {kind}"))
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, size: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -99,13 +153,16 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = cut(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = shingle_sets(narrow.join(wanted, "id", "left_semi").dropDuplicates(["id"]), size)
+        wanted = cut(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        sets = cut(shingle_sets(narrow.join(sent_if_small(wanted), "id", "left_semi"), size).dropDuplicates(["id"]))
         side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
-    groups = link_groups(members, similar).withColumnRenamed("node", "id")
+    def compare_rest(nodes: DataFrame) -> DataFrame:
+        return compare_in_blocks(cut(nodes), narrow, percent, size)
+
+    groups = link_groups(members, similar, compare_rest).withColumnRenamed("node", "id")
     named = distinct.select(*same_set, "id").join(groups, "id", "left").select(*same_set, F.coalesce("group", "id").alias("component_id"))
     component = F.coalesce("component_id", "id")
     return signed.drop("keys").join(named, same_set, "left").select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

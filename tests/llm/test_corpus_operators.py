@@ -150,11 +150,11 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("turns", [0, 3])
+@pytest.mark.parametrize("turns", [1, 3])
 def test_groups_miss_no_link(spark, turns):
     # In one bucket, numbers are linked if they are two apart: even and odd ones are chains that no pivot holds together.
     members = spark.createDataFrame([("x", n) for n in range(24)] + [("y", 30), ("y", 33)], "bucket string, node long")
-    found = link_groups(members, lambda pairs: pairs.where("b - a = 2"), turns)
+    found = link_groups(members, lambda pairs: pairs.where("b - a = 2"), turns=turns)
     assert {r.node: r.group for r in found.collect()} == {n: n % 2 for n in range(24)}
 
 
