@@ -69,6 +69,32 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(gap) <= edits) & (F.call_function("shiftright", last, gap + edits).bitwiseAND(F.lit(1).cast("long")) == 1)
 
 
+def one_edit_links(lines: DataFrame, parts: int = 16) -> DataFrame:
+    """Links (``a``, ``b``) that hold together all lines (``node``, ``line``) one edit apart, in proportion to their length.
+
+    One edit leaves all but one of ``parts`` segments as they are.  Lines that
+    agree in the others are linked if their segments are equal without one
+    character at the same place, or if one is the other without a character.
+    """
+    length, roles = F.char_length("line"), []
+    for longer in (0, 1):  # the line itself, or what it would be without a character
+        for i in range(parts):
+            start, width = segment(length - longer, i, parts - 1)
+            middle = F.substring("line", start + 1, width + longer)
+            around = F.xxhash64(length - longer, F.lit(i), F.left("line", start), F.substring("line", start + width + longer + 1, length))
+            roles.append(F.struct(around.alias("around"), middle.alias("middle"), F.lit(bool(longer)).alias("longer")))
+    rows = lines.select("node", F.explode(F.array(*roles)).alias("r")).select("node", "r.*")
+    shared = rows.groupBy("around").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("around")
+    places = F.when(F.char_length("middle") > 0, F.sequence(F.lit(1), F.char_length("middle"))).otherwise(F.array().cast("array<int>"))
+    without = lambda p: F.concat(F.left("middle", p - 1), F.substring("middle", p + 1, F.char_length("middle")))
+    same = F.concat(F.array(F.xxhash64("around", F.lit(0), F.col("middle"))), F.transform(places, lambda p: F.xxhash64("around", p, without(p))))
+    keys = F.when(F.col("longer"), F.array_distinct(F.transform(places, lambda p: F.xxhash64("around", F.lit(0), without(p))))).otherwise(same)
+    found = rows.join(shared, "around").select("node", "longer", F.explode(keys).alias("key"))
+    # Lines that only agree with a line that isn't there are two edits apart.
+    centre = found.groupBy("key").agg(F.min(F.when(~F.col("longer"), F.col("node"))).alias("a"), F.min("node").alias("first"), F.max("node").alias("last")).where("a is not null and first != last")
+    return found.join(centre.select("key", "a"), "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
+
+
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """``id``, ``line_no`` (from 0) and ``line`` of all lines that are long enough to be told from chance repeats."""
     return docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.char_length(F.trim("line")) >= least_chars)
@@ -88,15 +114,19 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     distinct = lines.select("id", h1, h2, *keys).groupBy("h1", "h2", *names).agg(F.min("id").alias("id"), F.count("*").alias("n")).withColumn("node", F.struct("id", "h1"))
     members = distinct.select(F.explode(F.array_distinct(F.array(*names))).alias("bucket"), "node")
 
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        nodes = cut(nodes)
+        texts = _lines(docs.join(sent_if_small(nodes.select("node.id").distinct()), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
+        return cut(texts.join(sent_if_small(nodes), "node", "left_semi").dropDuplicates(["node"]))
+
     def close(pairs: DataFrame) -> DataFrame:
         pairs = cut(pairs)
-        nodes = cut(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        texts = _lines(docs.join(sent_if_small(nodes.select("node.id").distinct()), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
-        texts = cut(texts.join(sent_if_small(nodes), "node", "left_semi").dropDuplicates(["node"]))
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         side = lambda name: texts.select(F.col("node").alias(name), F.split("line", "").alias(f"chars_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
-    groups = link_groups(members, close)
+    rest = (lambda nodes: one_edit_links(texts_of(nodes.select("node")))) if edits == 1 else None
+    groups = link_groups(members, close, rest)
     known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
     found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known), ["h1", "h2"])
