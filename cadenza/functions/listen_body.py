@@ -6,17 +6,17 @@ it is a JSON object whose two IDs are strings or numbers (a number becomes
 its decimal text, so ``7`` and ``"7"`` name the same user).  Otherwise it is
 rejected with the first reason that applies:
 
-* ``malformed``      NULL, empty, invalid JSON, or not an object
+* ``malformed``      NULL, empty, invalid JSON (also with text after its end), or not an object
 * ``missing_field``  ``user_id`` or ``track_id`` absent
 * ``bad_value``      an ID that is null, a boolean, a list or an object
 
-Parsing uses Spark's VARIANT type, so it runs inside generated code and
+A repeated key has its last value.  Parsing uses Spark's VARIANT type, so it runs inside generated code and
 tells an absent key (SQL NULL) from a JSON ``null`` (type ``VOID``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON_MALFORMED = "malformed"
@@ -27,6 +27,14 @@ REASON_BAD_VALUE = "bad_value"
 _ID_TYPE_PATTERN = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+def _id_text(value: str, kind: str, raw: Column) -> Column:
+    """The text of an ID.  Numbers that only fit a double keep all digits of a whole number and have no exponent."""
+    number = F.variant_get(value, "$", "double")
+    whole = F.when(raw.rlike("^-?[0-9]+$"), raw).when(number == F.rint(number), number.cast("decimal(38,0)").cast("string"))
+    text = F.variant_get(value, "$", "string")
+    return F.when(F.col(kind) == "DOUBLE", F.coalesce(whole, text)).otherwise(text)
+
+
 def with_listen_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``is_object``, ``user_id``, ``track_id`` and ``reason`` (NULL when accepted).
 
@@ -35,7 +43,12 @@ def with_listen_fields(df: DataFrame, body: str = "body") -> DataFrame:
     repeated inside every conditional branch, which common-subexpression
     elimination does not reach.
     """
-    parsed = df.withColumn("_lb_v", F.try_parse_json(F.col(body)))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops at the end of the first value.  Only a body that is one whole value is valid both as a list's
+    # element and as a key's value.
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.col(body), F.lit(after)))
+    parsed = df.withColumn("_lb_list", inside("[", "]")).withColumn("_lb_key", inside('{"v":', "}"))
+    parsed = parsed.withColumn("_lb_v", F.when(F.col("_lb_key").isNotNull(), F.variant_get("_lb_list", "$[0]", "variant")))
     fields = parsed.withColumn(
         "_lb_obj", F.coalesce(F.schema_of_variant("_lb_v").startswith("OBJECT"), F.lit(False))
     ).withColumn("_lb_u", F.variant_get("_lb_v", "$.user_id", "variant")).withColumn(
@@ -54,11 +67,11 @@ def with_listen_fields(df: DataFrame, body: str = "body") -> DataFrame:
     out = typed.select(
         "*",
         F.col("_lb_obj").alias("is_object"),
-        F.when(u_ok, F.variant_get("_lb_u", "$", "string")).alias("user_id"),
-        F.when(t_ok, F.variant_get("_lb_t", "$", "string")).alias("track_id"),
+        F.when(u_ok, _id_text("_lb_u", "_lb_ut", F.get_json_object(body, "$.user_id"))).alias("user_id"),
+        F.when(t_ok, _id_text("_lb_t", "_lb_tt", F.get_json_object(body, "$.track_id"))).alias("track_id"),
         reason.alias("reason"),
     )
-    return out.drop("_lb_v", "_lb_obj", "_lb_u", "_lb_t", "_lb_ut", "_lb_tt")
+    return out.drop("_lb_list", "_lb_key", "_lb_v", "_lb_obj", "_lb_u", "_lb_t", "_lb_ut", "_lb_tt")
 
 
 def keep_rejected_body(df: DataFrame, body: str = "body") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.times import utc_hour
+
 # Default latency histogram bounds of the metrics exporter, in seconds; +Inf is implied last.
 DEFAULT_BUCKETS = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0]
 
@@ -31,7 +33,7 @@ def request_totals(log: DataFrame) -> DataFrame:
 
 def endpoint_error_rates(log: DataFrame) -> DataFrame:
     return (
-        log.withColumn("hour", F.date_trunc("hour", "ts"))
+        log.withColumn("hour", utc_hour("ts"))
         .groupBy("hour", "endpoint")
         .agg(
             F.count(F.lit(1)).alias("requests"),

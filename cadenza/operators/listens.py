@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.listen_body import keep_rejected_body, with_listen_fields
+from cadenza.functions.times import utc_day
 
 
 def parse_listens(raw: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def quarantined_listens(raw: DataFrame) -> DataFrame:
 
 def reject_reason_summary(raw: DataFrame) -> DataFrame:
     """Rejected events per UTC day and reason, with their share of all events that day."""
-    events = listen_events(raw).select("seq", F.to_date("ts").alias("day"), "reason")
+    events = listen_events(raw).select("seq", utc_day("ts").alias("day"), "reason")
     per_day = events.groupBy("day").agg(F.count(F.lit(1)).alias("n_events"))
     rejected = (
         events.filter(F.col("reason").isNotNull())
@@ -67,7 +68,7 @@ def reject_reason_summary(raw: DataFrame) -> DataFrame:
 
 
 def with_day(listens: DataFrame) -> DataFrame:
-    return listens.withColumn("day", F.to_date("ts"))
+    return listens.withColumn("day", utc_day("ts"))
 
 
 def redeliveries(df: DataFrame, source: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
@@ -71,9 +71,10 @@ def als(settings: ModelSettings, max_iter: int | None = None) -> ALS:
         coldStartStrategy="drop",
         seed=settings.seed,
     )
-    if settings.num_blocks:
-        est = est.setNumUserBlocks(settings.num_blocks).setNumItemBlocks(settings.num_blocks)
-    return est
+    # MLlib's ten blocks would be all the parallelism there is, however large the data.
+    partitions = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+    blocks = settings.num_blocks or max(10, partitions)
+    return est.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
 def fit(prepared: PreparedRatings, settings: ModelSettings = ModelSettings(), max_iter: int | None = None) -> ALSModel:

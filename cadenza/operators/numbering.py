@@ -8,16 +8,18 @@ index and lower bits the position inside the partition.  The only global
 information needed is the row count of each partition: a table with one row
 per partition, small and bounded by the partition count.
 
-The tagged rows are persisted before the two uses, so a recomputation after a
-lost executor replays the same range partitioner and yields the same numbers.
+Spark samples the boundaries anew whenever it plans the partitioning again, so
+the tagged rows are checkpointed before the two uses: whatever happens to caches
+and executors, both see the same partitions and the numbers stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_dir
+
 _TAG = "_cadenza_row_tag"
 _LOW_BITS = (1 << 33) - 1
 
@@ -35,12 +37,13 @@ def number_rows(
     numbers to be repeatable.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_TAG, F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     part = F.shiftright(F.col(_TAG), 33)
     sizes = sorted(

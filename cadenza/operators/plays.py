@@ -7,15 +7,13 @@ one partial row per task through the shuffle, not its raw listens.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cadenza.functions.times import utc_day
 from cadenza.operators.ordered import carry, seq_buckets
+from cadenza.session import shared_dir
 
 
 def _per_track_user(listens: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def top_tracks_by_plays(listens: DataFrame, first_rows: DataFrame, k: int = 10)
 
 
 def daily_active_listeners(listens: DataFrame) -> DataFrame:
-    per_day_pair = listens.groupBy(F.to_date("ts").alias("day"), "user_id", "track_id").agg(
+    per_day_pair = listens.groupBy(utc_day("ts").alias("day"), "user_id", "track_id").agg(
         F.count(F.lit(1)).alias("_n")
     )
     return per_day_pair.groupBy("day").agg(
@@ -75,61 +73,16 @@ def approx_listeners_per_track(listens: DataFrame, rsd: float = 0.02) -> DataFra
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition frequent-item summary (Misra-Gries, merged batch by batch).
-
-    Each batch's exact counts are added to the counters; whenever more than
-    ``counters`` keys remain, the (counters+1)-th largest count is subtracted
-    from all and non-positive keys are dropped.  Every estimate undercounts by
-    at most n/(counters+1) for the n items of the partition and never
-    overcounts.  The partition's item count is emitted as a row with a NULL
-    key, so the total needs no second pass.
-    """
+def heavy_hitter_tracks(listens: DataFrame, share: float = 0.01) -> DataFrame:
+    """Tracks with at least ``share`` of all plays.
 
-    def summarize(batches):
-        current = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen += len(pdf)
-            counts = pdf["track_id"].value_counts(dropna=True)
-            current = current.add(counts, fill_value=0).astype("int64")
-            if len(current) > counters:
-                cut = current.nlargest(counters + 1).iloc[-1]
-                current = current - cut
-                current = current[current > 0]
-        keys = [None, *current.index.astype(object)]
-        values = [seen, *current.values.tolist()]
-        yield pd.DataFrame({"track_id": keys, "plays_est": values})
-
-    return summarize
-
-
-def heavy_hitter_tracks(listens: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Tracks with at least ``share`` of all plays, from mergeable frequent-item summaries.
-
-    Each task keeps at most ceil(1/error) counters, so the shuffle carries a
-    bounded number of rows per task whatever the data size.  Summed
-    estimates undercount by at most ``error`` times all plays and never
-    overcount; reporting estimates of at least (share - error) of all plays
-    keeps every true heavy hitter and drops every track below
-    (share - error).  The data is read once.
+    Counts are summed within each task before they are shuffled, so a hot track
+    costs no more than others; the counts are checkpointed for their two uses.
     """
-    counters = math.ceil(1.0 / error)
-    schema = T.StructType(
-        [T.StructField("track_id", T.StringType()), T.StructField("plays_est", T.LongType())]
-    )
-    partial = listens.select("track_id").mapInPandas(_misra_gries(counters), schema)
-    # At most ceil(1/error) rows per task survive the summaries; keep them for the two uses below.
-    merged = partial.groupBy("track_id").agg(F.sum("plays_est").cast("bigint").alias("plays_est")).persist()
-    total_row = merged.filter(F.col("track_id").isNull()).first()
-    total = total_row["plays_est"] if total_row and total_row["plays_est"] is not None else 0
-    return merged.filter(
-        F.col("track_id").isNotNull()
-        & (F.col("plays_est") > 0)
-        & (F.col("plays_est") >= F.lit((share - error) * total))
-    )
+    shared_dir(listens.sparkSession)
+    counts = listens.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays_est")).checkpoint()
+    total = counts.agg(F.sum("plays_est")).first()[0] or 0
+    return counts.filter(F.col("plays_est") >= F.lit(share * total))
 
 
 def late_listens(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED, seeded_hash
+from cadenza.functions.times import utc_day
 from cadenza.operators.ordered import carry, seq_buckets
 
 LISTEN_PICK = "listen_pick"
@@ -200,7 +201,7 @@ def recommendation_uptake(
     stored = F.col("_stored.v")
     has = stored.isNotNull() & (stored != "")
     return (
-        carried.groupBy(F.to_date("ts").alias("day"))
+        carried.groupBy(utc_day("ts").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("listens"),
             F.count_if(has).alias("with_recommendation"),
@@ -220,7 +221,7 @@ def serving_counters(responses: DataFrame) -> DataFrame:
 
 def daily_serving_counters(responses: DataFrame) -> DataFrame:
     return (
-        responses.withColumn("day", F.to_date("ts"))
+        responses.withColumn("day", utc_day("ts"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -234,7 +235,7 @@ def daily_serving_counters(responses: DataFrame) -> DataFrame:
 
 def listen_fallback_counts(predictions: DataFrame) -> DataFrame:
     return (
-        predictions.withColumn("day", F.to_date("ts"))
+        predictions.withColumn("day", utc_day("ts"))
         .groupBy("day", "basis")
         .agg(F.count(F.lit(1)).alias("n_listens"), F.countDistinct("user_id").alias("n_users"))
     )
@@ -296,7 +297,7 @@ def plays_by_country_plan(listens: DataFrame, listeners: DataFrame) -> DataFrame
     Listens are reduced to (day, user) counts before the join with the
     listener table, so a hot user joins as one row per day.
     """
-    per_user_day = listens.groupBy(F.to_date("ts").alias("day"), "user_id").agg(
+    per_user_day = listens.groupBy(utc_day("ts").alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     people = listeners.select("user_id", "country", "plan", F.lit(True).alias("_known"))

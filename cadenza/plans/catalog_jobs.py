@@ -53,16 +53,17 @@ FROM track_catalog c JOIN first_rows f ON f.id = c.id GROUP BY c.id HAVING count
 """
 
 
-def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog normalized to its published fields (see ``plans.publishing`` for the snapshot)."""
-    return cat.normalize_catalog(common.catalog(spark, root))
+def ingest_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The catalog normalized to its published fields, published as a snapshot."""
+    return common.published(spark, cat.normalize_catalog(common.catalog(spark, root)), "ingest_catalog", "catalog", out)
 
 
 INGEST_CATALOG_SQL = "SELECT src_pos, id, name, artists AS artist, album, genre FROM track_catalog"
 
 
-def publish_popularity_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return common.ranking(spark, root)
+def publish_popularity_ranking(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The popularity ranking of all catalog rows, published as a snapshot."""
+    return common.published(spark, common.ranking(spark, root), "publish_popularity_ranking", "ranking", out)
 
 
 PUBLISH_POPULARITY_RANKING_SQL = RANKING_CTE + "SELECT rank, track_id FROM ranking"

@@ -1,11 +1,15 @@
-"""Table loading shared by the jobs."""
+"""Table loading and publishing shared by the jobs."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import catalog as cat
 from cadenza.operators.listens import accepted_listens
+from cadenza.session import shared_dir
+from cadenza.sources import snapshots as snap
 from cadenza.sources.tables import read_table
 
 
@@ -57,3 +61,17 @@ def event_seq_range(spark: SparkSession, root: str) -> tuple[int, int]:
         read_table(spark, root, "rec_requests").select("seq")
     )
     return seq_range(seqs)
+
+
+def run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
+    """A fresh folder for one run of a job."""
+    if out:
+        return out.rstrip("/")
+    return f"{shared_dir(spark)}/cadenza/{job}/{uuid.uuid4().hex}"
+
+
+def published(spark: SparkSession, df: DataFrame, job: str, name: str, out: str | None = None) -> DataFrame:
+    """``df`` written as a new snapshot of table ``name`` and read back from there."""
+    folder = run_folder(spark, job, out)
+    snap.publish(df, folder, name)
+    return snap.read_latest(spark, folder, name)

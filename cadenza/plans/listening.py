@@ -55,9 +55,12 @@ def parse_listens(spark: SparkSession, root: str) -> DataFrame:
 PARSE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + "SELECT seq, ts, is_object, user_id, track_id FROM classified"
 
 
-def validate_listens(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted listens, typed and deduplicated by seq."""
-    return common.accepted(spark, root)
+def validate_listens(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Accepted listens, typed and deduplicated by seq; both they and the rejected events are written below one folder."""
+    folder = common.run_folder(spark, "validate_listens", out)
+    rejected = lz.quarantined_listens(read_table(spark, root, "listen_log"))
+    common.published(spark, rejected, "validate_listens", "quarantine", folder)
+    return common.published(spark, common.accepted(spark, root), "validate_listens", "listens", folder)
 
 
 VALIDATE_LISTENS_SQL = CLASSIFIED_LISTENS_CTE + "SELECT seq, ts, user_id, track_id FROM accepted"

@@ -8,12 +8,11 @@ executor recomputes from Parquet, not from the whole training plan.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
+from cadenza.functions.times import utc_day
 from cadenza.operators import catalog as cat
 from cadenza.operators import history as hist
 from cadenza.operators import model as mdl
@@ -21,9 +20,9 @@ from cadenza.operators import ratings as rt
 from cadenza.operators import serving
 from cadenza.operators.listens import accepted_listens, listen_events, quarantined_listens
 from cadenza.plans import common
+from cadenza.plans.common import run_folder
 from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
 from cadenza.plans.serving_jobs import PREDICTED_LISTENS_CTE, RECOMMENDATION_WRITES_CTE
-from cadenza.session import shared_dir
 from cadenza.sources import key_values as kv
 from cadenza.sources import snapshots as snap
 from cadenza.sources.listen_table import (
@@ -35,13 +34,6 @@ from cadenza.sources.listen_table import (
 from cadenza.sources.tables import read_table
 
 
-def run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
-    """A fresh folder for one run of a job."""
-    if out:
-        return out.rstrip("/")
-    return f"{shared_dir(spark)}/cadenza/{job}/{uuid.uuid4().hex}"
-
-
 def _next_seq(*tables: DataFrame) -> int:
     tops = [t.agg(F.max("seq").alias("m")).first()["m"] for t in tables]
     return max([t for t in tops if t is not None] or [0]) + 1
@@ -147,6 +139,9 @@ def record_listens(spark: SparkSession, root: str, out: str | None = None, seed:
 RECORD_LISTENS_SQL = PREDICTED_LISTENS_CTE + "SELECT seq, ts, user_id, track_id, predicted_next FROM predicted"
 
 
+LISTEN_STATE = "user_id STRING, history ARRAY<STRING>, recommendation STRING, seq BIGINT, source STRING, last_seq BIGINT"
+
+
 def _default_cuts(listens: DataFrame, n_ranges: int = 3) -> list[int]:
     probs = [i / n_ranges for i in range(1, n_ranges)]
     return sorted({int(q) for q in listens.approxQuantile("seq", probs, 0.001)})
@@ -161,51 +156,42 @@ def incremental_record_listens(
 ) -> DataFrame:
     """Process listens in successive seq ranges, each starting from the state the previous one left.
 
-    After each range the history and current-recommendation state is
-    published and the range's upper bound is recorded as committed; a rerun
-    skips committed ranges, so stopping and rerunning gives the same final
-    state as one run.
+    Histories, recommendations and the last seq they include are one snapshot,
+    which readers see whole or not at all.  So a run may stop anywhere, and a
+    later one, with other ranges or more listens, goes on behind that seq.
     """
     folder = run_folder(spark, "incremental_record_listens", out)
+    log = read_table(spark, root, "listen_log")
     accepted_all = common.accepted(spark, root)
-    bounds = cuts if cuts is not None else _default_cuts(read_table(spark, root, "listen_log"))
-    edges = [None, *sorted(bounds), None]
+    bounds = cuts if cuts is not None else _default_cuts(log)
     prefs = common.prefs(spark, root)
     pool = common.pool(spark, root)
     n = serving.pool_size(pool)
     first = common.first_default(spark, root)
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        committed = snap.read_latest(spark, folder, "committed", "upper BIGINT, done BOOLEAN")
-        done_row = committed.agg(F.max(F.coalesce("upper", F.lit(2**62))).alias("u"), F.count(F.lit(1)).alias("c")).first()
-        upper = hi if hi is not None else 2**62
-        if done_row["c"] and done_row["u"] is not None and done_row["u"] >= upper:
+    rec_columns = ["user_id", "recommendation", "seq", "source"]
+    for upper in [*sorted(bounds), None]:
+        state = snap.read_latest(spark, folder, "listen_state", LISTEN_STATE)
+        last = state.agg(F.max("last_seq")).first()[0]
+        ahead = (F.lit(True) if last is None else F.col("seq") > last) & (F.lit(True) if upper is None else F.col("seq") < upper)
+        reached = log.filter(ahead).agg(F.max("seq")).first()[0]
+        if reached is None and last is not None:
             continue
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("seq") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("seq") < hi)
-        batch = accepted_all.filter(cond)
-        if snap.is_published(spark, folder, "history"):
-            old_hist = snap.read_latest(spark, folder, "history").select("user_id", F.col("history").alias("tracks"))
-            old_recs = snap.read_latest(spark, folder, "current_rec", "user_id STRING, recommendation STRING, seq BIGINT, source STRING")
-        else:
+        if last is None:
             old_hist = read_table(spark, root, "history_snapshot")
-            old_recs = common.prior_recs(spark, root).select(
-                "user_id", "recommendation", "seq", F.lit("published").alias("source")
-            )
+            old_recs = common.prior_recs(spark, root).select("user_id", "recommendation", "seq", F.lit("published").alias("source"))
+        else:
+            old_hist = state.filter("history is not null").select("user_id", F.col("history").alias("tracks"))
+            old_recs = state.filter("seq is not null").select(*rec_columns)
+        batch = accepted_all.filter(ahead)
         preds = serving.predict_next(batch, prefs, pool, first, seed, pool_n=n)
         writes = old_recs.unionByName(
             preds.select("user_id", F.col("predicted_next").alias("recommendation"), "seq", F.lit("listen").alias("source"))
         )
-        snap.publish(hist.merge_history(batch, old_hist), folder, "history")
-        snap.publish(serving.latest_recommendation(writes), folder, "current_rec")
-        snap.publish(spark.createDataFrame([(upper, True)], "upper BIGINT, done BOOLEAN"), folder, "committed")
-    history = snap.read_latest(spark, folder, "history")
-    recs = snap.read_latest(spark, folder, "current_rec", "user_id STRING, recommendation STRING, seq BIGINT, source STRING")
-    return history.join(recs.select("user_id", "recommendation"), "user_id", "full").select(
-        "user_id", "history", "recommendation"
-    )
+        recs = serving.latest_recommendation(writes).select(*rec_columns)
+        merged = hist.merge_history(batch, old_hist).join(recs, "user_id", "full")
+        done = reached if reached is not None else last
+        snap.publish(merged.withColumn("last_seq", F.lit(done).cast("bigint")), folder, "listen_state")
+    return snap.read_latest(spark, folder, "listen_state", LISTEN_STATE).select("user_id", "history", "recommendation")
 
 
 # Final state of one run over all listens: merged histories and the latest write per user.
@@ -237,7 +223,7 @@ def merge_listen_batches(
     """
     folder = run_folder(spark, "merge_listen_batches", out)
     raw = read_table(spark, root, "listen_log")
-    classified = listen_events(raw).withColumn("day", F.to_date("ts"))
+    classified = listen_events(raw).withColumn("day", utc_day("ts"))
     listens = KeyedEventTable(spark, f"{folder}/listens", LISTEN_SCHEMA)
     quarantine = KeyedEventTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
     bounds = cuts if cuts is not None else _default_cuts(raw)
@@ -293,15 +279,14 @@ def restore_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_published_prefs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Publish ``prior_prefs`` as a snapshot and read the latest complete one back.
+    """Read the latest complete snapshot of preference lists; ``prior_prefs`` is published first where there is none.
 
     Before the first publish the read returns an empty table of the same
     schema; a version still being written is never read.
     """
     folder = run_folder(spark, "read_published_prefs", out)
-    if snap.read_latest(spark, folder, "prefs").count() != 0:
-        raise RuntimeError(f"{folder} already holds published preferences")
-    snap.publish(common.prefs(spark, root).select("user_id", "tracks", "seq"), folder, "prefs")
+    if not snap.is_published(spark, folder, "prefs"):
+        snap.publish(common.prefs(spark, root).select("user_id", "tracks", "seq"), folder, "prefs")
     return snap.read_latest(spark, folder, "prefs").select("user_id", "tracks")
 
 

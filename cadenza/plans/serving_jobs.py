@@ -194,8 +194,10 @@ GROUP BY user_id
 """
 
 
-def merge_history_snapshot(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
-    return hist.merge_history(common.accepted(spark, root), read_table(spark, root, "history_snapshot"), limit)
+def merge_history_snapshot(spark: SparkSession, root: str, limit: int = 100, out: str | None = None) -> DataFrame:
+    """Stored histories with the new listens in front, published as a snapshot; the stored ones stay as they are."""
+    merged = hist.merge_history(common.accepted(spark, root), read_table(spark, root, "history_snapshot"), limit)
+    return common.published(spark, merged, "merge_history_snapshot", "history", out)
 
 
 MERGE_HISTORY_SNAPSHOT_SQL = CLASSIFIED_LISTENS_CTE + """
@@ -245,13 +247,14 @@ def _publish_seq(df: DataFrame) -> int:
     return (top or 0) + 1
 
 
-def upsert_current_recs(spark: SparkSession, root: str, publish_seq: int | None = None) -> DataFrame:
+def upsert_current_recs(spark: SparkSession, root: str, publish_seq: int | None = None, out: str | None = None) -> DataFrame:
+    """Current recommendations with the heads of newly published lists, as a new snapshot."""
     old = common.prior_recs(spark, root).select("user_id", "recommendation", "seq")
     seq = publish_seq if publish_seq is not None else _publish_seq(old)
     new = rt.best_rated_lists(read_table(spark, root, "user_ratings")).select(
         "user_id", F.element_at("tracks", 1).alias("recommendation"), F.lit(seq).cast("bigint").alias("seq")
     )
-    return serving.upsert_by_user(old, new)
+    return common.published(spark, serving.upsert_by_user(old, new), "upsert_current_recs", "current_rec", out)
 
 
 UPSERT_CURRENT_RECS_SQL = BEST_RATED_LISTS_CTE + """
@@ -261,11 +264,12 @@ SELECT user_id, tracks[1], (SELECT max(seq) + 1 FROM prior_recs) FROM lists
 """
 
 
-def republish_preferences(spark: SparkSession, root: str, publish_seq: int | None = None) -> DataFrame:
+def republish_preferences(spark: SparkSession, root: str, publish_seq: int | None = None, out: str | None = None) -> DataFrame:
+    """Published lists with newly scored users replaced, as a new snapshot."""
     old = common.prefs(spark, root).select("user_id", "tracks", "seq")
     seq = publish_seq if publish_seq is not None else _publish_seq(old)
     new = rt.best_rated_lists(read_table(spark, root, "user_ratings")).withColumn("seq", F.lit(seq).cast("bigint"))
-    return serving.upsert_by_user(old, new)
+    return common.published(spark, serving.upsert_by_user(old, new), "republish_preferences", "prefs", out)
 
 
 REPUBLISH_PREFERENCES_SQL = BEST_RATED_LISTS_CTE + """

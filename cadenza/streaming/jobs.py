@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cadenza.functions.hashing import DEFAULT_SEED
+from cadenza.functions.times import utc_day, utc_hour
 from cadenza.operators import http_metrics as hm
 from cadenza.operators import serving
 from cadenza.operators.history import HISTORY_LIMIT
@@ -108,7 +109,7 @@ class ServingContext:
 
 def _ingest_batch(batch: DataFrame, batch_id: int, listens: KeyedEventTable, quarantine: KeyedEventTable) -> DataFrame:
     """Merge one micro-batch; returns the accepted rows this batch added."""
-    classified = classify_listens(batch).withColumn("day", F.to_date("ts")).persist()
+    classified = classify_listens(batch).withColumn("day", utc_day("ts")).persist()
     listens.merge(
         classified.filter(F.col("reason").isNull()).select("seq", "ts", "user_id", "track_id", "day"), part=batch_id
     )
@@ -174,7 +175,7 @@ def start_record_listens(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = _ingest_batch(batch, batch_id, listens, quarantine)
-        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", F.to_date("ts")), part=batch_id)
+        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id)
         preds = predictions.read_part(batch_id).persist()
         touched = preds.select("user_id").distinct()
         prev_hist = history.read(below=batch_id).join(touched, "user_id", "left_semi")
@@ -235,6 +236,8 @@ def _history_state_fn(limit: int):
             .sort_values("seq", ascending=False)
             .head(limit)
         )
+        if merged.empty:  # nothing of this user was accepted yet
+            return
         seqs = [int(s) for s in merged["seq"]]
         tracks = list(merged["track_id"])
         state.update((seqs, tracks))
@@ -346,9 +349,9 @@ def start_stream_serving(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         added = _ingest_batch(batch.filter(F.col("kind") == "listen").select("seq", "ts", "body"), batch_id, listens, quarantine)
-        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", F.to_date("ts")), part=batch_id)
+        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id)
         reqs.merge(
-            batch.filter(F.col("kind") == "request").select("seq", "ts", "user_id", F.to_date("ts").alias("day")),
+            batch.filter(F.col("kind") == "request").select("seq", "ts", "user_id", utc_day("ts").alias("day")),
             part=batch_id,
         )
         touched = (
@@ -461,12 +464,12 @@ def start_stream_hourly_track_plays(spark: SparkSession, source: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = _ingest_batch(batch, batch_id, listens, quarantine)
-        touched = added.select(F.date_trunc("hour", "ts").alias("hour"), "track_id", "day").distinct()
+        touched = added.select(utc_hour("ts").alias("hour"), "track_id", "day").distinct()
         days = [r["day"] for r in touched.select("day").distinct().collect()]
         if not days:
             hourly.write(spark.createDataFrame([], HOURLY_SCHEMA), batch_id)
             return
-        rows = listens.read().filter(F.col("day").isin(days)).withColumn("hour", F.date_trunc("hour", "ts"))
+        rows = listens.read().filter(F.col("day").isin(days)).withColumn("hour", utc_hour("ts"))
         rows = rows.join(touched.drop("day"), ["hour", "track_id"], "left_semi")
         counts = rows.groupBy("hour", "track_id").agg(
             F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")

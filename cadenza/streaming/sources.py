@@ -16,8 +16,8 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A Parquet table read as a stream, one file per micro-batch by default."""
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A Parquet table read as a stream, at most 1,000 files per micro-batch by default."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
