@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cadenza.llm.expressions import cut, sent_if_small
 from cadenza.llm.linking import link_groups
 
+#: Lines' names have several columns, so fewer of them are sent to all executors than plain ids.
+WIDE_ROWS = 100_000
+
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and width of one of the ``edits`` + 1 segments of a line of this length; the last ones take what is over."""
@@ -117,7 +120,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     def texts_of(nodes: DataFrame) -> DataFrame:
         nodes = cut(nodes)
         texts = _lines(docs.join(sent_if_small(nodes.select("node.id").distinct()), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
-        return cut(texts.join(sent_if_small(nodes), "node", "left_semi").dropDuplicates(["node"]))
+        return cut(texts.join(sent_if_small(nodes, WIDE_ROWS), "node", "left_semi").dropDuplicates(["node"]))
 
     def close(pairs: DataFrame) -> DataFrame:
         pairs = cut(pairs)
@@ -129,7 +132,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     groups = link_groups(members, close, rest)
     known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
-    found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known), ["h1", "h2"])
+    found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known, WIDE_ROWS), ["h1", "h2"])
     by_class = found.groupBy("id", "class").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
     later = by_class.select("id", F.when(F.col("id") == F.col("class.id"), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines")).alias("lines"))
     return later.where(F.size("lines") > 0).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))

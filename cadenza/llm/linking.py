@@ -22,21 +22,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``group``, its smallest reachable node, for every node in ``links`` (``a``, ``b``).
 
     Each turn points all neighbours of a node to the smallest of them, first
-    the larger ones, then the smaller ones, until nothing changes.
+    the larger ones, then the smaller ones, until every node but the smallest
+    of its group has one link, and that leads there.
     """
     links = cut(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    state = lambda: links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    mark = state()
-    while True:
+    while not _settled(links):
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
         links = cut(smaller)
-        last, mark = mark, state()
-        if mark == last:
-            return links.groupBy("a").agg(F.min("b").alias("group")).select(F.col("a").alias("node"), "group").unionAll(links.select("b", "b").distinct())
+    return links.select(F.col("a").alias("node"), F.col("b").alias("group")).unionAll(links.select("b", "b").distinct())
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or smaller and larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
 
 
 def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame] | None = None, turns: int = 2) -> DataFrame:
