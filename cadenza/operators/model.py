@@ -12,12 +12,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
 from cadenza.operators.ratings import index_map, split_side
 
+RATINGS_PER_BLOCK = 5_000_000
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -35,6 +37,7 @@ class PreparedRatings:
     indexed: DataFrame  # user_id, track_id, rating, user_index, track_index, side
     user_map: DataFrame
     track_map: DataFrame
+    usable: DataFrame  # the ratings as given, without those that are NULL
 
     @property
     def train(self) -> DataFrame:
@@ -55,11 +58,11 @@ def prepare(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> Pr
     indexed = split_side(
         usable.join(user_map, "user_id").join(track_map, "track_id"), settings.train_weight, settings.seed
     )
-    return PreparedRatings(indexed, user_map, track_map)
+    return PreparedRatings(indexed, user_map, track_map, usable)
 
 
-def als(settings: ModelSettings, max_iter: int | None = None) -> ALS:
-    est = ALS(
+def als(settings: ModelSettings, blocks: int, max_iter: int | None = None) -> ALS:
+    return ALS(
         userCol="user_index",
         itemCol="track_index",
         ratingCol="rating",
@@ -70,15 +73,15 @@ def als(settings: ModelSettings, max_iter: int | None = None) -> ALS:
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
-    # MLlib's ten blocks would be all the parallelism there is, however large the data.
-    partitions = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
-    blocks = settings.num_blocks or max(10, partitions)
-    return est.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
 def fit(prepared: PreparedRatings, settings: ModelSettings = ModelSettings(), max_iter: int | None = None) -> ALSModel:
-    return als(settings, max_iter).fit(prepared.train.select("user_index", "track_index", "rating"))
+    # MLlib's ten blocks would be all the parallelism there is, however many ratings there are.
+    blocks = settings.num_blocks or max(10, prepared.usable.count() // RATINGS_PER_BLOCK)
+    return als(settings, blocks, max_iter).fit(prepared.train.select("user_index", "track_index", "rating"))
 
 
 def factors(model: ALSModel, prepared: PreparedRatings) -> DataFrame:
@@ -93,12 +96,22 @@ def factors(model: ALSModel, prepared: PreparedRatings) -> DataFrame:
 
 
 def top_k(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
-    """Each trained user's k best trained tracks: user_id, track_id, predicted_rating (not clipped)."""
-    nested = model.recommendForAllUsers(k)
-    flat = nested.select("user_index", F.inline("recommendations"))
+    """Each trained user's k best trained tracks: user_id, track_id, predicted_rating (not clipped).
+
+    Tracks with equal factors tie for every user, and MLlib returns any of
+    them.  So its result names sets of equal tracks, each set offers its k
+    smallest IDs, and of these the user's best k are taken.
+    """
+    leaders = model.itemFactors.groupBy("features").agg(F.min("id").alias("set"))
+    sets = model.itemFactors.join(leaders, "features").select(F.col("id").alias("track_index"), "set")
+    by_id = F.row_number().over(Window.partitionBy("set").orderBy("track_id"))
+    offered = sets.join(prepared.track_map, "track_index").withColumn("_r", by_id).filter(F.col("_r") <= k).select("set", "track_id")
+    found = model.recommendForAllUsers(k).select("user_index", F.inline("recommendations"))
+    scored = found.join(sets, "track_index").groupBy("user_index", "set").agg(F.max("rating").alias("rating")).join(offered, "set")
+    best = F.row_number().over(Window.partitionBy("user_index").orderBy(F.desc("rating"), "track_id"))
     return (
-        flat.join(prepared.user_map, "user_index", "left")
-        .join(prepared.track_map, "track_index", "left")
+        scored.withColumn("_r", best).filter(F.col("_r") <= k)
+        .join(prepared.user_map, "user_index")
         .select("user_id", "track_id", F.col("rating").cast("float").alias("predicted_rating"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.hashing import DEFAULT_SEED, TWO_POW_32, hash_sql
 from cadenza.operators import model as mdl
 from cadenza.operators import ratings as rt
+from cadenza.plans import common
 from cadenza.sources.tables import read_table
 
 
@@ -15,17 +16,13 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_ratings")
 
 
-def load_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Usable rating triples; ``load_ratings_report`` gives the count left out."""
-    kept, _ = rt.load_ratings(_raw(spark, root))
+def load_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Usable rating triples; how many rows were left out is written to the table ``left_out``."""
+    kept, dropped = rt.load_ratings(_raw(spark, root))
+    common.published(spark, dropped, "load_ratings", "left_out", out)
     return kept
 
 
-def load_ratings_report(spark: SparkSession, root: str) -> DataFrame:
-    _, dropped = rt.load_ratings(_raw(spark, root))
-    return dropped
-
-
 LOAD_RATINGS_SQL = """
 SELECT user_id, track_id, CAST(rating AS FLOAT) AS rating FROM user_ratings
 WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND rating IS NOT NULL

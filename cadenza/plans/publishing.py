@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
 from cadenza.functions.times import utc_day
+from cadenza.operators import bootstrap
 from cadenza.operators import catalog as cat
 from cadenza.operators import history as hist
 from cadenza.operators import model as mdl
@@ -93,6 +94,20 @@ def train_and_publish(spark: SparkSession, root: str, out: str | None = None, se
     return published
 
 
+def bootstrap_then_train(
+    spark: SparkSession, root: str, ratings: DataFrame | None = None, out: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train and publish on ``ratings``, or on starter ratings from catalog popularity while there are none."""
+    folder = run_folder(spark, "bootstrap_then_train", out)
+    catalog = common.catalog(spark, root)
+    if ratings is None or ratings.filter("rating is not null").isEmpty():
+        ratings = bootstrap.bootstrap_ratings(read_table(spark, root, "listeners"), catalog, seed=seed)
+    published, _ = train_and_publish_to(
+        spark, catalog, ratings, common.prefs(spark, root), common.prior_recs(spark, root), folder, mdl.ModelSettings(seed=seed)
+    )
+    return published
+
+
 def retrain_then_replay(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Retrain and republish, then replay listens and requests against the new state."""
     from cadenza.plans.serving_jobs import responses
@@ -259,9 +274,10 @@ def export_key_values(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def restore_from_key_values(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild per-user state from the cache entries rendered from the given tables."""
-    state, _ = kv.restore_state(export_key_values(spark, root))
+def restore_from_key_values(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-user state rebuilt from cache entries; those that don't parse are written to the table ``unparsed``."""
+    state, bad = kv.restore_state(export_key_values(spark, root))
+    common.published(spark, bad, "restore_from_key_values", "unparsed", out)
     return state
 
 
@@ -272,12 +288,6 @@ FULL OUTER JOIN history_snapshot h ON h.user_id = coalesce(p.user_id, r.user_id)
 """
 
 
-def restore_report(spark: SparkSession, root: str) -> DataFrame:
-    """Keys whose list value does not parse as a JSON array."""
-    _, bad = kv.restore_state(export_key_values(spark, root))
-    return bad
-
-
 def read_published_prefs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the latest complete snapshot of preference lists; ``prior_prefs`` is published first where there is none.
 

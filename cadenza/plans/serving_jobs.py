@@ -136,8 +136,14 @@ def responses(
     )
 
 
-def serve_recommendations(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, published: bool = True) -> DataFrame:
-    return responses(spark, root, seed, published)
+def serve_recommendations(
+    spark: SparkSession, root: str, seed: int = DEFAULT_SEED, published: bool = True, out: str | None = None
+) -> DataFrame:
+    """The answer to every lookup; hits, misses and fallbacks are written to the table ``counters`` beside the answers."""
+    folder = common.run_folder(spark, "serve_recommendations", out)
+    answers = common.published(spark, responses(spark, root, seed, published), "serve_recommendations", "answers", folder)
+    common.published(spark, serving.serving_counters(answers), "serve_recommendations", "counters", folder)
+    return answers
 
 
 # Each request answered from the latest earlier write, else a pick from the ranking.

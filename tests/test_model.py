@@ -29,6 +29,19 @@ def test_planted_groups_are_recovered(spark):
     assert all(len(r["features"]) == 10 and min(r["features"]) >= 0 for r in factors)
 
 
+def test_equal_tracks_come_in_id_order(spark):
+    rows = [(f"U{u}", f"T{t:02}", 5.0 if (u < 20) == (t < 15) else 1.0) for u in range(40) for t in range(30)]
+    settings = mdl.ModelSettings(train_weight=1.0)
+    prepared = mdl.prepare(spark.createDataFrame(rows, "user_id string, track_id string, rating float"), settings)
+    top = mdl.top_k(mdl.fit(prepared, settings), prepared, 10)
+    by_score = {}
+    for r in top.filter("user_id = 'U0'").collect():
+        by_score.setdefault(r["predicted_rating"], []).append(r["track_id"])
+    assert sum(map(len, by_score.values())) == 10
+    if len(by_score) == 1:
+        assert sorted(*by_score.values()) == [f"T{t:02}" for t in range(10)]
+
+
 def test_top_k_equals_brute_force(spark, sf01):
     settings = mdl.ModelSettings()
     prepared = mdl.prepare(feedback._raw(spark, sf01), settings)
@@ -99,6 +112,31 @@ def test_train_and_publish_upserts(spark, sf01, out_dir):
     assert snap.read_latest(spark, out_dir, "ranking").count() == read_table(spark, sf01, "track_catalog").count()
 
 
+def test_training_without_feedback_uses_starter_ratings(spark, sf01, out_dir):
+    from cadenza.plans import publishing
+    from cadenza.sources.tables import read_table
+
+    lists = publishing.bootstrap_then_train(spark, sf01, out=out_dir)
+    assert lists.count() > 0
+    assert lists.join(read_table(spark, sf01, "listeners"), "user_id", "left_anti").isEmpty()
+    tracks = lists.select(F.explode("tracks").alias("id"))
+    assert tracks.join(read_table(spark, sf01, "track_catalog"), "id", "left_anti").isEmpty()
+
+
+def test_reports_are_written(spark, sf01, out_dir):
+    from cadenza.plans import serving_jobs
+    from cadenza.sources import snapshots as snap
+    from cadenza.sources.tables import read_table
+
+    kept = feedback.load_ratings(spark, sf01, out=out_dir).count()
+    left_out = snap.read_latest(spark, out_dir, "left_out").first()[0]
+    assert kept + left_out == read_table(spark, sf01, "user_ratings").count()
+    answers = serving_jobs.serve_recommendations(spark, sf01, out=out_dir)
+    counters = snap.read_latest(spark, out_dir, "counters").first()
+    assert counters["cache_hits"] == answers.filter("cache_hit").count()
+    assert counters["cache_hits"] + counters["cache_misses"] == answers.count()
+
+
 def test_retrain_then_replay_laws(spark, sf01, out_dir):
     from cadenza.plans import common, publishing
     from cadenza.sources import snapshots as snap

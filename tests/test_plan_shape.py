@@ -14,7 +14,7 @@ JOBS = [
     listening.cold_users, listening.recommendation_coverage, listening.prefs_unknown_tracks,
     catalog_jobs.publish_popularity_ranking, catalog_jobs.fallback_picks, catalog_jobs.sample_tracks,
     catalog_jobs.bootstrap_ratings, catalog_jobs.track_rating_prior,
-    serving_jobs.predict_next, serving_jobs.serve_recommendations, serving_jobs.history_lookup,
+    serving_jobs.predict_next, serving_jobs.responses, serving_jobs.history_lookup,
     serving_jobs.latest_recommendation, serving_jobs.merge_history_snapshot, serving_jobs.recommendation_uptake,
     access_log.request_stats, access_log.slowest_requests,
 ]
@@ -31,7 +31,7 @@ def test_no_pairwise_joins(spark, sf01, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [listening.listening_sessions, serving_jobs.serve_recommendations, listening.next_track_accuracy])
+@pytest.mark.parametrize("job", [listening.listening_sessions, serving_jobs.responses, listening.next_track_accuracy])
 def test_hot_user_windows_are_bucketed(spark, sf01, job):
     plan = _plan(job(spark, sf01))
     # Every per-row window over the events is partitioned by user and bucket.
