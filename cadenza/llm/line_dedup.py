@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.expressions import cut, sent_if_small
-from cadenza.llm.linking import link_groups
+from cadenza.llm.linking import connected_components, link_groups, pivot_links, unsettled_nodes
 
 #: Lines' names have several columns, so fewer of them are sent to all executors than plain ids.
 WIDE_ROWS = 100_000
@@ -118,9 +118,9 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     members = distinct.select(F.explode(F.array_distinct(F.array(*names))).alias("bucket"), "node")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        nodes = cut(nodes)
-        texts = _lines(docs.join(sent_if_small(nodes.select("node.id").distinct()), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
-        return cut(texts.join(sent_if_small(nodes, WIDE_ROWS), "node", "left_semi").dropDuplicates(["node"]))
+        nodes = sent_if_small(cut(nodes), WIDE_ROWS)
+        texts = _lines(docs.join(nodes.select("node.id"), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
+        return cut(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     def close(pairs: DataFrame) -> DataFrame:
         pairs = cut(pairs)
@@ -128,8 +128,11 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
         side = lambda name: texts.select(F.col("node").alias(name), F.split("line", "").alias(f"chars_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
-    rest = (lambda nodes: one_edit_links(texts_of(nodes.select("node")))) if edits == 1 else None
-    groups = link_groups(members, close, rest)
+    if edits == 1:
+        left, links = pivot_links(members, close)
+        groups = connected_components(links.unionAll(one_edit_links(texts_of(unsettled_nodes(left, links)))))
+    else:
+        groups = link_groups(members, close)
     known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
     found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known, WIDE_ROWS), ["h1", "h2"])

@@ -42,6 +42,20 @@ def _settled(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
 
 
+def pivot_links(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """All members but each bucket's smallest, its ``pivot``, and the links (``a``, ``b``) between them and it."""
+    shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last").select("bucket", "pivot")
+    left = cut(members.join(shared, "bucket").where("node != pivot"))
+    return left, cut(linked(left.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
+
+
+def unsettled_nodes(left: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` of those buckets in which some member isn't linked to the pivot, the pivot included."""
+    pairs = left.select(F.col("pivot").alias("a"), F.col("node").alias("b"), "bucket")
+    buckets = pairs.join(links, ["a", "b"], "left_anti").select("bucket").distinct()
+    return left.join(buckets, "bucket", "left_semi").select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+
+
 def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame] | None = None, turns: int = 2) -> DataFrame:
     """``node`` and ``group`` for all nodes that are linked to another one.
 
@@ -51,9 +65,7 @@ def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], re
     turn: from the open nodes (``family``, ``node``, ``group``) it returns links
     between groups; only nodes of one family can be linked.
     """
-    shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last").select("bucket", "pivot")
-    left = cut(members.join(shared, "bucket").where("node != pivot"))  # the pivot itself is then compared with all others
-    links = cut(linked(left.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
+    left, links = pivot_links(members, linked)
     groups = connected_components(links)
 
     def still_open(members: DataFrame) -> DataFrame:
