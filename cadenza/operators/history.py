@@ -83,9 +83,9 @@ def history_at_requests(
 
     Each request needs at most ``limit`` listens, the ones at positions
     (p - limit, p] where p counts the user's listens before it.  Listens are
-    grouped in blocks of ``limit`` positions, so a request joins at most two
-    blocks: work per request is bounded and no request meets all of a hot
-    user's listens.
+    collected into one array per block of ``limit`` positions, so a request
+    joins two arrays, the block of p and the one before, and never meets all
+    of a hot user's listens.
     """
     if bounds is None:
         bounds = seq_range(listens.select("seq").unionByName(requests.select("seq")))
@@ -98,27 +98,31 @@ def history_at_requests(
     )
     counted = carry(staged, ["user_id"], ["seq", "_kind"], "_bucket", F.col("_pos"), "_p").filter(F.col("_req"))
     reqs = counted.select("seq", "user_id", F.coalesce("_p", F.lit(0)).alias("_p"))
-    lo_block = F.floor(F.greatest(F.col("_p") - F.lit(limit), F.lit(0)) / F.lit(limit))
-    hi_block = F.floor((F.col("_p") - F.lit(1)) / F.lit(limit))
-    wanted = reqs.filter(F.col("_p") > 0).select(
-        "seq", "user_id", "_p", F.explode(F.sequence(lo_block.cast("bigint"), hi_block.cast("bigint"))).alias("_block")
+    reqs = reqs.withColumn("_block", F.floor((F.col("_p") - F.lit(1)) / F.lit(limit)).cast("bigint"))
+    blocks = (
+        positioned.groupBy("user_id", F.floor((F.col("pos") - F.lit(1)) / F.lit(limit)).cast("bigint").alias("_block"))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "track_id"))).alias("_b"))
+        .select("user_id", "_block", F.col("_b.track_id").alias("_tracks"))
     )
-    blocks = positioned.select(
-        "user_id", F.floor((F.col("pos") - F.lit(1)) / F.lit(limit)).cast("bigint").alias("_block"), "pos", "track_id"
-    )
-    window_rows = wanted.join(blocks, ["user_id", "_block"]).filter(
-        (F.col("pos") <= F.col("_p")) & (F.col("pos") > F.col("_p") - F.lit(limit))
-    )
-    recent = _ordered_tracks(window_rows, ["seq"], "pos", "_new")
+    before = blocks.select("user_id", (F.col("_block") + F.lit(1)).alias("_block"), F.col("_tracks").alias("_earlier"))
+    in_block = (F.col("_p") - F.col("_block") * F.lit(limit)).cast("int")
     empty = F.array().cast("array<string>")
     old = stored.select("user_id", F.col("tracks").alias("_old"))
     return (
-        reqs.select("seq", "user_id")
-        .join(recent, "seq", "left")
+        reqs.join(blocks, ["user_id", "_block"], "left")
+        .join(before, ["user_id", "_block"], "left")
         .join(old, "user_id", "left")
         .select(
             "seq",
             "user_id",
-            F.slice(F.concat(F.coalesce("_new", empty), F.coalesce("_old", empty)), 1, limit).alias("history"),
+            F.slice(
+                F.concat(
+                    F.coalesce(F.reverse(F.slice("_tracks", F.lit(1), in_block)), empty),
+                    F.coalesce(F.reverse("_earlier"), empty),
+                    F.coalesce("_old", empty),
+                ),
+                1,
+                limit,
+            ).alias("history"),
         )
     )

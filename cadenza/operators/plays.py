@@ -226,6 +226,28 @@ def next_track_accuracy(
     )
 
 
+def track_successors(
+    listens: DataFrame, k: int = 10, n_buckets: int = 1024, bounds: tuple[int, int] | None = None
+) -> DataFrame:
+    """Per track, the ``k`` tracks that the same listeners most often play right after it.
+
+    Ties go to the smaller ID.  Pairs are counted before they are ranked, so a
+    popular track brings one row per distinct successor, not one per play.
+    """
+    mine = listens.select("user_id", "seq", "track_id")
+    staged = mine.withColumn("_bucket", seq_buckets(mine, "seq", n_buckets, bounds))
+    with_next = carry(staged, ["user_id"], ["seq"], "_bucket", F.col("track_id"), "next_track_id", reverse=True)
+    pairs = with_next.filter(F.col("next_track_id").isNotNull()).groupBy("track_id", "next_track_id").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    w = Window.partitionBy("track_id").orderBy(F.col("plays").desc(), F.col("next_track_id").asc())
+    return (
+        pairs.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select("track_id", F.col("rank").cast("int"), "next_track_id", "plays")
+    )
+
+
 def listen_sample(listens: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of accepted listens keyed by seq, repeatable for a seed."""
     from cadenza.functions.hashing import uniform

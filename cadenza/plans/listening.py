@@ -248,6 +248,24 @@ FROM mine WHERE next_track IS NOT NULL GROUP BY user_id
 """
 
 
+def track_successors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """What listeners most often play right after each track, to recommend by what was just heard."""
+    return plays.track_successors(common.accepted(spark, root), k, bounds=common.event_seq_range(spark, root))
+
+
+TRACK_SUCCESSORS_SQL = CLASSIFIED_LISTENS_CTE + """
+, followed AS (
+  SELECT track_id, lead(track_id) OVER (PARTITION BY user_id ORDER BY seq) AS next_track_id FROM accepted
+), pairs AS (
+  SELECT track_id, next_track_id, count(*) AS plays FROM followed WHERE next_track_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT track_id, CAST(row_number() OVER (PARTITION BY track_id ORDER BY plays DESC, next_track_id) AS INTEGER) AS rank,
+         next_track_id, plays FROM pairs
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
 def plays_by_country_plan(spark: SparkSession, root: str) -> DataFrame:
     return serving.plays_by_country_plan(common.accepted(spark, root), read_table(spark, root, "listeners"))
 

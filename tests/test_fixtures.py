@@ -8,7 +8,7 @@ from cadenza.operators import catalog as cat
 from cadenza.operators import history as hist
 from cadenza.operators import listens as lz
 from cadenza.operators import ratings as rt
-from cadenza.operators import serving
+from cadenza.operators import plays, serving
 from cadenza.sources.catalog_csv import read_catalog_csv
 
 CATALOG_CSV = '''id,name,artists,popularity,genre
@@ -170,3 +170,11 @@ def test_republish_keeps_untouched_users(spark):
     new = spark.createDataFrame([("U1", "T5", 2), ("U3", "T6", 2)], "user_id string, recommendation string, seq bigint")
     got = {r["user_id"]: r["recommendation"] for r in serving.upsert_by_user(old, new).collect()}
     assert got == {"U1": "T5", "U2": "T2", "U3": "T6"}
+
+
+def test_successors_count_plays_in_order_of_seq(spark):
+    heard = [(1, "U1", "A"), (2, "U1", "B"), (4, "U2", "C"), (5, "U1", "A"), (6, "U1", "B"), (9, "U1", "C")]
+    listens = spark.createDataFrame(heard, "seq bigint, user_id string, track_id string")
+    found = {tuple(r) for r in plays.track_successors(listens).collect()}
+    assert found == {("A", 1, "B", 2), ("B", 1, "A", 1), ("B", 2, "C", 1)}
+    assert {tuple(r) for r in plays.track_successors(listens, k=1, n_buckets=2).collect()} == {("A", 1, "B", 2), ("B", 1, "A", 1)}
