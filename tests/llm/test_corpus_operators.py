@@ -81,6 +81,16 @@ def test_telling_words_go_with_the_entity(spark):
     assert all(rows[i].text == texts[i] for i in range(6, 306))
 
 
+def test_words_of_entities_named_once_or_twice(spark):
+    texts = ["the zeppelinist may be asked about " + "again " * 40 + "by mail to jo@x.org", "call +1 415 555 2671, the harbourmaster", "harbourmaster again at +1 415 555 2671"]
+    texts += [f"again about mail, call zeppelin harbour {i}" for i in range(300)]
+    rows = {r.doc_id: r for r in remove_personal_data(frame(spark, texts)).collect()}
+    told = [{s.value for s in rows[i].spans if s.kind == "term"} for i in range(3)]
+    assert told == [{"zeppelinist", "asked"}, {"harbourmaster"}, {"harbourmaster"}]
+    assert rows[0].text.startswith("the zep* may be  about again") and rows[2].text == "har* again at <PHONE>"
+    assert all(rows[i].text == texts[i] for i in range(3, 303))
+
+
 def test_running_totals(spark):
     row = spark.range(1).select(running_totals(F.sequence(F.lit(0), F.lit(999)).cast("array<bigint>")).alias("x"), running_totals(F.array().cast("array<bigint>")).alias("none")).first()
     assert row.x == [n * (n - 1) // 2 for n in range(1000)] and row.none == []
