@@ -21,7 +21,7 @@ from cadenza.llm.expressions import cut, sent_if_small
 from cadenza.llm.linking import link_groups
 from cadenza.llm.words import mix, shingles, slices
 
-# Bands of 5 coordinates: documents of similarity 0.85 share none of 28 with a chance of 1 in 13 million.
+# Bands of 5 coordinates: documents of similarity 0.85 share none of 28 with a chance of 1 in 13 million, of 0.8 in 70,000.
 BANDS, ROWS = 28, 5
 # Sets that one task compares with each other hold about so many shingles.
 BLOCK = 500_000

@@ -39,8 +39,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    others = group_near_duplicates(docs).where("not kept").select("doc_id")
+    """One document of each group of near-duplicates, from a similarity of 0.8."""
+    others = group_near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -221,6 +221,14 @@ def test_one_row_per_document_with_nulls_around(spark, odd, job):
     assert job(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_0_8(spark, odd):
+    words = [f"w{i}" for i in range(60)]
+    # Of 56 shingles one changed word replaces 5: 51 / 61 are alike.
+    texts = [" ".join(words), " ".join([*words[:30], "other", *words[31:]]), " ".join([*words[:20], "other", *words[21:40], "other", *words[41:]])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, texts), odd)
+    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [0, 2]
+
+
 def test_pipeline(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
