@@ -1,10 +1,14 @@
-"""Removing lines that earlier documents already have, up to a few changed characters.
+"""Removing lines that earlier documents already have, up to a few changed characters or a changed word.
 
 Two lines within k edits of each other share a part unchanged if one of them is
 cut into k + 1 segments.  So every line gives the keys of its own segments and
 those of the few substrings where a segment of an equally long or slightly
 shorter line could lie.  Lines with a common key are then compared by a
 bit-parallel edit distance that follows only the band of 2 k + 1 diagonals.
+
+A changed word takes more edits than segments could serve.  But lines that
+differ in one word are equal without it, so there the keys are of the line
+without each of its words.
 """
 
 from __future__ import annotations
@@ -12,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.expressions import cut, sent_if_small
+from cadenza.llm.expressions import cut, let, sent_if_small
 from cadenza.llm.linking import connected_components, link_groups, pivot_links, unsettled_nodes
 
 #: Lines' names have several columns, so fewer of them are sent to all executors than plain ids.
 WIDE_ROWS = 100_000
+#: A line may have one edit per so many characters, and at most as many as a band of 63 bits holds.
+CHARS_PER_EDIT, MOST_EDITS = 8, 31
 
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -42,8 +48,8 @@ def segment_keys(line: Column, edits: int) -> list[Column]:
     return keys
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two arrays of characters are at most ``edits`` insertions, deletions or replacements apart.
+def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
+    """Whether two arrays of characters are at most ``edits`` insertions, deletions or replacements apart, or ``allowed``, if that is less.
 
     For each number of errors a bit per diagonal of the band says whether a
     prefix of ``a`` can be turned into the part of ``b`` read so far.
@@ -67,7 +73,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.get(F.transform(F.array(equal), step), 0)
 
     places = F.when(F.size(b) > 0, F.sequence(F.lit(0), F.size(b) - 1)).otherwise(F.array().cast("array<int>"))
-    last = F.get(F.aggregate(places, begin, read), edits)
+    last = F.get(F.aggregate(places, begin, read), F.lit(edits) if allowed is None else F.least(allowed, F.lit(edits)))
     gap = F.size(a) - F.size(b)
     return (F.abs(gap) <= edits) & (F.call_function("shiftright", last, gap + edits).bitwiseAND(F.lit(1).cast("long")) == 1)
 
@@ -98,28 +104,75 @@ def one_edit_links(lines: DataFrame, parts: int = 16) -> DataFrame:
     return found.join(centre.select("key", "a"), "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
 
 
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``id``, ``line_no`` (from 0) and ``line`` of all lines that are long enough to be told from chance repeats."""
-    return docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.char_length(F.trim("line")) >= least_chars)
+def allowed_edits(length: Column) -> Column:
+    """How many edits a line of this length may have."""
+    return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(1)), F.lit(MOST_EDITS)).cast("int")
+
+
+def end_keys(line: Column) -> list[Column]:
+    """Hashes of the line's beginning and end; lines that differ in one word of up to a third of their length share one.
+
+    Widths are powers of two, so that lines of slightly different length agree.
+    """
+    length = F.char_length(line)
+    width = lambda n: F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(n / 3, F.lit(1.0))))).cast("int")
+    widths = width(length), width(length - allowed_edits(length))
+    return [F.xxhash64(F.lit(side), w, part(line, w)) for w in widths for side, part in enumerate((F.left, F.right))]
+
+
+def without_each_word(line: Column) -> Column:
+    """Keys of the line and of what it is without each of its words, whatever their order."""
+    # 44 bits of each hash: the sum of a million can't overflow.
+    hashes = F.transform(F.split(line, r"\s+"), lambda w: F.shiftright(F.xxhash64(w), 20))
+    keys = lambda h: let(F.aggregate(h, F.lit(0).cast("long"), lambda s, x: s + x), lambda total: F.array_distinct(F.concat(F.array(total), F.transform(h, lambda x: total - x))))
+    return F.when(F.size(F.split(line, r"\s+")) > 2, let(hashes, keys)).otherwise(F.array().cast("array<bigint>"))
+
+
+def differing_part(a: Column, b: Column) -> Column:
+    """``a`` and ``b`` without what both begin and end with; that doesn't change their edit distance."""
+    steps = F.array(*(F.lit(1 << i) for i in range(14, -1, -1)))
 
+    def common(x: Column, y: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.left(x, n + step) == F.left(y, n + step), n + step).otherwise(n))
 
-def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+    def rest(n: Column) -> Column:
+        cut_off = lambda x: F.substring(x, n + 1, F.char_length(x))
+        ends = F.struct(F.reverse(cut_off(a)).alias("a"), F.reverse(cut_off(b)).alias("b"))
+        behind = lambda e, m: F.struct(*(F.substring(e[x], m + 1, F.char_length(e[x])).alias(x) for x in "ab"))
+        return let(ends, lambda e: let(common(e["a"], e["b"]), lambda m: behind(e, m)))
+
+    return let(common(a, b), rest)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``id``, ``line_no`` (from 0) and ``line`` of all lines that hold a word."""
+    return docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+
+
+def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int = 20) -> DataFrame:
     """``id`` and ``lines``, the numbers of those lines that an earlier document, or an earlier line of the same one, has.
 
-    Lines within ``edits`` of each other, directly or through others, are one
-    class; it stays in the document with the smallest id, at its first place.
+    Equal lines are one class, and so are lines of ``least_chars`` or more
+    within ``edits`` of each other, directly or through others.  Without
+    ``edits`` these are lines one edit apart, and lines that differ in one word
+    by no more than ``allowed_edits``.  A class stays in the document with the
+    smallest id, at its first place.
     """
+    by_word, edits = edits is None, edits or 1
     h1, h2 = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
-    lines = _lines(docs, least_chars)
-    keys = [k.alias(f"key_{i}") for i, k in enumerate(segment_keys(F.col("line"), edits))]
-    names = [f"key_{i}" for i in range(len(keys))]
+    long_enough = F.char_length(F.trim("line")) >= least_chars
+    lines = _lines(docs).where(long_enough)
+    named = lambda name, keys: {f"{name}_{i}": F.when(long_enough, k) for i, k in enumerate(keys)}
+    segments, ends = named("key", segment_keys(F.col("line"), edits)), named("end", end_keys(F.col("line")) if by_word else [])
+    keys, names = [k.alias(n) for n, k in (segments | ends).items()], [*segments, *ends]
     # Two hashes stand for a line from here on; its text doesn't move.
     distinct = lines.select("id", h1, h2, *keys).groupBy("h1", "h2", *names).agg(F.min("id").alias("id"), F.count("*").alias("n")).withColumn("node", F.struct("id", "h1"))
-    members = distinct.select(F.explode(F.array_distinct(F.array(*names))).alias("bucket"), "node")
+    similar = distinct.where("key_0 is not null")
+    members = similar.select(F.explode(F.array_distinct(F.array(*segments))).alias("bucket"), "node")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         nodes = sent_if_small(cut(nodes), WIDE_ROWS)
-        texts = _lines(docs.join(nodes.select("node.id"), "id", "left_semi"), least_chars).select(F.struct("id", h1).alias("node"), "line")
+        texts = _lines(docs.join(nodes.select("node.id"), "id", "left_semi")).select(F.struct("id", h1).alias("node"), "line")
         return cut(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     def close(pairs: DataFrame) -> DataFrame:
@@ -128,9 +181,29 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
         side = lambda name: texts.select(F.col("node").alias(name), F.split("line", "").alias(f"chars_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
+    def close_but_a_word(pairs: DataFrame) -> DataFrame:
+        pairs = cut(pairs)
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        side = lambda name: texts.select(F.col("node").alias(name), F.col("line").alias(f"line_{name}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        allowed = allowed_edits(F.greatest(F.char_length("line_a"), F.char_length("line_b")))
+        both = cut(both.select("a", "b", allowed.alias("allowed"), differing_part(F.col("line_a"), F.col("line_b")).alias("d")))
+        chars = lambda side: F.array_remove(F.split(f"d.{side}", ""), "")
+        fits = F.abs(F.char_length("d.a") - F.char_length("d.b")) <= F.col("allowed")
+        # No distance is larger than the longer part.
+        near = F.when(F.greatest(F.char_length("d.a"), F.char_length("d.b")) <= F.col("allowed"), True).when(fits, within_edits(chars("a"), chars("b"), MOST_EDITS, F.col("allowed"))).otherwise(False)
+        return both.where(near).select("a", "b")
+
+    def one_word_links() -> DataFrame:
+        parts = similar.select(F.explode(F.array_distinct(F.array(*ends))).alias("part"), "node")
+        shared = parts.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("part")
+        texts = texts_of(parts.join(shared, "part", "left_semi").select("node").distinct())
+        return pivot_links(texts.select(F.explode(without_each_word(F.col("line"))).alias("bucket"), "node"), close_but_a_word)[1]
+
     if edits == 1:
         left, links = pivot_links(members, close)
-        groups = connected_components(links.unionAll(one_edit_links(texts_of(unsettled_nodes(left, links)))))
+        links = links.unionAll(one_edit_links(texts_of(unsettled_nodes(left, links))))
+        groups = connected_components(links.unionAll(one_word_links()) if by_word else links)
     else:
         groups = link_groups(members, close)
     known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
@@ -141,10 +214,11 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     return later.where(F.size("lines") > 0).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
-def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, least_chars: int = 20) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int | None = None, least_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines taken out of the text and ``removed_lines``, their numbers from 0.
 
-    Lines of fewer than ``least_chars`` characters always stay.  Texts without
+    Lines without a letter or digit and those of fewer than ``least_chars``
+    characters always stay.  Texts without
     repeated lines, null and empty ones among them, stay as they are.  Rows
     that repeat an id are taken for one document; rows without an id stay.
     """

@@ -134,7 +134,8 @@ def test_lines_against_all_pairs(spark, edits):
     base = ["".join(rng.choice("abcde ") for _ in range(rng.randrange(18, 40))).strip().ljust(18, "z") for _ in range(25)]
     texts = ["\n".join([*(changed(rng, rng.choice(base), rng.randrange(4)) for _ in range(4)), "short", "", "short"]) for _ in range(40)] + [None, "", "\n\n"]
     lines = {(i, k): line for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(line.strip(" ")) >= 12}
-    root = smallest_reachable(lines, [(a, b) for a, b in combinations(lines, 2) if edit_distance(lines[a], lines[b]) <= edits])
+    near = lambda a, b: a == b or min(len(a.strip(" ")), len(b.strip(" "))) >= 12 and edit_distance(a, b) <= edits
+    root = smallest_reachable(lines, [(a, b) for a, b in combinations(lines, 2) if near(lines[a], lines[b])])
     gone = defaultdict(list)
     for place, first in root.items():
         if place != first:
@@ -148,6 +149,12 @@ def test_lines_against_all_pairs(spark, edits):
         assert r.lines == 0
 
 
+def test_lines_with_a_changed_word(spark):
+    line = "Subscribe to our monthly letter and read the news of the harbour before anyone else does"
+    texts = [line, line.replace("monthly", "weekly"), line.replace("harbour", "town"), line.replace("news of", "latest news of"), line.replace("Subscribe to our monthly letter", "Write us a long letter today")]
+    assert [r.removed_lines for r in deduplicate_lines(frame(spark, texts)).orderBy("doc_id").collect()] == [[], [0], [0], [0], []]
+
+
 # --- groups
 
 
