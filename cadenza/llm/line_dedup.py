@@ -160,8 +160,8 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
     """
     by_word, edits = edits is None, edits or 1
     h1, h2 = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
+    lines = _lines(docs)
     long_enough = F.char_length(F.trim("line")) >= least_chars
-    lines = _lines(docs).where(long_enough)
     named = lambda name, keys: {f"{name}_{i}": F.when(long_enough, k) for i, k in enumerate(keys)}
     segments, ends = named("key", segment_keys(F.col("line"), edits)), named("end", end_keys(F.col("line")) if by_word else [])
     keys, names = [k.alias(n) for n, k in (segments | ends).items()], [*segments, *ends]
@@ -217,8 +217,8 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int | None = None, least_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines taken out of the text and ``removed_lines``, their numbers from 0.
 
-    Lines without a letter or digit and those of fewer than ``least_chars``
-    characters always stay.  Texts without
+    Lines without a letter or digit always stay, and those of fewer than
+    ``least_chars`` characters go only if they are exact copies.  Texts without
     repeated lines, null and empty ones among them, stay as they are.  Rows
     that repeat an id are taken for one document; rows without an id stay.
     """

@@ -133,7 +133,7 @@ def test_lines_against_all_pairs(spark, edits):
     rng = random.Random(edits)
     base = ["".join(rng.choice("abcde ") for _ in range(rng.randrange(18, 40))).strip().ljust(18, "z") for _ in range(25)]
     texts = ["\n".join([*(changed(rng, rng.choice(base), rng.randrange(4)) for _ in range(4)), "short", "", "short"]) for _ in range(40)] + [None, "", "\n\n"]
-    lines = {(i, k): line for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(line.strip(" ")) >= 12}
+    lines = {(i, k): line for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if re.search(r"\w", line)}
     near = lambda a, b: a == b or min(len(a.strip(" ")), len(b.strip(" "))) >= 12 and edit_distance(a, b) <= edits
     root = smallest_reachable(lines, [(a, b) for a, b in combinations(lines, 2) if near(lines[a], lines[b])])
     gone = defaultdict(list)
@@ -155,6 +155,11 @@ def test_lines_with_a_changed_word(spark):
     assert [r.removed_lines for r in deduplicate_lines(frame(spark, texts)).orderBy("doc_id").collect()] == [[], [0], [0], [0], []]
 
 
+def test_short_copies_go_and_marks_stay(spark):
+    rows = deduplicate_lines(frame(spark, ["Read more\n---\n今天天气很好。", "Read more\n---\n今天天气很好。\nRead mort"])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["Read more\n---\n今天天气很好。", "---\nRead mort"]
+
+
 # --- groups
 
 
