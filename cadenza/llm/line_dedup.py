@@ -209,7 +209,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
     known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
     found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known, WIDE_ROWS), ["h1", "h2"])
-    by_class = found.groupBy("id", "class").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+    by_class = found.groupBy("id", "class").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
     later = by_class.select("id", F.when(F.col("id") == F.col("class.id"), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines")).alias("lines"))
     return later.where(F.size("lines") > 0).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
 

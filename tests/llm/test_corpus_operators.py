@@ -160,6 +160,12 @@ def test_short_copies_go_and_marks_stay(spark):
     assert [r.text for r in rows] == ["Read more\n---\n今天天气很好。", "---\nRead mort"]
 
 
+def test_repeated_rows_keep_their_lines(spark):
+    docs = frame(spark, ["a line that is long enough\nshort", "a line that is long enough"])
+    rows = deduplicate_lines(docs.unionAll(docs.where("doc_id = 0"))).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in rows] == [[], [], [0]]
+
+
 # --- groups
 
 
