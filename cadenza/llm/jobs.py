@@ -20,6 +20,8 @@ from cadenza.llm.packing import pack_documents
 from cadenza.llm.personal_data import PATTERNS, remove_personal_data
 from cadenza.llm.quality_classifier import fit_quality, score_quality
 from cadenza.llm.quality_rules import judge_quality
+from cadenza.llm.sentence_pieces import decode_ids, encode_texts
+from cadenza.llm.token_alignment import add_link_counts, align_tokens
 from cadenza.llm.token_counts import prefix_token_counts
 from cadenza.sources.tables import read_table
 
@@ -93,3 +95,19 @@ def redact_personal_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def encode_sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the SentencePiece ids of every document and of the text they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    tokens = decode_ids(encode_texts(read_table(spark, root, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are in all of them."""
+    aligned = align_tokens(read_table(spark, root, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = add_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
