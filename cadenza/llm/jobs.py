@@ -22,7 +22,7 @@ from cadenza.llm.quality_classifier import fit_quality, score_quality
 from cadenza.llm.quality_rules import judge_quality
 from cadenza.llm.sentence_pieces import decode_ids, encode_texts
 from cadenza.llm.token_alignment import add_link_counts, align_tokens
-from cadenza.llm.token_counts import prefix_token_counts
+from cadenza.llm.token_counts import token_totals
 from cadenza.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -34,9 +34,8 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
-    counts = prefix_token_counts(read_table(spark, root, "documents"), tokenizer_path())
-    total = F.element_at("prefix_tokens", -1).cast("long")
-    return counts.select("doc_id", "n_bytes", total.alias("n_tokens"), (total > 512).alias("over_limit"))
+    counts = token_totals(read_table(spark, root, "documents"), tokenizer_path())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:

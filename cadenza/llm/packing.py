@@ -10,17 +10,19 @@ add up to the least.  Varied gaps are what later pieces fill exactly.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.llm.token_counts import PIECES
+from cadenza.llm.expressions import cut
+from cadenza.llm.token_counts import byte_level_encoding
 from cadenza.llm.words import slices
 
 
@@ -56,34 +58,31 @@ class OpenSequences:
         return sequence, size - gap
 
 
-class _Ids(dict):
-    """Token ids of the pieces of texts, as little-endian 32-bit bytes; holds at most ``most`` of them."""
+#: Pieces of sequences that stay unfilled are packed once more, by tasks of about so many tokens.
+TOKENS_PER_TASK = 1 << 25
+#: Id, number, start, length and token ids of a piece.
+Piece = tuple[object, int, int, int, bytes]
 
-    def __init__(self, path: str, most: int = 400_000):
-        from tokenizers import Tokenizer
 
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split = regex.compile(PIECES).findall
+def _placed(pieces: Iterable[list[Piece]], size: int, first_id: int, last: bool) -> Iterator[list[tuple]]:
+    """The pieces with their sequence and offset, as soon as that sequence is full.
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self._encode(piece)
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, self.split(text)))
-
-
-_TOKENIZERS: dict[str, _Ids] = {}
+    What is left unfilled comes at the end, without a place unless this is the
+    ``last`` chance to fill it.
+    """
+    sequences, held = OpenSequences(size), defaultdict(list)
+    for some in pieces:
+        done = []
+        for piece in sorted(some, key=lambda p: -p[3]):  # large pieces first leave fewer gaps
+            sequence, offset = sequences.place(piece[3])
+            held[sequence].append((*piece, first_id + sequence, offset))
+            if offset + piece[3] == size:
+                done += held.pop(sequence)
+        if done:
+            yield done
+    left = [p if last else (*p[:5], None, None) for rows in held.values() for p in rows]
+    if left:
+        yield left
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,35 +92,50 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
     it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id``
     and ``offset``.  Only documents longer than ``size`` are cut, into pieces of
     ``size`` ids of which the first may be shorter.  A null text counts as
-    empty and is the end id alone; repeated rows are packed each.
+    empty and is the end id alone; repeated rows are packed each, and an empty
+    table gives no rows.
 
-    Each task packs what it reads, with state for its open sequences only, so
-    no row moves; a task ends with a few sequences that aren't full.
+    Each task packs what it reads and holds only its unfilled sequences.  The
+    few that are left at its end are packed again together with those of other
+    tasks, so the number of sequences hardly depends on how ``docs`` is split.
     """
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    fields = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()), ("sequence_id", T.LongType()), ("offset", T.LongType())]
+    schema = T.StructType([narrow.schema["id"], *(T.StructField(n, t) for n, t in fields)])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _TOKENIZERS:
-            _TOKENIZERS[tokenizer] = _Ids(tokenizer)
-        encode = _TOKENIZERS[tokenizer].ids
-        sequences, base = OpenSequences(size), TaskContext.get().partitionId() << 40
-        end = np.array([end_id], "<u4").tobytes()
+    def as_batches(found: Iterator[list[tuple]], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+        kinds = [kind, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+        for rows in found:
+            yield pa.RecordBatch.from_arrays([pa.array(values, k) for values, k in zip(zip(*rows), kinds)], schema.names)
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Piece]]:
+        encode = _encoding(tokenizer).encode_to_numpy
         for batch in batches:
             for part in slices(batch, "text", 16_000_000):
-                rows = []
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = encode(text or "") + end
+                pieces = []
+                for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4").tobytes()
                     n = len(ids) // 4
                     cuts = [0, *range(n % size or size, n + 1, size)]
-                    rows += [(i, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                rows.sort(key=lambda r: -r[3])  # large pieces first leave fewer gaps
-                placed = [sequences.place(r[3]) for r in rows]
-                owner, piece, start, length, ids = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary()), pa.array([base + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
-                    ["id", "piece", "start", "length", "ids", "sequence_id", "offset"],
-                )
+                    pieces += [(key, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                yield pieces
 
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    fields = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()), ("sequence_id", T.LongType()), ("offset", T.LongType())]
-    schema = T.StructType([narrow.schema["id"], *(T.StructField(n, t) for n, t in fields)])
-    return narrow.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            yield from as_batches(_placed(encoded(chain([first], batches)), size, TaskContext.get().partitionId() << 40, False), first.schema.field("id").type)
+
+    def pack_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            pieces = (list(zip(*(c.to_pylist() for c in batch.columns[:5]))) for batch in chain([first], batches))
+            yield from as_batches(_placed(pieces, size, -(TaskContext.get().partitionId() + 1 << 40), True), first.schema.field("id").type)
+
+    packed = cut(narrow.mapInArrow(pack, schema))
+    left = packed.where("sequence_id is null")
+    tasks = (left.agg(F.sum("length")).first()[0] or 0) // TOKENS_PER_TASK + 1
+    again = left.repartition(tasks).sortWithinPartitions(F.desc("length")).mapInArrow(pack_again, schema)
+    return packed.where("sequence_id is not null").unionByName(again).withColumnRenamed("id", id_col)
+
+
+@cache
+def _encoding(path: str):
+    return byte_level_encoding(path)

@@ -1,10 +1,8 @@
 """SentencePiece encoding and decoding with BPE models that fall back to bytes.
 
 Encoding by merges repeats its search for the next merge until none is left.
-Here one pass over a word fills a table with the last token of each prefix.
-That token is unique: of all vocabulary pieces that end there, an automaton
-finds them, it is the one that no merge joins with the last token of the
-prefix before it.  The ids are then read off the table from its end.
+Here one pass over a word fills a table with the last token of each prefix,
+which is unique, and the ids are then read off the table from its end.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.llm.merge_table import Kept, MergeTable
 from cadenza.llm.words import slices
 
 #: Stands for a space in pieces.
@@ -31,92 +30,31 @@ codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start),
 
 
 class PieceEncoder:
-    """Ids of texts for one model file; remembers at most ``most`` words and as many pairs of tokens."""
+    """Ids of texts for one model file; remembers at most ``most`` words."""
 
     def __init__(self, path: str, most: int = 500_000):
-        import ahocorasick
-
         model = load_model(path)
-        self.most = most
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i)
         pieces = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not special(i)}
-        #: By id, merges with lower ranks come first.
-        self.rank = {i: -model.get_score(i) for i in pieces.values()}
-        self.joined = {text: self.rank[i] for text, i in pieces.items()}
-        self.text = {i: text for text, i in pieces.items()}
-        #: The two tokens that a token is merged from; characters aren't merged.
-        self.halves: dict[int, tuple[int, int]] = {}
-        self.automaton = ahocorasick.Automaton()
-        for text, i in sorted(pieces.items(), key=lambda p: (len(p[0]) > 1, self.rank[p[1]], len(p[0]))):
-            if len(text) == 1:
-                self.rank[i] = -np.inf
-            else:
-                splits = ((pieces.get(text[:n]), pieces.get(text[n:])) for n in range(1, len(text)))
-                known = ((a, b) for a, b in splits if a in self.rank and b in self.rank and self._whole(a) and self._whole(b))
-                halves = next((h for h in known if self._stay_apart(*h, self.rank[i])), None)
-                if not halves:  # no merges lead to this piece
-                    continue
-                self.halves[i] = halves
-            self.automaton.add_word(text, (len(text), i))
-        self.automaton.make_automaton()
-        self.length = {i: len(text) for text, i in pieces.items()}
+        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.table = MergeTable(pieces, {i: -model.get_score(i) for i in pieces.values()})
         #: Whether merges never cross the beginning of a word.
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", text) for text in pieces)
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = _Words(self)
-
-    def _whole(self, token: int) -> bool:
-        return token in self.halves or len(self.text[token]) == 1
-
-    def _stay_apart(self, left: int, right: int, until: float = np.inf) -> bool:
-        """Whether no merge of a rank below ``until`` joins parts of two neighbours before both are complete.
-
-        Their merges are undone, the latest first.  Parts that then face each
-        other would have merged if that came before the merge just undone.
-        """
-        rank, halves, text = self.rank, self.halves, self.text
-        while True:
-            if self.joined.get(text[left] + text[right], np.inf) < until:
-                return False
-            if left not in halves and right not in halves:
-                return True
-            if rank[left] > rank[right]:
-                until, left = rank[left], halves[left][1]
-            else:  # of equal merges, the one further left comes first
-                until, right = np.nextafter(rank[right], np.inf), halves[right][0]
+        #: Ids of words by their text behind the first mark.
+        self.words = Kept(lambda rest: self.encode_word(MARK + rest), most)
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a text that is encoded alone, as 32-bit integers."""
-        last: list[int | None] = [None] * len(word)  # by a prefix's end; -1: a character that no piece holds
-        apart, done = self.apart, 0
-        for end, (length, token) in self.automaton.iter(word):
-            while done < end:
-                if last[done] is None:
-                    last[done] = -1
-                done += 1
-            if last[end] is None:
-                before = end - length
-                if before < 0 or last[before] == -1:
-                    last[end] = token
-                else:
-                    pair = (last[before], token)
-                    fits = apart.get(pair)
-                    if fits is None:
-                        if len(apart) >= self.most:
-                            apart.clear()
-                        fits = apart[pair] = self._stay_apart(*pair)
-                    if fits:
-                        last[end] = token
+        last, length = self.table.last_tokens(word), self.table.length
         ids, end = array("i"), len(word) - 1
         while end >= 0:
             token = last[end]
-            if token is None or token < 0:
+            if token is None:
                 ids.extend(self.bytes[b] for b in reversed(word[end].encode()))
                 end -= 1
             else:
                 ids.append(token)
-                end -= self.length[token]
+                end -= length[token]
         ids.reverse()
         return ids.tobytes()
 
@@ -132,21 +70,6 @@ class PieceEncoder:
         return b"".join(map(self.words.__getitem__, text.split(" ")))
 
 
-class _Words(dict):
-    """Ids of words by their text behind the first mark."""
-
-    def __init__(self, encoder: PieceEncoder):
-        self.encoder = encoder
-
-    def __missing__(self, rest: str) -> bytes:
-        ids = self.encoder.encode_word(MARK + rest)
-        if len(rest) < 64:
-            if len(self) >= self.encoder.most:
-                self.clear()
-            self[rest] = ids
-        return ids
-
-
 def load_model(path: str):
     """The library's processor for a model file.  Raises ``ValueError`` unless the model only marks spaces and falls back to bytes."""
     from sentencepiece import SentencePieceProcessor

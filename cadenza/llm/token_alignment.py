@@ -14,7 +14,6 @@ the row of the first one names.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from cadenza.llm.expressions import cut
 from cadenza.llm.sentence_pieces import load_model, piece_bytes
-from cadenza.llm.token_counts import PIECES, byte_alphabet
+from cadenza.llm.token_counts import byte_level_encoding
 from cadenza.llm.words import slices
 
 #: Pairs of ids that are sent to all executors with their counts, at most; rarer ones are joined by a shuffle.
@@ -93,16 +92,10 @@ class _Aligner:
     """Aligns batches of texts for two vocabulary files."""
 
     def __init__(self, byte_level: str, pieces: str):
-        import tiktoken
-
-        with open(byte_level, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        letters = {c: b for b, c in enumerate(byte_alphabet())}
-        # Ids of byte-level vocabularies follow the order of their merges.
-        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if all(c in letters for c in token)}
-        self.encode_a = tiktoken.Encoding("byte level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = byte_level_encoding(byte_level)
+        self.encode_a = encoding.encode_ordinary
         self.model = load_model(pieces)
-        by_id = {i: token for token, i in ranks.items()}
+        by_id = {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
         self.bytes_a = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
         self.bytes_b = piece_bytes(pieces)[: self.model.get_piece_size()]
         self.size = max(len(self.bytes_a), len(self.bytes_b))

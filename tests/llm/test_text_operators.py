@@ -2,6 +2,7 @@
 
 import binascii
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -12,9 +13,9 @@ from tokenizers import Tokenizer
 from cadenza.llm import jobs
 from cadenza.llm.host_reputation import host_reputation, judge_urls
 from cadenza.llm.language_id import fit_languages, identify_languages
-from cadenza.llm.packing import pack_documents
+from cadenza.llm.packing import OpenSequences, pack_documents
 from cadenza.llm.quality_rules import judge_quality, measure_text
-from cadenza.llm.token_counts import longest_prefix, prefix_token_counts, tokens_of_prefix
+from cadenza.llm.token_counts import longest_prefix, prefix_token_counts, token_totals, tokens_of_prefix
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -37,6 +38,8 @@ def test_every_prefix_has_the_tokenizers_count(spark, odd_docs):
         text = texts[row.doc_id] or ""
         assert row.n_bytes == len(text.encode())
         assert row.prefix_tokens == [len(t.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+    totals = {(r.doc_id, r.n_bytes, r.n_tokens) for r in token_totals(odd_docs, TOKENIZER).collect()}
+    assert totals == {(r.doc_id, r.n_bytes, r.prefix_tokens[-1]) for r in rows}
 
 
 def test_prefix_questions(spark):
@@ -72,6 +75,30 @@ def test_packing_wastes_little(spark, sf01):
     assert rows.n <= 1.02 * rows.tokens / 2048 + 1
 
 
+def test_the_number_of_sequences_hardly_depends_on_partitions(spark):
+    # Texts made up of one repeated word, from 1 to 400 tokens.
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.expr("repeat(' a', int(1 + pmod(hash(id), 400)))").alias("text"))
+    counted = {n: pack_documents(docs.repartition(n), TOKENIZER).agg(F.countDistinct("sequence_id"), F.sum("length")).first() for n in (1, 64)}
+    assert counted[1][1] == counted[64][1]
+    assert counted[64][0] <= 1.005 * counted[1][0] + 1
+
+
+def test_pieces_go_where_the_squares_become_smallest():
+    draw, size, places = random.Random(2), 12, OpenSequences(12)
+    left = {}  # gap of each open sequence
+    squares = lambda gaps: sum(n * n for gap, n in Counter(gaps.values()).items() if gap)
+    for _ in range(3000):
+        length = draw.randint(1, size)
+        options = {s: squares({**left, s: gap - length}) for s, gap in left.items() if gap >= length}
+        new = squares({**left, "new": size - length})
+        sequence, offset = places.place(length)
+        taken = options.get(sequence, new)
+        assert offset == size - left.get(sequence, size)
+        assert taken == min([new, *options.values()])
+        left[sequence] = size - offset - length
+        left = {s: gap for s, gap in left.items() if gap}
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = Counter(zip(words, words[1:], words[2:]))
