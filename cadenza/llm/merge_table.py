@@ -18,7 +18,7 @@ class MergeTable:
     the order of merges.
     """
 
-    def __init__(self, entries: dict[str, int], rank: dict[int, float], most: int = 500_000):
+    def __init__(self, entries: dict[str, int], rank: dict[int, float], most: int = 300_000):
         import ahocorasick
 
         self.most, self.rank = most, dict(rank)

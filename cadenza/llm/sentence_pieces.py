@@ -32,7 +32,7 @@ codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start),
 class PieceEncoder:
     """Ids of texts for one model file; remembers at most ``most`` words."""
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 300_000):
         model = load_model(path)
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i)
         pieces = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not special(i)}
