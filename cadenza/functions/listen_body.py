@@ -30,7 +30,8 @@ _ID_TYPE_PATTERN = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*
 def _id_text(value: str, kind: str, raw: Column) -> Column:
     """The text of an ID.  Numbers that only fit a double keep all digits of a whole number and have no exponent."""
     number = F.variant_get(value, "$", "double")
-    whole = F.when(raw.rlike("^-?[0-9]+$"), raw).when(number == F.rint(number), number.cast("decimal(38,0)").cast("string"))
+    digits = F.coalesce(number.try_cast("decimal(38,0)").cast("string"), F.when(F.abs(number) < float("inf"), F.format_string("%.0f", number)))
+    whole = F.when(raw.rlike("^-?[0-9]+$"), raw).when(number == F.rint(number), digits)
     text = F.variant_get(value, "$", "string")
     return F.when(F.col(kind) == "DOUBLE", F.coalesce(whole, text)).otherwise(text)
 

@@ -37,7 +37,7 @@ def normalize_catalog(raw: DataFrame) -> DataFrame:
     def optional(name: str):
         return F.col(name).cast("string") if name in cols else F.lit("")
 
-    artist = F.col("artists").cast("string") if "artists" in cols else F.lit(None).cast("string")
+    artist = next((F.col(c) for c in ("artists", "artist") if c in cols), F.lit(None)).cast("string")
     return raw.select(
         F.col("src_pos").cast("bigint").alias("src_pos"),
         F.col("id").cast("string").alias("id"),
@@ -130,3 +130,24 @@ def rating_prior(catalog: DataFrame) -> DataFrame:
 def prior_bias(popularity):
     """min(popularity / 20, 3); NULL (or NaN) popularity gives NULL."""
     return F.when(popularity.isNotNull() & ~F.isnan(popularity), F.least(popularity / F.lit(20.0), F.lit(3.0)))
+
+
+def catalog_changes(old: DataFrame, new: DataFrame, prefs: DataFrame) -> DataFrame:
+    """IDs that two catalogs differ in: track_id, change ('added', 'removed', 'changed') and n_lists.
+
+    An ID stands for its first row.  It is changed if name, artist or
+    popularity differ, where an empty text counts as NULL and NULLs are equal.
+    ``n_lists`` counts the preference lists that hold the ID.  Both catalogs
+    have src_pos, id, name, artist and popularity.
+    """
+
+    def compared(catalog: DataFrame, side: str) -> DataFrame:
+        text = lambda name: F.nullif(F.col(name), F.lit("")).alias(name)
+        narrow = catalog.where(F.col("id").isNotNull()).select("src_pos", "id", text("name"), text("artist"), "popularity")
+        return first_rows(narrow).select("id", F.struct("name", "artist", "popularity").alias(side))
+
+    both = compared(old, "old").join(compared(new, "new"), "id", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    changed = both.select(F.col("id").alias("track_id"), change.alias("change")).where("change is not null")
+    lists = prefs.select(F.explode(F.array_distinct("tracks")).alias("track_id")).groupBy("track_id").agg(F.count("*").alias("n_lists"))
+    return changed.join(lists, "track_id", "left").withColumn("n_lists", F.coalesce("n_lists", F.lit(0)).cast("bigint"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
@@ -27,6 +27,8 @@ class ModelSettings:
     max_iter: int = 5
     reg_param: float = 0.1
     nonnegative: bool = True
+    #: Whether ratings are counts of something done: then all pairs that don't occur count as zeros of weight 1, the others as ones of weight 1 + count.
+    implicit: bool = False
     seed: int = DEFAULT_SEED
     train_weight: float = 0.8
     num_blocks: int | None = None
@@ -70,7 +72,8 @@ def als(settings: ModelSettings, blocks: int, max_iter: int | None = None) -> AL
         maxIter=max_iter or settings.max_iter,
         regParam=settings.reg_param,
         nonnegative=settings.nonnegative,
-        implicitPrefs=False,
+        implicitPrefs=settings.implicit,
+        alpha=1.0,
         coldStartStrategy="drop",
         seed=settings.seed,
         numUserBlocks=blocks,
@@ -95,19 +98,43 @@ def factors(model: ALSModel, prepared: PreparedRatings) -> DataFrame:
     return users.unionByName(tracks)
 
 
+def _support(features: Column) -> Column:
+    """One bit per factor that isn't zero."""
+    bits = F.transform(features, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), i)).otherwise(F.lit(0)))
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda s, b: s + b)
+
+
+def unrelated_tracks(model: ALSModel, prepared: PreparedRatings, k: int) -> DataFrame:
+    """Each user's k first tracks by ID among those that share no factor with them, which is a score of 0.
+
+    What is related only depends on which factors aren't zero, and of these
+    combinations there are few, however many users and tracks there are.
+    """
+    by_id = lambda group: F.row_number().over(Window.partitionBy(group).orderBy("track_id"))
+    tracks = model.itemFactors.select(F.col("id").alias("track_index"), _support(F.col("features")).alias("held")).join(prepared.track_map, "track_index")
+    tracks = tracks.withColumn("_r", by_id("held")).filter(F.col("_r") <= k).select("held", "track_id")
+    users = model.userFactors.select(F.col("id").alias("user_index"), _support(F.col("features")).alias("wanted"))
+    apart = F.col("wanted").bitwiseAND(F.col("held")) == 0
+    offered = users.select("wanted").distinct().join(tracks, apart).withColumn("_r", by_id("wanted")).filter(F.col("_r") <= k)
+    return users.join(offered.drop("_r", "held"), "wanted").select("user_index", "track_id", F.lit(0.0).cast("float").alias("rating"))
+
+
 def top_k(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
     """Each trained user's k best trained tracks: user_id, track_id, predicted_rating (not clipped).
 
     Tracks with equal factors tie for every user, and MLlib returns any of
     them.  So its result names sets of equal tracks, each set offers its k
-    smallest IDs, and of these the user's best k are taken.
+    smallest IDs, and of these the user's best k are taken.  Factors are not
+    negative, so all other ties that are to be expected are scores of 0;
+    tracks with that score are added by ID.
     """
     leaders = model.itemFactors.groupBy("features").agg(F.min("id").alias("set"))
     sets = model.itemFactors.join(leaders, "features").select(F.col("id").alias("track_index"), "set")
     by_id = F.row_number().over(Window.partitionBy("set").orderBy("track_id"))
     offered = sets.join(prepared.track_map, "track_index").withColumn("_r", by_id).filter(F.col("_r") <= k).select("set", "track_id")
-    found = model.recommendForAllUsers(k).select("user_index", F.inline("recommendations"))
+    found = model.recommendForAllUsers(k).select("user_index", F.inline("recommendations")).filter(F.col("rating") > 0)
     scored = found.join(sets, "track_index").groupBy("user_index", "set").agg(F.max("rating").alias("rating")).join(offered, "set")
+    scored = scored.select("user_index", "track_id", "rating").unionByName(unrelated_tracks(model, prepared, k))
     best = F.row_number().over(Window.partitionBy("user_index").orderBy(F.desc("rating"), "track_id"))
     return (
         scored.withColumn("_r", best).filter(F.col("_r") <= k)
@@ -146,3 +173,19 @@ def holdout_rmse(model: ALSModel, prepared: PreparedRatings) -> DataFrame:
 def train_rmse(model: ALSModel, prepared: PreparedRatings) -> DataFrame:
     scored = model.transform(prepared.train.select("user_index", "track_index", "rating"))
     return scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).cast("double").alias("train_rmse"))
+
+
+def ranking_quality(lists: DataFrame, held_out: DataFrame, popular: DataFrame) -> DataFrame:
+    """How many held-out pairs each user's own list holds ('model'), and how many one list for all does ('popular').
+
+    ``lists`` and ``held_out`` have user_id and track_id, ``popular`` has a few
+    track_ids.  Only users with a list and a held-out pair count, and repeated
+    pairs count once.  ``hit_rate`` is NULL without pairs.
+    """
+    own = lists.groupBy("user_id").agg(F.collect_set("track_id").alias("_own"))
+    common = popular.select("track_id").distinct().withColumn("_popular", F.lit(True))
+    targets = held_out.select("user_id", "track_id").distinct().join(own, "user_id").join(F.broadcast(common), "track_id", "left")
+    hits = {"model": F.array_contains("_own", F.col("track_id")), "popular": F.col("_popular")}
+    counts = targets.agg(F.countDistinct("user_id").alias("users"), F.count("*").alias("targets"), *(F.count_if(c).alias(n) for n, c in hits.items()))
+    rows = F.inline(F.array(*(F.struct(F.lit(n).alias("source"), F.col(n).alias("hits")) for n in hits)))
+    return counts.select("users", "targets", rows).select("source", "users", "targets", "hits", F.try_divide("hits", "targets").alias("hit_rate"))

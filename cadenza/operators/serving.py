@@ -78,19 +78,25 @@ def predict_next(
     """
     n = pool_size(pool) if pool_n is None else pool_n
     lists = prefs.select("user_id", F.col("tracks").alias("_tracks"))
-    joined = listens.join(lists, "user_id", "left")
+    return predict_from_lists(listens.join(lists, "user_id", "left"), pool, listen_rank(n, seed), first_default, keep)
+
+
+def listen_rank(pool_n: int, seed: int = DEFAULT_SEED) -> Column:
+    """The pool entry that a listen without a list picks."""
+    return pick_rank(pool_n, seed, LISTEN_PICK, F.col("user_id"), F.col("seq"))
+
+
+def predict_from_lists(
+    joined: DataFrame, pool: DataFrame, rank: Column, first_default: str | None, keep: list[str] | None = None
+) -> DataFrame:
+    """Predictions for listens that come with their user's list as ``_tracks``; those without one take the pool entry at ``rank``."""
     has_list = F.col("_tracks").isNotNull()
     basis = (
         F.when(has_list & (F.size("_tracks") > 0), F.lit("prefs"))
         .when(has_list, F.lit("default"))
         .otherwise(F.lit("random"))
     )
-    staged = joined.withColumn("basis", basis).withColumn(
-        "_pick_rank",
-        F.when(
-            F.col("basis") == "random", pick_rank(n, seed, LISTEN_PICK, F.col("user_id"), F.col("seq"))
-        ),
-    )
+    staged = joined.withColumn("basis", basis).withColumn("_pick_rank", F.when(F.col("basis") == "random", rank))
     picked = attach_pick(staged, pool, "_pick_rank", "_pick")
     predicted = (
         F.when(F.col("basis") == "prefs", F.try_element_at("_tracks", F.lit(1)))
@@ -137,34 +143,45 @@ def serve_requests(
     pool_n: int | None = None,
     bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Answer each request from the latest write with a smaller seq, or a fallback pick.
+    """Answer each request from the latest earlier write, or a fallback pick."""
+    n = pool_size(pool) if pool_n is None else pool_n
+    return answer_requests(stored_at_requests(requests, writes, n_buckets, bounds), pool, request_rank(n, seed))
+
+
+def request_rank(pool_n: int, seed: int = DEFAULT_SEED) -> Column:
+    """The pool entry that a request without a stored value picks."""
+    return pick_rank(pool_n, seed, REQUEST_PICK, F.col("user_id"), F.col("seq"))
 
-    Requests and writes are put on one seq order per user; the stored value
-    at each request is carried from earlier writes with the bucketed carry,
-    so a hot user is spread over many tasks.
+
+def stored_at_requests(
+    requests: DataFrame, writes: DataFrame, n_buckets: int = 1024, bounds: tuple[int, int] | None = None
+) -> DataFrame:
+    """Requests with ``_stored``, the value their user had: that of the latest earlier write.
+
+    What is published at a seq is there for the request with that seq; what a
+    listen writes is there for later ones only.  Requests and writes are put on
+    one seq order per user; the stored value at each request is carried from
+    earlier writes with the bucketed carry, so a hot user is spread over many
+    tasks.
     """
-    n = pool_size(pool) if pool_n is None else pool_n
-    reqs = requests.select("seq", "ts", "user_id", F.lit(True).alias("_is_request"), F.lit(None).cast("struct<v:string>").alias("_w"))
+    reqs = requests.select("seq", "ts", "user_id", F.lit(0).alias("_kind"), F.lit(None).cast("struct<v:string>").alias("_w"))
     wr = writes.select(
         "seq",
         F.lit(None).cast("timestamp").alias("ts"),
         "user_id",
-        F.lit(False).alias("_is_request"),
+        F.when(F.col("source") == "published", -1).otherwise(1).alias("_kind"),
         F.struct(F.col("recommendation").alias("v")).alias("_w"),
     )
     events = reqs.unionByName(wr)
     staged = events.withColumn("_bucket", seq_buckets(events, "seq", n_buckets, bounds))
-    # Only writes with a strictly smaller seq are visible: on equal seq the request sorts first.
-    staged = staged.withColumn("_kind", F.when(F.col("_is_request"), 0).otherwise(1))
     carried = carry(staged, ["user_id"], ["seq", "_kind"], "_bucket", F.col("_w"), "_stored")
-    answered = carried.filter(F.col("_is_request")).select(
-        "seq", "ts", "user_id", F.col("_stored.v").alias("_stored")
-    )
+    return carried.filter(F.col("_kind") == 0).select("seq", "ts", "user_id", F.col("_stored.v").alias("_stored"))
+
+
+def answer_requests(requests: DataFrame, pool: DataFrame, rank: Column) -> DataFrame:
+    """Answers to requests that come with their ``_stored`` value; missing and empty ones take the pool entry at ``rank``."""
     hit = F.col("_stored").isNotNull() & (F.col("_stored") != "")
-    staged = answered.withColumn("cache_hit", F.coalesce(hit, F.lit(False))).withColumn(
-        "_pick_rank",
-        F.when(~F.col("cache_hit"), pick_rank(n, seed, REQUEST_PICK, F.col("user_id"), F.col("seq"))),
-    )
+    staged = requests.withColumn("cache_hit", F.coalesce(hit, F.lit(False))).withColumn("_pick_rank", F.when(~F.col("cache_hit"), rank))
     picked = attach_pick(staged, pool, "_pick_rank", "_pick")
     return picked.select(
         "seq",

@@ -58,6 +58,20 @@ def ingest_catalog(spark: SparkSession, root: str, out: str | None = None) -> Da
     return common.published(spark, cat.normalize_catalog(common.catalog(spark, root)), "ingest_catalog", "catalog", out)
 
 
+def catalog_csv_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The catalog delivery's CSV files as one catalog with records numbered in file order, published as a snapshot.
+
+    A file without ``id``, ``name`` or ``artists`` ends the job before anything is published.
+    """
+    return common.published(spark, common.delivered_catalog(spark, root), "catalog_csv_ingest", "catalog", out)
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks that the catalog delivery would add, remove or change, and how many preference lists name them."""
+    old = common.catalog(spark, root).withColumnRenamed("artists", "artist")
+    return cat.catalog_changes(old, common.delivered_catalog(spark, root), common.prefs(spark, root))
+
+
 INGEST_CATALOG_SQL = "SELECT src_pos, id, name, artists AS artist, album, genre FROM track_catalog"
 
 

@@ -10,6 +10,7 @@ from cadenza.operators import catalog as cat
 from cadenza.operators.listens import accepted_listens
 from cadenza.session import shared_dir
 from cadenza.sources import snapshots as snap
+from cadenza.sources.catalog_csv import parse_catalog_files
 from cadenza.sources.tables import read_table
 
 
@@ -27,6 +28,11 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "track_catalog")
 
 
+def delivered_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The records of the newest catalog delivery, parsed from its CSV files."""
+    return parse_catalog_files(read_table(spark, root, "track_catalog_csv"))
+
+
 def ranking(spark: SparkSession, root: str) -> DataFrame:
     return cat.popularity_ranking(catalog(spark, root))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED, TWO_POW_32, hash_sql
+from cadenza.operators import catalog as cat
 from cadenza.operators import model as mdl
 from cadenza.operators import ratings as rt
 from cadenza.plans import common
@@ -121,6 +122,12 @@ def top10_per_user(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
     return mdl.top_k(model, prepared, 10)
 
 
+def recommendation_quality(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether trained lists hold more of their users' held-out tracks than the popular list does."""
+    model, prepared = _fitted(spark, root, seed)
+    return mdl.ranking_quality(mdl.top_k(model, prepared, 10), prepared.test, cat.popular_tracks(common.pool(spark, root)))
+
+
 def score_pairs(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     model, prepared = _fitted(spark, root, seed)
     return mdl.test_pairs(model, prepared)

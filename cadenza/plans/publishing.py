@@ -20,6 +20,7 @@ from cadenza.operators import model as mdl
 from cadenza.operators import ratings as rt
 from cadenza.operators import serving
 from cadenza.operators.listens import accepted_listens, listen_events, quarantined_listens
+from cadenza.operators.releases import RankingReleases, with_valid_lists
 from cadenza.plans import common
 from cadenza.plans.common import run_folder
 from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
@@ -61,22 +62,43 @@ def train_and_publish_to(
     model = mdl.fit(prepared, settings)
     scores = mdl.top_k(model, prepared, k)
     lists = rt.top_k_lists(scores, "predicted_rating", k)
-    seq = _next_seq(prior_prefs, prior_recs)
-    lists_path = f"{out}/_scored_lists"
-    lists.write.mode("overwrite").parquet(lists_path)
-    lists = spark.read.parquet(lists_path)
+    lists = _written(lists, out)
+    snap.publish(catalog, out, "catalog")
+    snap.publish(cat.popularity_ranking(raw_catalog), out, "ranking")
+    return _publish_lists(spark, lists, prior_prefs, prior_recs, out)
+
+
+def _written(lists: DataFrame, out: str) -> DataFrame:
+    """Newly scored lists, written so that a failure later on doesn't train the model again."""
+    path = f"{out}/_scored_lists"
+    lists.write.mode("overwrite").parquet(path)
+    return lists.sparkSession.read.parquet(path)
+
 
+def _publish_lists(
+    spark: SparkSession, lists: DataFrame, prior_prefs: DataFrame, prior_recs: DataFrame, out: str
+) -> tuple[DataFrame, int]:
+    """Publish lists and current recommendations in which the users of ``lists`` are replaced; returns their lists and the publish seq."""
+    seq = _next_seq(prior_prefs, prior_recs)
     new_prefs = lists.withColumn("seq", F.lit(seq).cast("bigint"))
-    prefs = serving.upsert_by_user(prior_prefs.select("user_id", "tracks", "seq"), new_prefs)
-    heads = lists.select("user_id", F.element_at("tracks", 1).alias("recommendation"), F.lit(seq).cast("bigint").alias("seq"))
-    recs = serving.upsert_by_user(prior_recs.select("user_id", "recommendation", "seq"), heads)
+    snap.publish(serving.upsert_by_user(prior_prefs.select("user_id", "tracks", "seq"), new_prefs), out, "prefs")
+    heads = serving.seed_current_recs(new_prefs)
+    snap.publish(serving.upsert_by_user(prior_recs.select("user_id", "recommendation", "seq"), heads), out, "current_rec")
+    return snap.read_latest(spark, out, "prefs").filter(F.col("seq") == seq).select("user_id", "tracks"), seq
 
-    snap.publish(catalog, out, "catalog")
-    snap.publish(cat.popularity_ranking(raw_catalog), out, "ranking")
-    snap.publish(prefs, out, "prefs")
-    snap.publish(recs, out, "current_rec")
-    published = snap.read_latest(spark, out, "prefs").filter(F.col("seq") == seq).select("user_id", "tracks")
-    return published, seq
+
+def retrain_from_listens(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train lists on what users played and publish them; returns each listener's new list.
+
+    A heard track is wanted the more surely the more often it was played; one
+    that wasn't heard is taken for unwanted, with little weight.
+    """
+    folder = run_folder(spark, "retrain_from_listens", out)
+    plays = common.accepted(spark, root).groupBy("user_id", "track_id").agg(F.count("*").alias("rating"))
+    settings = mdl.ModelSettings(seed=seed, train_weight=1.0, implicit=True)
+    prepared = mdl.prepare(_written(plays, f"{folder}/_plays"), settings)
+    lists = rt.top_k_lists(mdl.top_k(mdl.fit(prepared, settings), prepared), "predicted_rating")
+    return _publish_lists(spark, _written(lists, folder), common.prefs(spark, root), common.prior_recs(spark, root), folder)[0]
 
 
 def train_and_publish(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -127,6 +149,45 @@ def retrain_then_replay(spark: SparkSession, root: str, out: str | None = None,
     return responses(spark, root, seed, prefs=prefs, recs=recs)
 
 
+PUBLISH_SEQ = 177361920000000000
+
+
+def serve_across_publish(
+    spark: SparkSession, root: str, publish_seq: int = PUBLISH_SEQ, out: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Replay listens and requests while new lists and a new catalog ranking are published at ``publish_seq``.
+
+    Events up to there see the old state, the event with that seq and later
+    ones the new one.  Rankings, lists, predictions and current recommendations
+    are published as snapshots, and the answers come from these.  The snapshot
+    of current recommendations is the state right after the publish.
+    """
+    folder = run_folder(spark, "serve_across_publish", out)
+
+    def published(df: DataFrame, name: str) -> DataFrame:
+        return snap.read_version(spark, folder, name, snap.publish(df, folder, name))
+
+    at = F.lit(publish_seq).cast("bigint")
+    rankings = RankingReleases(
+        [(0, published(common.ranking(spark, root), "ranking")), (publish_seq, published(cat.popularity_ranking(common.delivered_catalog(spark, root)), "ranking"))]
+    )
+    old_lists = published(common.prefs(spark, root).select("user_id", "tracks", "seq"), "prefs")
+    new_lists = rt.best_rated_lists(read_table(spark, root, "user_ratings")).withColumn("seq", at)
+    new_lists = published(serving.upsert_by_user(old_lists, new_lists), "prefs").where(F.col("seq") == at)
+
+    pool = rankings.pool()
+    listens = with_valid_lists(common.accepted(spark, root), old_lists.unionByName(new_lists))
+    rank = rankings.rank(lambda n: serving.listen_rank(n, seed))
+    predictions = published(serving.predict_from_lists(listens, pool, rank, common.first_default(spark, root)), "listen_predictions")
+
+    writes = serving.recommendation_writes(common.prior_recs(spark, root), predictions)
+    before = serving.latest_recommendation(writes.where(F.col("seq") < at)).select("user_id", "recommendation", "seq")
+    current = published(serving.upsert_by_user(before, serving.seed_current_recs(new_lists)), "current_rec")
+    heads = current.where(F.col("seq") == at).withColumn("source", F.lit("published"))
+    stored = serving.stored_at_requests(common.requests(spark, root), writes.unionByName(heads), bounds=common.event_seq_range(spark, root))
+    return published(serving.answer_requests(stored, pool, rankings.rank(lambda n: serving.request_rank(n, seed))), "answers")
+
+
 def record_listens(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Validate a batch of raw listens, predict next tracks, and publish histories and current recommendations.
 

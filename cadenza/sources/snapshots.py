@@ -84,3 +84,10 @@ def read_latest(spark: SparkSession, root: str, name: str, schema: str | T.Struc
 
 def is_published(spark: SparkSession, root: str, name: str) -> bool:
     return latest_complete(spark, root, name) is not None
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
+    """One complete version of ``name``."""
+    if (version, True) not in list_versions(spark, root, name):
+        raise ValueError(f"version {version} of {name!r} is not complete")
+    return spark.read.parquet(version_path(root, name, version))

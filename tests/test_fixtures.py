@@ -71,6 +71,8 @@ def test_listen_payloads(spark):
         ('{"user_id":7,"track_id":9}', None, "7", "9"),
         ('{"track_id":"T1"}', "missing_field", None, "T1"),
         ("{}", "missing_field", None, None),
+        ('{"user_id":1e39,"track_id":-2.5e300}', None, "1" + "0" * 39, "-25" + "0" * 299),
+        ('{"user_id":1e999,"track_id":"T1"}', None, "Infinity", "T1"),
         ("[1]", "malformed", None, None),
         ("{bad", "malformed", None, None),
         ('{"user_id":null,"track_id":"T1"}', "bad_value", None, "T1"),
@@ -90,7 +92,7 @@ def test_listen_payloads(spark):
         assert got[i]["track_id"] == track, bodies[i]
     accepted = {r["seq"] for r in lz.accepted_listens(raw).collect()}
     rejected = {r["seq"] for r in lz.quarantined_listens(raw).collect()}
-    assert accepted == {0, 1, 11}
+    assert accepted == {i for i, (_, reason, *_ids) in enumerate(bodies) if reason is None}
     assert accepted | rejected == set(range(len(bodies))) and not accepted & rejected
 
 

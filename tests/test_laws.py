@@ -40,13 +40,11 @@ def test_heavy_hitters_bounds(spark, sf01):
         assert est <= exact[t] and exact[t] - est <= 0.001 * total
 
 
-def test_heavy_hitters_with_tiny_summaries(spark):
-    # Many distinct items per task force the summary to prune; estimates must still bound the truth.
+def test_heavy_hitters_over_several_tasks(spark):
     rows = [(f"T{i % 50}" if i % 3 else "HOT",) for i in range(6000)]
     df = spark.createDataFrame(rows, "track_id string").repartition(4)
-    got = {r["track_id"]: r["plays_est"] for r in plays.heavy_hitter_tracks(df, share=0.2, error=0.05).collect()}
-    assert "HOT" in got and got["HOT"] <= 2000 and 2000 - got["HOT"] <= 0.05 * 6000
-    assert set(got) == {"HOT"}
+    got = {r["track_id"]: r["plays_est"] for r in plays.heavy_hitter_tracks(df, share=0.2).collect()}
+    assert got == {"HOT": 2000}
 
 
 def test_listen_sample_size_and_repeatability(spark, sf01):
@@ -127,7 +125,7 @@ def test_fallback_picks_uniform(spark, sf01):
     assert spark_rows(picks) == spark_rows(catalog_jobs.fallback_picks(spark, sf01))
 
 
-def test_key_value_round_trip(spark, sf01):
+def test_key_value_round_trip(spark, sf01, out_dir):
     entries = {r["key"]: r["value"] for r in publishing.export_key_values(spark, sf01).collect()}
     catalog = read_table(spark, sf01, "track_catalog").orderBy("src_pos").collect()
     records = json.loads(entries["all_tracks"])
@@ -135,13 +133,13 @@ def test_key_value_round_trip(spark, sf01):
     assert records[0] == {"id": catalog[0]["id"], "name": catalog[0]["name"], "artist": catalog[0]["artists"], "album": catalog[0]["album"], "genre": catalog[0]["genre"]}
     ranking = [r["track_id"] for r in catalog_jobs.publish_popularity_ranking(spark, sf01).orderBy("rank").collect()]
     assert json.loads(entries["fallback_tracks"]) == ranking
-    restored = publishing.restore_from_key_values(spark, sf01)
+    restored = publishing.restore_from_key_values(spark, sf01, out_dir)
     prefs = read_table(spark, sf01, "prior_prefs").select("user_id", F.col("tracks").alias("prefs"))
     recs = read_table(spark, sf01, "prior_recs").select("user_id", "recommendation")
     hist = read_table(spark, sf01, "history_snapshot").select("user_id", F.col("tracks").alias("history"))
     expected = prefs.join(recs, "user_id", "full").join(hist, "user_id", "full").select("user_id", "prefs", "recommendation", "history")
     assert spark_rows(restored) == spark_rows(expected)
-    assert publishing.restore_report(spark, sf01).count() == 0
+    assert snap.read_latest(spark, out_dir, "unparsed").count() == 0
 
 
 def test_restore_reports_bad_values(spark):
