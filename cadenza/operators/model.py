@@ -26,7 +26,6 @@ class ModelSettings:
     rank: int = 10
     max_iter: int = 5
     reg_param: float = 0.1
-    nonnegative: bool = True
     #: Whether ratings are counts of something done: then all pairs that don't occur count as zeros of weight 1, the others as ones of weight 1 + count.
     implicit: bool = False
     seed: int = DEFAULT_SEED
@@ -71,7 +70,7 @@ def als(settings: ModelSettings, blocks: int, max_iter: int | None = None) -> AL
         rank=settings.rank,
         maxIter=max_iter or settings.max_iter,
         regParam=settings.reg_param,
-        nonnegative=settings.nonnegative,
+        nonnegative=True,
         implicitPrefs=settings.implicit,
         alpha=1.0,
         coldStartStrategy="drop",

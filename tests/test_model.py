@@ -153,3 +153,64 @@ def test_retrain_then_replay_laws(spark, sf01, out_dir):
     assert early.filter(F.col("recommendation") != F.col("head")).count() == 0
     listened = answers.join(first_listen, "user_id").filter(F.col("seq") > F.col("first_seq"))
     assert listened.filter(~F.col("cache_hit")).count() == 0
+
+
+def test_unrelated_tracks_come_in_id_order(spark):
+    # Two groups that rate apart from each other, each fewer tracks than a list holds.
+    rows = [(f"U{u}", f"T{t:02}", 5.0) for u in range(40) for t in range(14) if (u < 20) == (t < 7)]
+    settings = mdl.ModelSettings(train_weight=1.0)
+    prepared = mdl.prepare(spark.createDataFrame(rows, "user_id string, track_id string, rating float"), settings)
+    model = mdl.fit(prepared, settings)
+    f = {(r["kind"], r["id"]): np.array(r["features"], np.float32) for r in mdl.factors(model, prepared).collect()}
+    top = {}
+    for r in mdl.top_k(model, prepared, 10).collect():
+        top.setdefault(r["user_id"], set()).add(r["track_id"])
+    for user, tracks in top.items():
+        scores = {i: float(f["user", user] @ v) for (kind, i), v in f.items() if kind == "track"}
+        zero = sorted(t for t, s in scores.items() if s == 0)
+        assert len(tracks) == 10
+        assert sorted(tracks & set(zero)) == zero[: len(tracks & set(zero))]
+
+
+def test_lists_trained_on_listens_stay_within_their_group(spark, sf01, tmp_path, out_dir):
+    import shutil
+
+    from cadenza.plans import publishing
+    from cadenza.sources import snapshots as snap
+    from cadenza.sources.tables import read_table
+
+    # Listens made up for this test: two groups of 20 users, each with 15 tracks of its own.
+    heard = [(f"G{u}", f"T{t:02}") for u in range(40) for t in range(30) if (u < 20) == (t < 15)]
+    bodies = [(i, f'{{"user_id":"{u}","track_id":"{t}"}}') for i, (u, t) in enumerate(heard)]
+    log = spark.createDataFrame([*bodies, bodies[0]], "seq long, body string").withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    log.write.parquet(f"{tmp_path}/listen_log.parquet")
+    for name in ("prior_prefs", "prior_recs"):
+        shutil.copy(f"{sf01}/{name}.parquet", tmp_path)
+    lists = {r.user_id: r.tracks for r in publishing.retrain_from_listens(spark, str(tmp_path), out_dir).collect()}
+    assert len(lists) == 40
+    for user, tracks in lists.items():
+        assert len(set(tracks)) == len(tracks) == 10
+        assert all((int(user[1:]) < 20) == (int(t[1:]) < 15) for t in tracks)
+    for name in ("prior_prefs", "prior_recs"):
+        published = snap.read_latest(spark, out_dir, "prefs" if name == "prior_prefs" else "current_rec")
+        assert published.count() == read_table(spark, sf01, name).count() + 40
+
+
+def test_ranking_quality_counts_hits(spark):
+    pairs = lambda *rows: spark.createDataFrame(rows, "user_id string, track_id string")
+    lists = pairs(("U1", "A"), ("U1", "B"), ("U2", "C"), ("U3", "A"))
+    held_out = pairs(("U1", "A"), ("U1", "A"), ("U1", "X"), ("U2", "P"), ("U4", "P"))
+    popular = spark.createDataFrame([("P",), ("P",), ("Q",)], "track_id string")
+    found = {r.source: tuple(r)[1:] for r in mdl.ranking_quality(lists, held_out, popular).collect()}
+    assert found == {"model": (2, 3, 1, 1 / 3), "popular": (2, 3, 1, 1 / 3)}
+    none = {r.source: tuple(r)[1:] for r in mdl.ranking_quality(lists, held_out.limit(0), popular).collect()}
+    assert none == {"model": (0, 0, 0, None), "popular": (0, 0, 0, None)}
+
+
+def test_recommendation_quality_of_planted_groups(spark):
+    settings = mdl.ModelSettings()
+    prepared = mdl.prepare(_planted(spark), settings)
+    lists = mdl.top_k(mdl.fit(prepared, settings), prepared, 10)
+    popular = spark.createDataFrame([(f"X{i}",) for i in range(10)], "track_id string")
+    found = {r.source: r for r in mdl.ranking_quality(lists, prepared.test, popular).collect()}
+    assert found["popular"].hits == 0 < found["model"].hits <= found["model"].targets == found["popular"].targets
