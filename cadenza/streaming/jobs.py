@@ -81,7 +81,7 @@ STATS_SCHEMA = (
 )
 
 
-def _writer(df: DataFrame, out: str, handle, available_now: bool = True):
+def batch_writer(df: DataFrame, out: str, handle, available_now: bool = True):
     w = df.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
     return w.trigger(availableNow=True) if available_now else w
 
@@ -107,7 +107,7 @@ class ServingContext:
 # --- ingest -----------------------------------------------------------------
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, listens: KeyedEventTable, quarantine: KeyedEventTable) -> DataFrame:
+def ingest_batch(batch: DataFrame, batch_id: int, listens: KeyedEventTable, quarantine: KeyedEventTable) -> DataFrame:
     """Merge one micro-batch; returns the accepted rows this batch added."""
     classified = classify_listens(batch).withColumn("day", utc_day("ts")).persist()
     listens.merge(
@@ -125,9 +125,9 @@ def start_ingest_listens(spark: SparkSession, source: str, out: str, available_n
     quarantine = KeyedEventTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch, batch_id, listens, quarantine)
+        ingest_batch(batch, batch_id, listens, quarantine)
 
-    return _writer(read_stream(spark, source), out, handle, available_now).start()
+    return batch_writer(read_stream(spark, source), out, handle, available_now).start()
 
 
 def ingested_listens(spark: SparkSession, out: str) -> DataFrame:
@@ -174,7 +174,7 @@ def start_record_listens(
     current = UpsertLog(spark, f"{out}/current_state", ["user_id"], CURRENT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = _ingest_batch(batch, batch_id, listens, quarantine)
+        added = ingest_batch(batch, batch_id, listens, quarantine)
         predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id)
         preds = predictions.read_part(batch_id).persist()
         touched = preds.select("user_id").distinct()
@@ -187,7 +187,7 @@ def start_record_listens(
         current.write(serving.latest_recommendation(writes), batch_id)
         preds.unpersist()
 
-    return _writer(read_stream(spark, source), out, handle, available_now).start()
+    return batch_writer(read_stream(spark, source), out, handle, available_now).start()
 
 
 def recorded_history(spark: SparkSession, root: str, out: str, limit: int = HISTORY_LIMIT) -> DataFrame:
@@ -313,6 +313,24 @@ def stream_current_recs(spark: SparkSession, root: str, out: str | None = None,
 # --- serving requests against streamed listens -------------------------------
 
 
+def listens_and_requests(spark: SparkSession, listen_source: str, request_source: str) -> DataFrame:
+    """Both logs as one stream; ``kind`` is 'listen' or 'request'."""
+    listens = read_stream(spark, listen_source).select(
+        "seq", "ts", "body", F.lit(None).cast("string").alias("user_id"), F.lit("listen").alias("kind")
+    )
+    requests = read_stream(spark, request_source).select(
+        "seq", "ts", F.lit(None).cast("string").alias("body"), "user_id", F.lit("request").alias("kind")
+    )
+    return listens.unionByName(requests)
+
+
+def ingest_both(batch: DataFrame, batch_id: int, listens: KeyedEventTable, quarantine: KeyedEventTable, requests: KeyedEventTable) -> DataFrame:
+    """Merge a micro-batch of ``listens_and_requests`` into its tables; returns the accepted listens it added."""
+    added = ingest_batch(batch.filter(F.col("kind") == "listen").select("seq", "ts", "body"), batch_id, listens, quarantine)
+    requests.merge(batch.filter(F.col("kind") == "request").select("seq", "ts", "user_id", utc_day("ts").alias("day")), part=batch_id)
+    return added
+
+
 def start_stream_serving(
     spark: SparkSession,
     root: str,
@@ -339,21 +357,11 @@ def start_stream_serving(
     reqs = KeyedEventTable(spark, f"{out}/requests", REQUEST_SCHEMA)
     answers = UpsertLog(spark, f"{out}/answers", ["seq"], ANSWER_SCHEMA)
     counters = UpsertLog(spark, f"{out}/window_counters", ["window_start"], WINDOW_SCHEMA)
-    listen_events = read_stream(spark, listen_source).select(
-        "seq", "ts", "body", F.lit(None).cast("string").alias("user_id"), F.lit("listen").alias("kind")
-    )
-    request_events = read_stream(spark, request_source).select(
-        "seq", "ts", F.lit(None).cast("string").alias("body"), "user_id", F.lit("request").alias("kind")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        added = _ingest_batch(batch.filter(F.col("kind") == "listen").select("seq", "ts", "body"), batch_id, listens, quarantine)
+        added = ingest_both(batch, batch_id, listens, quarantine, reqs)
         predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id)
-        reqs.merge(
-            batch.filter(F.col("kind") == "request").select("seq", "ts", "user_id", utc_day("ts").alias("day")),
-            part=batch_id,
-        )
         touched = (
             predictions.read_part(batch_id).select("user_id").unionByName(reqs.read_part(batch_id).select("user_id")).distinct()
         )
@@ -369,7 +377,7 @@ def start_stream_serving(
         counters.write(_window_counts(latest.join(touched_windows, "window_start", "left_semi")), batch_id)
         batch.unpersist()
 
-    return _writer(listen_events.unionByName(request_events), out, handle, available_now).start()
+    return batch_writer(listens_and_requests(spark, listen_source, request_source), out, handle, available_now).start()
 
 
 def served_answers(spark: SparkSession, out: str) -> DataFrame:
@@ -463,7 +471,7 @@ def start_stream_hourly_track_plays(spark: SparkSession, source: str, out: str,
     hourly = UpsertLog(spark, f"{out}/hourly", ["hour", "track_id"], HOURLY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = _ingest_batch(batch, batch_id, listens, quarantine)
+        added = ingest_batch(batch, batch_id, listens, quarantine)
         touched = added.select(utc_hour("ts").alias("hour"), "track_id", "day").distinct()
         days = [r["day"] for r in touched.select("day").distinct().collect()]
         if not days:
@@ -476,7 +484,7 @@ def start_stream_hourly_track_plays(spark: SparkSession, source: str, out: str,
         )
         hourly.write(counts, batch_id)
 
-    return _writer(read_stream(spark, source), out, handle, available_now).start()
+    return batch_writer(read_stream(spark, source), out, handle, available_now).start()
 
 
 def stream_hourly_track_plays(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

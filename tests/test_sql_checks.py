@@ -3,7 +3,8 @@
 import duckdb
 import pytest
 
-from cadenza.plans import access_log, catalog_jobs, feedback, listening, publishing, serving_jobs
+from cadenza.plans import access_log, catalog_jobs, erasure, feedback, listening, publishing, serving_jobs
+from cadenza.streaming import history_lookup
 from cadenza.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, normalize_rows, spark_rows
 
@@ -14,7 +15,7 @@ TABLES = [
 
 
 def _pairs():
-    for module in (listening, catalog_jobs, access_log, feedback, serving_jobs, publishing, streaming):
+    for module in (listening, catalog_jobs, access_log, feedback, serving_jobs, publishing, erasure, streaming, history_lookup):
         for name in dir(module):
             if not name.endswith("_SQL"):
                 continue

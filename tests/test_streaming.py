@@ -9,6 +9,7 @@ from cadenza.operators import http_metrics as hm
 from cadenza.plans import listening, serving_jobs
 from cadenza.sources.tables import read_table
 from cadenza.streaming import jobs as sj
+from cadenza.streaming.history_lookup import HistoryLookup, start_history_lookup
 from cadenza.streaming.sources import run_to_end
 from tests.conftest import spark_rows
 
@@ -129,3 +130,46 @@ def test_stream_hourly_plays_equals_batch(spark, sf01, tmp_path, listen_source):
         .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
     )
     assert spark_rows(got) == spark_rows(expected)
+
+
+def _lookup(spark, root, out):
+    return HistoryLookup(spark, read_table(spark, root, "history_snapshot"), out)
+
+
+def test_history_lookup_in_any_order_equals_batch(spark, sf01, tmp_path, listen_source):
+    out, ls, rs = str(tmp_path / "out"), tmp_path / "l", tmp_path / "r"
+    listen_parts, request_parts = _chunks(pq.read_table(listen_source)), _chunks(pq.read_table(f"{sf01}/rec_requests.parquet"))
+    _feed(rs, request_parts, [3, 1])
+    _feed(ls, listen_parts, [2])
+    run_to_end(start_history_lookup(_lookup(spark, sf01, out), str(ls), str(rs)))
+    assert _lookup(spark, sf01, out).answers().isEmpty()
+    _feed(rs, request_parts, [0, 2])
+    _feed(ls, listen_parts, [3, 0, 1])
+    lookup = _lookup(spark, sf01, out)
+    run_to_end(start_history_lookup(lookup, str(ls), str(rs)))
+    lookup.answer()
+    assert spark_rows(lookup.answers()) == spark_rows(serving_jobs.history_lookup(spark, sf01))
+
+
+def test_history_lookup_answers_as_events_come_in(spark, sf01, tmp_path, listen_source, monkeypatch):
+    out, ls, rs = str(tmp_path / "out"), tmp_path / "l", tmp_path / "r"
+    listen_parts, request_parts = _chunks(pq.read_table(listen_source)), _chunks(pq.read_table(f"{sf01}/rec_requests.parquet"))
+    expected = {r.seq: tuple(r) for r in serving_jobs.history_lookup(spark, sf01).collect()}
+    given = {}
+    for i in range(4):
+        _feed(rs, request_parts, [i])
+        _feed(ls, listen_parts, [i])
+        lookup = _lookup(spark, sf01, out)
+        if i == 2:  # a step that stops before its end is done again
+            with monkeypatch.context() as m, pytest.raises(Exception, match="stopped"):
+                m.setattr("cadenza.sources.snapshots.publish", lambda *_: (_ for _ in ()).throw(InterruptedError("stopped")))
+                run_to_end(start_history_lookup(lookup, str(ls), str(rs), disorder=1000))
+            lookup = _lookup(spark, sf01, out)
+        run_to_end(start_history_lookup(lookup, str(ls), str(rs), disorder=1000))
+        rows = lookup.answers().collect()
+        answers = {r.seq: tuple(r) for r in rows}
+        assert len(rows) == len(answers) > len(given)
+        assert given.items() <= answers.items() <= expected.items()
+        given = answers
+    lookup.answer()
+    assert {r.seq: tuple(r) for r in lookup.answers().collect()} == expected
