@@ -1,14 +1,13 @@
-"""Removing lines that earlier documents already have, up to a few changed characters or a changed word.
+"""Removing lines that earlier documents already have, up to a few changed words.
 
 Two lines within k edits of each other share a part unchanged if one of them is
 cut into k + 1 segments.  So every line gives the keys of its own segments and
-those of the few substrings where a segment of an equally long or slightly
-shorter line could lie.  Lines with a common key are then compared by a
-bit-parallel edit distance that follows only the band of 2 k + 1 diagonals.
+those of the few parts where a segment of an equally long or slightly shorter
+line could lie.  Lines with a common key are then compared by a bit-parallel
+edit distance that follows only the band of 2 k + 1 diagonals.
 
-A changed word takes more edits than segments could serve.  But lines that
-differ in one word are equal without it, so there the keys are of the line
-without each of its words.
+An edit inserts, deletes or replaces a word, so it takes one edit to change a
+word, however long it is.  The same join also works on characters.
 """
 
 from __future__ import annotations
@@ -16,17 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.expressions import cut, let, sent_if_small
-from cadenza.llm.linking import connected_components, link_groups, pivot_links, unsettled_nodes
+from cadenza.llm.expressions import cut, sent_if_small
+from cadenza.llm.linking import link_groups
 
 #: Lines' names have several columns, so fewer of them are sent to all executors than plain ids.
 WIDE_ROWS = 100_000
-#: A line may have one edit per so many characters, and at most as many as a band of 63 bits holds.
-CHARS_PER_EDIT, MOST_EDITS = 8, 31
+#: Lines are alike if one word in so many differs, and at most so many in all.
+WORDS_PER_EDIT, WORD_EDITS = 8, 2
 
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and width of one of the ``edits`` + 1 segments of a line of this length; the last ones take what is over."""
+    """Start (from 0) and width of one of the ``edits`` + 1 segments of an array of this length; the last ones take what is over."""
     parts = edits + 1
     width = F.floor(length / parts).cast("int")
     wide = (length % parts).cast("int")
@@ -34,9 +33,9 @@ def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return number * width + before, width + (F.lit(number) >= parts - wide).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> list[Column]:
-    """Hashes of length, segment number and text for all segments that this line has or could match."""
-    length, keys = F.char_length(line), []
+def segment_keys(symbols: Column, edits: int) -> Column:
+    """Hashes of length, segment number and content for all segments that this array has or could match."""
+    length, keys = F.size(symbols), []
     for shorter in range(edits + 1):
         other = length - shorter
         for i in range(edits + 1):
@@ -44,12 +43,12 @@ def segment_keys(line: Column, edits: int) -> list[Column]:
             # What lies before the segment holds at most i edits, what lies behind it at most edits - i.
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
             for moved in sorted({0, *range(low, high + 1)} if not shorter else range(low, high + 1)):
-                keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + moved + 1, width)))
-    return keys
+                keys.append(F.xxhash64(other, F.lit(i), F.slice(symbols, start + moved + 1, width)))
+    return F.array_distinct(F.array(*keys))
 
 
 def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
-    """Whether two arrays of characters are at most ``edits`` insertions, deletions or replacements apart, or ``allowed``, if that is less.
+    """Whether two arrays are at most ``edits`` insertions, deletions or replacements apart, or ``allowed``, if that is less.
 
     For each number of errors a bit per diagonal of the band says whether a
     prefix of ``a`` can be turned into the part of ``b`` read so far.
@@ -78,137 +77,47 @@ def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None
     return (F.abs(gap) <= edits) & (F.call_function("shiftright", last, gap + edits).bitwiseAND(F.lit(1).cast("long")) == 1)
 
 
-def one_edit_links(lines: DataFrame, parts: int = 16) -> DataFrame:
-    """Links (``a``, ``b``) that hold together all lines (``node``, ``line``) one edit apart, in proportion to their length.
-
-    One edit leaves all but one of ``parts`` segments as they are.  Lines that
-    agree in the others are linked if their segments are equal without one
-    character at the same place, or if one is the other without a character.
-    """
-    length, roles = F.char_length("line"), []
-    for longer in (0, 1):  # the line itself, or what it would be without a character
-        for i in range(parts):
-            start, width = segment(length - longer, i, parts - 1)
-            middle = F.substring("line", start + 1, width + longer)
-            around = F.xxhash64(length - longer, F.lit(i), F.left("line", start), F.substring("line", start + width + longer + 1, length))
-            roles.append(F.struct(around.alias("around"), middle.alias("middle"), F.lit(bool(longer)).alias("longer")))
-    rows = lines.select("node", F.explode(F.array(*roles)).alias("r")).select("node", "r.*")
-    shared = rows.groupBy("around").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("around")
-    places = F.when(F.char_length("middle") > 0, F.sequence(F.lit(1), F.char_length("middle"))).otherwise(F.array().cast("array<int>"))
-    without = lambda p: F.concat(F.left("middle", p - 1), F.substring("middle", p + 1, F.char_length("middle")))
-    same = F.concat(F.array(F.xxhash64("around", F.lit(0), F.col("middle"))), F.transform(places, lambda p: F.xxhash64("around", p, without(p))))
-    keys = F.when(F.col("longer"), F.array_distinct(F.transform(places, lambda p: F.xxhash64("around", F.lit(0), without(p))))).otherwise(same)
-    found = rows.join(shared, "around").select("node", "longer", F.explode(keys).alias("key"))
-    # Lines that only agree with a line that isn't there are two edits apart.
-    centre = found.groupBy("key").agg(F.min(F.when(~F.col("longer"), F.col("node"))).alias("a"), F.min("node").alias("first"), F.max("node").alias("last")).where("a is not null and first != last")
-    return found.join(centre.select("key", "a"), "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
-
-
-def allowed_edits(length: Column) -> Column:
-    """How many edits a line of this length may have."""
-    return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(1)), F.lit(MOST_EDITS)).cast("int")
-
-
-def end_keys(line: Column) -> list[Column]:
-    """Hashes of the line's beginning and end; lines that differ in one word of up to a third of their length share one.
-
-    Widths are powers of two, so that lines of slightly different length agree.
-    """
-    length = F.char_length(line)
-    width = lambda n: F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(n / 3, F.lit(1.0))))).cast("int")
-    widths = width(length), width(length - allowed_edits(length))
-    return [F.xxhash64(F.lit(side), w, part(line, w)) for w in widths for side, part in enumerate((F.left, F.right))]
-
-
-def without_each_word(line: Column) -> Column:
-    """Keys of the line and of what it is without each of its words, whatever their order."""
-    # 44 bits of each hash: the sum of a million can't overflow.
-    hashes = F.transform(F.split(line, r"\s+"), lambda w: F.shiftright(F.xxhash64(w), 20))
-    keys = lambda h: let(F.aggregate(h, F.lit(0).cast("long"), lambda s, x: s + x), lambda total: F.array_distinct(F.concat(F.array(total), F.transform(h, lambda x: total - x))))
-    return F.when(F.size(F.split(line, r"\s+")) > 2, let(hashes, keys)).otherwise(F.array().cast("array<bigint>"))
-
-
-def differing_part(a: Column, b: Column) -> Column:
-    """``a`` and ``b`` without what both begin and end with; that doesn't change their edit distance."""
-    steps = F.array(*(F.lit(1 << i) for i in range(14, -1, -1)))
-
-    def common(x: Column, y: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.left(x, n + step) == F.left(y, n + step), n + step).otherwise(n))
-
-    def rest(n: Column) -> Column:
-        cut_off = lambda x: F.substring(x, n + 1, F.char_length(x))
-        ends = F.struct(F.reverse(cut_off(a)).alias("a"), F.reverse(cut_off(b)).alias("b"))
-        behind = lambda e, m: F.struct(*(F.substring(e[x], m + 1, F.char_length(e[x])).alias(x) for x in "ab"))
-        return let(ends, lambda e: let(common(e["a"], e["b"]), lambda m: behind(e, m)))
-
-    return let(common(a, b), rest)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """``id``, ``line_no`` (from 0) and ``line`` of all lines that hold a word."""
-    return docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
-
-
 def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int = 20) -> DataFrame:
     """``id`` and ``lines``, the numbers of those lines that an earlier document, or an earlier line of the same one, has.
 
-    Equal lines are one class, and so are lines of ``least_chars`` or more
-    within ``edits`` of each other, directly or through others.  Without
-    ``edits`` these are lines one edit apart, and lines that differ in one word
-    by no more than ``allowed_edits``.  A class stays in the document with the
+    Equal lines are one class, and so are lines that are alike, directly or
+    through others: if one word in eight differs and at most two do, or with
+    ``edits``, if they have ``least_chars`` characters or more and are within so
+    many characters of each other.  A class stays in the document with the
     smallest id, at its first place.
     """
-    by_word, edits = edits is None, edits or 1
-    h1, h2 = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
-    lines = _lines(docs)
-    long_enough = F.char_length(F.trim("line")) >= least_chars
-    named = lambda name, keys: {f"{name}_{i}": F.when(long_enough, k) for i, k in enumerate(keys)}
-    segments, ends = named("key", segment_keys(F.col("line"), edits)), named("end", end_keys(F.col("line")) if by_word else [])
-    keys, names = [k.alias(n) for n, k in (segments | ends).items()], [*segments, *ends]
+    if edits is None:
+        symbols, most = lambda line: F.array_remove(F.split(line, r"\s+"), ""), WORD_EDITS
+        allowed = lambda symbols: F.least(F.floor(F.size(symbols) / WORDS_PER_EDIT), F.lit(most)).cast("int")
+        compared = F.size("symbols") >= WORDS_PER_EDIT
+    else:
+        symbols, most = lambda line: F.array_remove(F.split(line, ""), ""), edits
+        allowed = lambda symbols: F.lit(most)
+        compared = (F.char_length(F.trim("line")) >= least_chars) & (F.size("symbols") > 2 * most)
     # Two hashes stand for a line from here on; its text doesn't move.
-    distinct = lines.select("id", h1, h2, *keys).groupBy("h1", "h2", *names).agg(F.min("id").alias("id"), F.count("*").alias("n")).withColumn("node", F.struct("id", "h1"))
-    similar = distinct.where("key_0 is not null")
-    members = similar.select(F.explode(F.array_distinct(F.array(*segments))).alias("bucket"), "node")
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        nodes = sent_if_small(cut(nodes), WIDE_ROWS)
-        texts = _lines(docs.join(nodes.select("node.id"), "id", "left_semi")).select(F.struct("id", h1).alias("node"), "line")
-        return cut(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    h1, h2 = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
+    split = docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+    with_symbols = split.withColumn("symbols", symbols(F.col("line")))
+    lines = cut(with_symbols.select("id", "line_no", h1, h2, F.when(compared, segment_keys(F.col("symbols"), most)).alias("keys")))
+    distinct = cut(lines.groupBy("h1", "h2", "keys").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+
+    named = distinct.select(F.struct("id", "h1").alias("node"), F.explode("keys").alias("bucket"))
+    shared = cut(named.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = cut(named.join(sent_if_small(shared), "bucket", "left_semi"))
+    nodes = sent_if_small(cut(members.select("node").distinct()), WIDE_ROWS)
+    texts = with_symbols.join(nodes.select("node.id").distinct(), "id", "left_semi").select(F.struct("id", h1).alias("node"), "symbols")
+    texts = cut(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     def close(pairs: DataFrame) -> DataFrame:
-        pairs = cut(pairs)
-        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        side = lambda name: texts.select(F.col("node").alias(name), F.split("line", "").alias(f"chars_{name}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
-
-    def close_but_a_word(pairs: DataFrame) -> DataFrame:
-        pairs = cut(pairs)
-        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        side = lambda name: texts.select(F.col("node").alias(name), F.col("line").alias(f"line_{name}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        allowed = allowed_edits(F.greatest(F.char_length("line_a"), F.char_length("line_b")))
-        both = cut(both.select("a", "b", allowed.alias("allowed"), differing_part(F.col("line_a"), F.col("line_b")).alias("d")))
-        chars = lambda side: F.array_remove(F.split(f"d.{side}", ""), "")
-        fits = F.abs(F.char_length("d.a") - F.char_length("d.b")) <= F.col("allowed")
-        # No distance is larger than the longer part.
-        near = F.when(F.greatest(F.char_length("d.a"), F.char_length("d.b")) <= F.col("allowed"), True).when(fits, within_edits(chars("a"), chars("b"), MOST_EDITS, F.col("allowed"))).otherwise(False)
-        return both.where(near).select("a", "b")
-
-    def one_word_links() -> DataFrame:
-        parts = similar.select(F.explode(F.array_distinct(F.array(*ends))).alias("part"), "node")
-        shared = parts.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("part")
-        texts = texts_of(parts.join(shared, "part", "left_semi").select("node").distinct())
-        return pivot_links(texts.select(F.explode(without_each_word(F.col("line"))).alias("bucket"), "node"), close_but_a_word)[1]
-
-    if edits == 1:
-        left, links = pivot_links(members, close)
-        links = links.unionAll(one_edit_links(texts_of(unsettled_nodes(left, links))))
-        groups = connected_components(links.unionAll(one_word_links()) if by_word else links)
-    else:
-        groups = link_groups(members, close)
-    known = distinct.select("h1", "h2", "n", "node").join(groups, "node", "left").where("n > 1 or group is not null")
+        side = lambda name: texts.select(F.col("node").alias(name), F.col("symbols").alias(f"symbols_{name}"))
+        shorter = F.when(F.size("symbols_a") < F.size("symbols_b"), allowed(F.col("symbols_a"))).otherwise(allowed(F.col("symbols_b")))
+        near = within_edits(F.col("symbols_a"), F.col("symbols_b"), most, shorter)
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
+
+    groups = link_groups(members, close)
+    known = distinct.select("h1", "h2", "n", F.struct("id", "h1").alias("node")).join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
-    found = lines.select("id", "line_no", h1, h2).join(sent_if_small(known, WIDE_ROWS), ["h1", "h2"])
+    found = lines.select("id", "line_no", "h1", "h2").join(sent_if_small(known, WIDE_ROWS), ["h1", "h2"])
     by_class = found.groupBy("id", "class").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
     later = by_class.select("id", F.when(F.col("id") == F.col("class.id"), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines")).alias("lines"))
     return later.where(F.size("lines") > 0).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
@@ -217,15 +126,17 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int | None = None, least_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines taken out of the text and ``removed_lines``, their numbers from 0.
 
-    Lines without a letter or digit always stay, and those of fewer than
-    ``least_chars`` characters go only if they are exact copies.  Texts without
-    repeated lines, null and empty ones among them, stay as they are.  Rows
-    that repeat an id are taken for one document; rows without an id stay.
+    ``repeated_lines`` says which lines these are.  Lines without a letter or
+    digit always stay.  Texts without repeated lines, null and empty ones among
+    them, stay as they are; texts and lines may have any length.  Rows that
+    repeat an id are taken for one document; rows without an id stay.  An empty
+    table gives no rows.
     """
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    removed = repeated_lines(narrow, edits, least_chars).select(F.col("id").alias("_id"), F.col("lines").alias("_removed"))
-    kept = lambda text: F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(kept(F.col(text_col)))
-    others = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*others).join(removed, F.col(id_col) == F.col("_id"), "left")
-    return joined.select(*(text.alias(c) if c == text_col else F.col(c) for c in others), F.coalesce("_removed", F.array().cast("array<int>")).alias("removed_lines"))
+    # Columns of documents may have any name, so they travel as one.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("doc"))
+    joined = rows.join(repeated_lines(narrow, edits, least_chars), "id", "left")
+    text = F.col("doc")[text_col]
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    columns = [F.when(F.col("lines").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return joined.select(*columns, F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines"))

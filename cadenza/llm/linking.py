@@ -49,13 +49,6 @@ def pivot_links(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) ->
     return left, cut(linked(left.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
 
 
-def unsettled_nodes(left: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` of those buckets in which some member isn't linked to the pivot, the pivot included."""
-    pairs = left.select(F.col("pivot").alias("a"), F.col("node").alias("b"), "bucket")
-    buckets = pairs.join(links, ["a", "b"], "left_anti").select("bucket").distinct()
-    return left.join(buckets, "bucket", "left_semi").select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-
-
 def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame] | None = None, turns: int = 2) -> DataFrame:
     """``node`` and ``group`` for all nodes that are linked to another one.
 

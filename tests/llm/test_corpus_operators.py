@@ -149,6 +149,42 @@ def test_lines_against_all_pairs(spark, edits):
         assert r.lines == 0
 
 
+def test_lines_with_changed_words_against_all_pairs(spark):
+    rng = random.Random(4)
+    base = [[rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(rng.choice([5, 8, 11, 16, 30]))] for _ in range(30)]
+
+    def altered(words):
+        words = list(words)
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.randrange(2)] = rng.choice([[], ["internationalization"], ["x"]])
+        return rng.choice([" ", "  "]).join(words)
+
+    texts = ["\n".join(altered(rng.choice(base)) for _ in range(4)) for _ in range(60)]
+    lines = {(i, k): line for i, t in enumerate(texts) for k, line in enumerate(t.split("\n")) if re.search(r"\w", line)}
+    allowed = lambda a, b: min(len(a.split()) // 8, len(b.split()) // 8, 2)
+    near = lambda a, b: a == b or min(len(a.split()), len(b.split())) >= 8 and edit_distance(a.split(), b.split()) <= allowed(a, b)
+    root = smallest_reachable(lines, [(a, b) for a, b in combinations(lines, 2) if near(lines[a], lines[b])])
+    gone = defaultdict(list)
+    for place, first in root.items():
+        if place != first:
+            gone[place[0]].append(place[1])
+    assert {r.doc_id: r.removed_lines for r in deduplicate_lines(frame(spark, texts)).collect()} == {i: sorted(gone[i]) for i in range(len(texts))}
+
+
+def test_lines_that_differ_in_one_word_each(spark):
+    line = "We had {} with butter and a cup of tea at noon"
+    docs = frame(spark, [line.format(w) for w in ("internationalization", "bread", "crust")])
+    assert [r.removed_lines for r in deduplicate_lines(docs).orderBy("doc_id").collect()] == [[], [0], [0]]
+
+
+def test_lines_of_tables_with_any_columns(spark):
+    docs = spark.createDataFrame([(1, "a b\na b", 5, "x", "y"), (None, "a b", 6, None, None)], "doc_id long, text string, id int, _removed string, keys string")
+    rows = deduplicate_lines(docs).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a b", 5, "x", "y", [1]), (None, "a b", 6, None, None, [])]
+    assert deduplicate_lines(docs.limit(0)).count() == 0
+
+
 def test_lines_with_a_changed_word(spark):
     line = "Subscribe to our monthly letter and read the news of the harbour before anyone else does"
     texts = [line, line.replace("monthly", "weekly"), line.replace("harbour", "town"), line.replace("news of", "latest news of"), line.replace("Subscribe to our monthly letter", "Write us a long letter today")]
