@@ -34,8 +34,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
     """Documents without lines that came before; those with nothing else go."""
     found = deduplicate_lines(docs)
     found = found.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    length = F.when(F.size("removed_lines") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", length).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", F.when(F.size("removed_lines") > 0, length).otherwise(F.col("n_chars")))
+    return found.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
