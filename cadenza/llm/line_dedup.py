@@ -24,27 +24,29 @@ WIDE_ROWS = 100_000
 WORDS_PER_EDIT, WORD_EDITS = 8, 2
 
 
-def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and width of one of the ``edits`` + 1 segments of an array of this length; the last ones take what is over."""
-    parts = edits + 1
-    width = F.floor(length / parts).cast("int")
-    wide = (length % parts).cast("int")
-    before = F.greatest(F.lit(0), number - (parts - wide))
-    return number * width + before, width + (F.lit(number) >= parts - wide).cast("int")
-
-
 def segment_keys(symbols: Column, edits: int) -> Column:
-    """Hashes of length, segment number and content for all segments that this array has or could match."""
-    length, keys = F.size(symbols), []
+    """Hashes of length, segment number and content for all segments that this array of hashes has or could match.
+
+    An array of n symbols has ``edits`` + 1 segments; the last n modulo that
+    many are one symbol longer than the others.
+    """
+    parts, looked_for = edits + 1, []
     for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(edits + 1):
-            start, width = segment(other, i, edits)
+        for i in range(parts):
             # What lies before the segment holds at most i edits, what lies behind it at most edits - i.
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            for moved in sorted({0, *range(low, high + 1)} if not shorter else range(low, high + 1)):
-                keys.append(F.xxhash64(other, F.lit(i), F.slice(symbols, start + moved + 1, width)))
-    return F.array_distinct(F.array(*keys))
+            looked_for += [(shorter, i, moved) for moved in sorted({0, *range(low, high + 1)} if not shorter else range(low, high + 1))]
+    fields = ("shorter", "i", "moved")
+
+    def key(at: Column) -> Column:
+        length = F.size(symbols) - at["shorter"]
+        long_ones, width = length % parts, F.floor(length / parts).cast("int")
+        extra = F.greatest(F.lit(0), at["i"] - (parts - long_ones))
+        content = F.slice(symbols, at["i"] * width + extra + at["moved"] + 1, width + (at["i"] >= parts - long_ones).cast("int"))
+        return F.xxhash64(length, at["i"], content)
+
+    places = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(fields, values))) for values in looked_for))
+    return F.array_distinct(F.transform(places, key))
 
 
 def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
@@ -77,6 +79,11 @@ def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None
     return (F.abs(gap) <= edits) & (F.call_function("shiftright", last, gap + edits).bitwiseAND(F.lit(1).cast("long")) == 1)
 
 
+def _hashed(parts: Column) -> Column:
+    """Hashes of the texts that aren't empty; they take less room and are compared faster."""
+    return F.transform(F.array_remove(parts, ""), lambda part: F.xxhash64(part))
+
+
 def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int = 20) -> DataFrame:
     """``id`` and ``lines``, the numbers of those lines that an earlier document, or an earlier line of the same one, has.
 
@@ -87,11 +94,11 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
     smallest id, at its first place.
     """
     if edits is None:
-        symbols, most = lambda line: F.array_remove(F.split(line, r"\s+"), ""), WORD_EDITS
+        symbols, most = lambda line: _hashed(F.split(F.translate(line, "\t\x0b\f\r", "    "), " ")), WORD_EDITS
         allowed = lambda symbols: F.least(F.floor(F.size(symbols) / WORDS_PER_EDIT), F.lit(most)).cast("int")
         compared = F.size("symbols") >= WORDS_PER_EDIT
     else:
-        symbols, most = lambda line: F.array_remove(F.split(line, ""), ""), edits
+        symbols, most = lambda line: _hashed(F.split(line, "")), edits
         allowed = lambda symbols: F.lit(most)
         compared = (F.char_length(F.trim("line")) >= least_chars) & (F.size("symbols") > 2 * most)
     # Two hashes stand for a line from here on; its text doesn't move.
@@ -104,9 +111,12 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
     named = distinct.select(F.struct("id", "h1").alias("node"), F.explode("keys").alias("bucket"))
     shared = cut(named.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = cut(named.join(sent_if_small(shared), "bucket", "left_semi"))
-    nodes = sent_if_small(cut(members.select("node").distinct()), WIDE_ROWS)
-    texts = with_symbols.join(nodes.select("node.id").distinct(), "id", "left_semi").select(F.struct("id", h1).alias("node"), "symbols")
-    texts = cut(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    # Only the lines to compare are read once more.
+    nodes = members.select("node.*").distinct()
+    wanted = cut(lines.join(nodes, ["id", "h1"], "left_semi").groupBy("id").agg(F.collect_set("line_no").alias("wanted")))
+    chosen = F.filter(F.split("text", "\n", -1), lambda _, i: F.array_contains("wanted", i))
+    texts = docs.join(sent_if_small(wanted, WIDE_ROWS), "id").select("id", F.explode(chosen).alias("line"))
+    texts = cut(texts.select(F.struct("id", h1).alias("node"), symbols(F.col("line")).alias("symbols")).dropDuplicates(["node"]))
 
     def close(pairs: DataFrame) -> DataFrame:
         side = lambda name: texts.select(F.col("node").alias(name), F.col("symbols").alias(f"symbols_{name}"))
