@@ -108,15 +108,18 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
     lines = cut(with_symbols.select("id", "line_no", h1, h2, F.when(compared, segment_keys(F.col("symbols"), most)).alias("keys")))
     distinct = cut(lines.groupBy("h1", "h2", "keys").agg(F.min("id").alias("id"), F.count("*").alias("n")))
 
-    named = distinct.select(F.struct("id", "h1").alias("node"), F.explode("keys").alias("bucket"))
+    # The most frequent line comes first: it is the one that others were made from, so they are compared with it first.
+    node = F.struct((-F.col("n")).alias("order"), "id", "h1").alias("node")
+    named = distinct.select(node, F.explode("keys").alias("bucket"))
     shared = cut(named.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = cut(named.join(sent_if_small(shared), "bucket", "left_semi"))
     # Only the lines to compare are read once more.
-    nodes = members.select("node.*").distinct()
+    nodes = cut(members.select("node", "node.id", "node.h1").distinct())
     wanted = cut(lines.join(nodes, ["id", "h1"], "left_semi").groupBy("id").agg(F.collect_set("line_no").alias("wanted")))
     chosen = F.filter(F.split("text", "\n", -1), lambda _, i: F.array_contains("wanted", i))
     texts = docs.join(sent_if_small(wanted, WIDE_ROWS), "id").select("id", F.explode(chosen).alias("line"))
-    texts = cut(texts.select(F.struct("id", h1).alias("node"), symbols(F.col("line")).alias("symbols")).dropDuplicates(["node"]))
+    texts = texts.select("id", h1, symbols(F.col("line")).alias("symbols")).join(nodes, ["id", "h1"])
+    texts = cut(texts.select("node", "symbols").dropDuplicates(["node"]))
 
     def close(pairs: DataFrame) -> DataFrame:
         side = lambda name: texts.select(F.col("node").alias(name), F.col("symbols").alias(f"symbols_{name}"))
@@ -125,8 +128,10 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
         return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
 
     groups = link_groups(members, close)
-    known = distinct.select("h1", "h2", "n", F.struct("id", "h1").alias("node")).join(groups, "node", "left").where("n > 1 or group is not null")
-    known = cut(known.select("h1", "h2", F.coalesce("group", "node").alias("class")))
+    known = distinct.select("h1", "h2", "id", "n", node).join(groups, "node", "left").where("n > 1 or group is not null")
+    known = cut(known.select("h1", "h2", "id", F.coalesce("group", "node").alias("class")))
+    first = known.groupBy("class").agg(F.min("id").alias("first"))
+    known = cut(known.drop("id").join(first, "class").select("h1", "h2", F.struct(F.col("first").alias("id"), "class.h1").alias("class")))
     found = lines.select("id", "line_no", "h1", "h2").join(sent_if_small(known, WIDE_ROWS), ["h1", "h2"])
     by_class = found.groupBy("id", "class").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
     later = by_class.select("id", F.when(F.col("id") == F.col("class.id"), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines")).alias("lines"))
