@@ -24,11 +24,12 @@ WIDE_ROWS = 100_000
 WORDS_PER_EDIT, WORD_EDITS = 8, 2
 
 
-def segment_keys(symbols: Column, edits: int) -> Column:
+def segment_keys(symbols: Column, edits: int, placed: bool = False) -> Column:
     """Hashes of length, segment number and content for all segments that this array of hashes has or could match.
 
     An array of n symbols has ``edits`` + 1 segments; the last n modulo that
-    many are one symbol longer than the others.
+    many are one symbol longer than the others.  ``placed`` gives each key with
+    its ``start`` (from 0) and ``width``.
     """
     parts, looked_for = edits + 1, []
     for shorter in range(edits + 1):
@@ -42,8 +43,9 @@ def segment_keys(symbols: Column, edits: int) -> Column:
         length = F.size(symbols) - at["shorter"]
         long_ones, width = length % parts, F.floor(length / parts).cast("int")
         extra = F.greatest(F.lit(0), at["i"] - (parts - long_ones))
-        content = F.slice(symbols, at["i"] * width + extra + at["moved"] + 1, width + (at["i"] >= parts - long_ones).cast("int"))
-        return F.xxhash64(length, at["i"], content)
+        start, width = at["i"] * width + extra + at["moved"], width + (at["i"] >= parts - long_ones).cast("int")
+        found = F.xxhash64(length, at["i"], F.slice(symbols, start + 1, width))
+        return F.struct(found.alias("key"), start.alias("start"), width.alias("width")) if placed else found
 
     places = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(fields, values))) for values in looked_for))
     return F.array_distinct(F.transform(places, key))
@@ -127,7 +129,21 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
         near = within_edits(F.col("symbols_a"), F.col("symbols_b"), most, shorter)
         return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
 
-    groups = link_groups(members, close)
+    def finer(members: DataFrame) -> DataFrame:
+        """Buckets of lines that, apart from the segment they share, have another one in common.
+
+        Without the shared segment, lines are still within as many edits, so
+        the same rule applies to what is left of them.  It parts lines that
+        only hold the same common passage.
+        """
+        parts = texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "symbols", F.explode(segment_keys(F.col("symbols"), most, placed=True)).alias("p"))
+        parts = parts.select("node", "symbols", "p.*").withColumnRenamed("key", "bucket").join(members, ["node", "bucket"])
+        rest = F.concat(F.slice("symbols", F.lit(1), F.col("start")), F.slice("symbols", F.col("start") + F.col("width") + 1, F.size("symbols")))
+        parts = parts.select("node", "bucket", rest.alias("rest"))
+        keys = F.when(F.size("rest") > 2 * most, segment_keys(F.col("rest"), most)).otherwise(F.array(F.lit(0).cast("long")))
+        return parts.select("node", "bucket", F.explode(keys).alias("key")).select("node", F.xxhash64("bucket", "key").alias("bucket")).distinct()
+
+    groups = link_groups(members, close, finer=finer)
     known = distinct.select("h1", "h2", "id", "n", node).join(groups, "node", "left").where("n > 1 or group is not null")
     known = cut(known.select("h1", "h2", "id", F.coalesce("group", "node").alias("class")))
     first = known.groupBy("class").agg(F.min("id").alias("first"))

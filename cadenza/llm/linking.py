@@ -49,14 +49,16 @@ def pivot_links(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) ->
     return left, cut(linked(left.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
 
 
-def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame] | None = None, turns: int = 2) -> DataFrame:
+def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame] | None = None, turns: int = 2, finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``node`` and ``group`` for all nodes that are linked to another one.
 
     ``members`` (``bucket``, ``node``) names nodes at most once per bucket.
     ``linked`` keeps those rows of a DataFrame of distinct pairs (``a`` < ``b``)
     that are really linked.  ``rest``, if given, takes over after the first
     turn: from the open nodes (``family``, ``node``, ``group``) it returns links
-    between groups; only nodes of one family can be linked.
+    between groups; only nodes of one family can be linked.  ``finer``, if
+    given, deals the nodes of open buckets into smaller ones before all pairs
+    are compared; linked nodes of a bucket have to share one of these.
     """
     left, links = pivot_links(members, linked)
     groups = connected_components(links)
@@ -79,6 +81,7 @@ def link_groups(members: DataFrame, linked: Callable[[DataFrame], DataFrame], re
         if turn < turns - 1:
             pairs = left.where("group != pivot.group").select(F.col("pivot.node").alias("x"), F.col("node").alias("y"))
         else:
+            left = still_open(finer(left.select("bucket", "node"))) if finer else left
             one, other = left.select("bucket", "group", F.col("node").alias("x")), left.select("bucket", F.col("group").alias("other"), F.col("node").alias("y"))
             pairs = one.join(other, "bucket").where("group < other").select("x", "y")
         links = cut(links.unionAll(linked(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())))
