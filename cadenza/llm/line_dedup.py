@@ -136,10 +136,10 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
         the same rule applies to what is left of them.  It parts lines that
         only hold the same common passage.
         """
-        parts = texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "symbols", F.explode(segment_keys(F.col("symbols"), most, placed=True)).alias("p"))
-        parts = parts.select("node", "symbols", "p.*").withColumnRenamed("key", "bucket").join(members, ["node", "bucket"])
+        places = texts.join(members.select("node").distinct(), "node", "left_semi").select("node", F.explode(segment_keys(F.col("symbols"), most, placed=True)).alias("p"))
+        places = places.select("node", F.col("p.key").alias("bucket"), "p.start", "p.width").join(members, ["node", "bucket"])
         rest = F.concat(F.slice("symbols", F.lit(1), F.col("start")), F.slice("symbols", F.col("start") + F.col("width") + 1, F.size("symbols")))
-        parts = parts.select("node", "bucket", rest.alias("rest"))
+        parts = places.join(texts, "node").select("node", "bucket", rest.alias("rest"))
         keys = F.when(F.size("rest") > 2 * most, segment_keys(F.col("rest"), most)).otherwise(F.array(F.lit(0).cast("long")))
         return parts.select("node", "bucket", F.explode(keys).alias("key")).select("node", F.xxhash64("bucket", "key").alias("bucket")).distinct()
 
