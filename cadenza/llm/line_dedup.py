@@ -12,6 +12,8 @@ word, however long it is.  The same join also works on characters.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,22 @@ def segment_keys(symbols: Column, edits: int) -> Column:
         long_ones, width = length % parts, F.floor(length / parts).cast("int")
         extra = F.greatest(F.lit(0), at["i"] - (parts - long_ones))
         content = F.slice(symbols, at["i"] * width + extra + at["moved"] + 1, width + (at["i"] >= parts - long_ones).cast("int"))
-        return F.xxhash64(length, at["i"], content)
+        return F.xxhash64(F.lit(edits), length, at["i"], content)
 
     places = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(fields, values))) for values in looked_for))
     return F.array_distinct(F.transform(places, key))
 
 
+def keys_by_length(symbols: Column, allowed: Callable[[Column], Column], budgets: Iterable[int]) -> Column:
+    """Segment keys for every number of edits that this array may be apart from an equally long or shorter one.
+
+    The shorter array of a pair says how many edits are ``allowed``.  Fewer
+    edits need fewer, longer segments, which fewer unlike lines share.
+    """
+    size, none = F.size(symbols), F.array().cast("array<bigint>")
+    return F.array_distinct(F.concat(*(F.when((allowed(size - e) <= e) & (allowed(size) >= e), segment_keys(symbols, e)).otherwise(none) for e in budgets)))
+
+
 def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
     """Whether two arrays are at most ``edits`` insertions, deletions or replacements apart, or ``allowed``, if that is less.
 
@@ -95,17 +107,17 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
     """
     if edits is None:
         symbols, most = lambda line: _hashed(F.split(F.translate(line, "\t\x0b\f\r", "    "), " ")), WORD_EDITS
-        allowed = lambda symbols: F.least(F.floor(F.size(symbols) / WORDS_PER_EDIT), F.lit(most)).cast("int")
+        allowed, budgets = lambda size: F.least(F.floor(size / WORDS_PER_EDIT), F.lit(most)).cast("int"), range(1, most + 1)
         compared = F.size("symbols") >= WORDS_PER_EDIT
     else:
         symbols, most = lambda line: _hashed(F.split(line, "")), edits
-        allowed = lambda symbols: F.lit(most)
+        allowed, budgets = lambda size: F.lit(most), [most]
         compared = (F.char_length(F.trim("line")) >= least_chars) & (F.size("symbols") > 2 * most)
     # Two hashes stand for a line from here on; its text doesn't move.
     h1, h2 = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
     split = docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
     with_symbols = split.withColumn("symbols", symbols(F.col("line")))
-    lines = cut(with_symbols.select("id", "line_no", h1, h2, F.when(compared, segment_keys(F.col("symbols"), most)).alias("keys")))
+    lines = cut(with_symbols.select("id", "line_no", h1, h2, F.when(compared, keys_by_length(F.col("symbols"), allowed, budgets)).alias("keys")))
     distinct = cut(lines.groupBy("h1", "h2", "keys").agg(F.min("id").alias("id"), F.count("*").alias("n")))
 
     named = distinct.select(F.struct("id", "h1").alias("node"), F.explode("keys").alias("bucket"))
@@ -120,8 +132,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int =
 
     def close(pairs: DataFrame) -> DataFrame:
         side = lambda name: texts.select(F.col("node").alias(name), F.col("symbols").alias(f"symbols_{name}"))
-        shorter = F.when(F.size("symbols_a") < F.size("symbols_b"), allowed(F.col("symbols_a"))).otherwise(allowed(F.col("symbols_b")))
-        near = within_edits(F.col("symbols_a"), F.col("symbols_b"), most, shorter)
+        near = within_edits(F.col("symbols_a"), F.col("symbols_b"), most, allowed(F.least(F.size("symbols_a"), F.size("symbols_b"))))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
 
     groups = link_groups(members, close)
