@@ -110,6 +110,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Learns from at most ``sample_rows`` whole texts, spread over the languages; rows without text or language are left out.
 
     Only n-gram shares of the sample reach the driver: 2 bytes per bucket and row.
+    A model that found no row to learn from knows no language.
     """
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +123,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     chosen = even_sample(known.select("id", "lang"), "lang", sample_rows).select("id").distinct()
     rows = known.join(F.broadcast(chosen), "id", "left_semi").select("lang", "text").mapInArrow(shares, "lang string, shares binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel([], np.zeros((buckets, 1), np.float32), np.zeros((1, 0), np.float32), np.zeros(0, np.float32))
     x = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(-1, buckets)
     order = np.lexsort((x[:, :64].sum(1), rows["lang"].to_pylist()))
     return train(x[order].astype(np.float32), [rows["lang"][int(i)].as_py() for i in order])
@@ -131,8 +132,11 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``lang_pred``, its calibrated ``score`` and whether that is ``accepted``.
 
-    A null text, or one without any letter, is ``und`` with score 0.
+    A null text, or one without any letter, is ``und`` with score 0, and so is
+    every text if the model knows no language.
     """
+    if not model.languages:
+        return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     buckets = len(model.embeddings)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -123,6 +123,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     Labels that are null, or of rows without a text, are left out.  Only
     indicators of the sample reach the driver: one bit per bucket and row.
+    Where only one label is known, all texts get it as their score; without any
+    label, or with empty tables, the score is 0.5.
     """
 
     def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +140,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(indicators, "id string, label int, found binary").toArrow().sort_by("id")
     y = rows["label"].to_numpy()
     if not 0 < y.sum() < len(y):
-        raise ValueError("texts of both labels are needed to learn from")
+        return QualityModel(np.zeros(buckets), 0.0, shift=60.0 * (y.mean() - 0.5) if len(y) else 0.0)
     found = np.unpackbits(np.frombuffer(b"".join(rows["found"].to_pylist()), np.uint8).reshape(len(y), -1), axis=1).astype(bool)
     return train(found, y, share_good=share)
 

@@ -12,7 +12,7 @@ import corpus_pipeline
 from cadenza.llm import jobs
 from cadenza.llm.decontamination import find_passages
 from cadenza.llm.expressions import running_totals
-from cadenza.llm.line_dedup import deduplicate_lines, within_edits
+from cadenza.llm.line_dedup import deduplicate_lines, segment_keys, within_edits
 from cadenza.llm.linking import connected_components, link_groups
 from cadenza.llm.near_duplicates import group_near_duplicates
 from cadenza.llm.personal_data import remove_personal_data
@@ -128,6 +128,18 @@ def test_band_matches_edit_distance(spark, edits):
         assert r.near == (edit_distance(r.a, r.b) <= edits), (r.a, r.b)
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_arrays_within_edits_share_a_key(spark, edits):
+    rng = random.Random(edits)
+    pairs = []
+    for _ in range(400):
+        a = "".join(rng.choice("abcdefghijkl") for _ in range(rng.randrange(8, 30)))
+        pairs.append((a, changed(rng, a, edits)))
+    found = lambda text: segment_keys(F.transform(F.split(text, ""), lambda c: F.xxhash64(c)), edits)
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.arrays_overlap(found("a"), found("b")).alias("meet"))
+    assert [(r.a, r.b) for r in rows.collect() if not r.meet] == []
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_lines_against_all_pairs(spark, edits):
     rng = random.Random(edits)

@@ -14,7 +14,9 @@ from cadenza.llm import jobs
 from cadenza.llm.host_reputation import host_reputation, judge_urls
 from cadenza.llm.language_id import fit_languages, identify_languages
 from cadenza.llm.packing import OpenSequences, pack_documents
+from cadenza.llm.quality_classifier import fit_quality, score_quality
 from cadenza.llm.quality_rules import judge_quality, measure_text
+from cadenza.llm.sampling import even_sample
 from cadenza.llm.token_counts import longest_prefix, prefix_token_counts, token_totals, tokens_of_prefix
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -179,3 +181,23 @@ def test_checksum_is_of_little_endian_ids(spark, sf01):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = pack_documents(docs, TOKENIZER).select("ids", F.crc32("ids").alias("c")).first()
     assert row.c == binascii.crc32(bytes(row.ids))
+
+
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, None)], 0.0)])
+def test_quality_without_both_labels(spark, labels, score):
+    docs = spark.createDataFrame([(1, "some text"), (2, None), (3, "")], "doc_id long, text string")
+    model = fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert [r.score for r in score_quality(docs, model).collect()] == pytest.approx([score] * 3)
+    assert score_quality(docs.limit(0), fit_quality(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))).count() == 0
+
+
+def test_languages_without_a_row_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in identify_languages(docs, fit_languages(docs)).collect()] == [(1, "und", 0.0, False), (2, "und", 0.0, False)]
+
+
+def test_samples_are_even_and_repeatable(spark):
+    rows = [(i, "rare" if i % 50 == 0 else "usual") for i in range(2000)]
+    one = even_sample(spark.createDataFrame(rows, "id long, label string"), "label", 100).collect()
+    other = even_sample(spark.createDataFrame(rows[::-1], "id long, label string").repartition(7), "label", 100).collect()
+    assert one == other and len(one) == 100 and sum(r.label == "rare" for r in one) == 40
