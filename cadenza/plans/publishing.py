@@ -21,6 +21,7 @@ from cadenza.operators import ratings as rt
 from cadenza.operators import serving
 from cadenza.operators.listens import accepted_listens, listen_events, quarantined_listens
 from cadenza.operators.releases import RankingReleases, with_valid_lists
+from cadenza.operators.withdrawal import withdraw_tracks
 from cadenza.plans import common
 from cadenza.plans.common import run_folder
 from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
@@ -69,7 +70,7 @@ def train_and_publish_to(
 
 
 def _written(lists: DataFrame, out: str) -> DataFrame:
-    """Newly scored lists, written so that a failure later on doesn't train the model again."""
+    """New lists, written so that what follows, or a failure there, doesn't compute them again."""
     path = f"{out}/_scored_lists"
     lists.write.mode("overwrite").parquet(path)
     return lists.sparkSession.read.parquet(path)
@@ -87,6 +88,30 @@ def _publish_lists(
     return snap.read_latest(spark, out, "prefs").filter(F.col("seq") == seq).select("user_id", "tracks"), seq
 
 
+def roll_out_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Put a catalog delivery into service and withdraw the tracks it no longer holds.
+
+    Publishes the catalog, its popularity ranking, the preference lists and the
+    current recommendations.  Default titles can always be served.  Changed
+    rows get a new seq, all others keep theirs.  A delivery with a bad header
+    ends the job before anything is published; after a failure further on the
+    job can simply run again.
+    """
+    folder = run_folder(spark, "roll_out_catalog", out)
+    prefs, recs = common.prefs(spark, root), common.prior_recs(spark, root)
+    seq = F.lit(_next_seq(prefs, recs)).cast("bigint")
+    catalog = common.published(spark, common.delivered_catalog(spark, root), "roll_out_catalog", "catalog", folder)
+    snap.publish(cat.popularity_ranking(catalog), folder, "ranking")
+
+    titles = common.defaults(spark, root).select(F.col("title").alias("track_id"))
+    state = _written(withdraw_tracks(prefs, recs, catalog.select(F.col("id").alias("track_id")).unionByName(titles)), folder)
+    for name, old, value in (("prefs", prefs, "tracks"), ("current_rec", recs, "recommendation")):
+        rows = old.select("user_id", "seq").join(state, "user_id")
+        snap.publish(rows.select("user_id", value, F.when(F.col(f"new_{value}"), seq).otherwise(F.col("seq")).alias("seq")), folder, name)
+    lists, current = snap.read_latest(spark, folder, "prefs"), snap.read_latest(spark, folder, "current_rec")
+    return lists.drop("seq").join(current.drop("seq"), "user_id", "full").select("user_id", "tracks", "recommendation")
+
+
 def retrain_from_listens(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train lists on what users played and publish them; returns each listener's new list.
 
