@@ -3,8 +3,8 @@
 Users and tracks are indexed densely (most frequent first), the seeded split
 keeps about 80% of (user, track) pairs for training, and an explicit-feedback,
 non-negative ALS of rank 10 is fitted for 5 iterations with regularization
-0.1.  MLlib's blocked solver and blocked top-k scoring do the heavy work; the
-block counts are exposed for large clusters.
+0.1.  MLlib's blocked solver does the fitting; the block count is exposed for
+large clusters.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
+from cadenza.operators.best_scores import best_scores
 from cadenza.operators.ratings import index_map, split_side
 
 RATINGS_PER_BLOCK = 5_000_000
@@ -121,18 +122,16 @@ def unrelated_tracks(model: ALSModel, prepared: PreparedRatings, k: int) -> Data
 def top_k(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
     """Each trained user's k best trained tracks: user_id, track_id, predicted_rating (not clipped).
 
-    Tracks with equal factors tie for every user, and MLlib returns any of
-    them.  So its result names sets of equal tracks, each set offers its k
-    smallest IDs, and of these the user's best k are taken.  Factors are not
-    negative, so all other ties that are to be expected are scores of 0;
-    tracks with that score are added by ID.
+    Tracks with equal factors tie for every user.  So users are compared with
+    sets of equal tracks, each set offers its k smallest IDs, and of these the
+    user's best k are taken.  Tracks with a score of 0 are added by ID.
     """
     leaders = model.itemFactors.groupBy("features").agg(F.min("id").alias("set"))
     sets = model.itemFactors.join(leaders, "features").select(F.col("id").alias("track_index"), "set")
     by_id = F.row_number().over(Window.partitionBy("set").orderBy("track_id"))
     offered = sets.join(prepared.track_map, "track_index").withColumn("_r", by_id).filter(F.col("_r") <= k).select("set", "track_id")
-    found = model.recommendForAllUsers(k).select("user_index", F.inline("recommendations")).filter(F.col("rating") > 0)
-    scored = found.join(sets, "track_index").groupBy("user_index", "set").agg(F.max("rating").alias("rating")).join(offered, "set")
+    found = best_scores(model.userFactors, leaders.withColumnRenamed("set", "id"), k).withColumnRenamed("track_index", "set")
+    scored = found.join(offered, "set")
     scored = scored.select("user_index", "track_id", "rating").unionByName(unrelated_tracks(model, prepared, k))
     best = F.row_number().over(Window.partitionBy("user_index").orderBy(F.desc("rating"), "track_id"))
     return (
