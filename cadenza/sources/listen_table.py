@@ -67,7 +67,8 @@ class KeyedEventTable:
         if part is None:
             part = (existing_parts[-1][0] + 1) if existing_parts else 0
         fresh = rows.dropDuplicates(["seq"])
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        # From all rows: so neither removing copies nor joins that only add columns run for the days alone.
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
         earlier = self.read(below=part)
         if days:
             earlier = earlier.filter(F.col("day").isin(days))

@@ -17,7 +17,7 @@ tables to the end and return the resulting table.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -148,8 +148,13 @@ def stream_ingest_listens(spark: SparkSession, root: str, out: str | None = None
 
 
 def _merge_entries(prev: DataFrame, new_rows: DataFrame, limit: int) -> DataFrame:
-    """Combine stored (seq, track) entries with new listens; newest ``limit`` by seq."""
-    fresh = new_rows.groupBy("user_id").agg(F.collect_list(F.struct("seq", "track_id")).alias("_new"))
+    """Combine stored (seq, track) entries with new listens; newest ``limit`` by seq.
+
+    New listens are cut to ``limit`` per user before they are collected.
+    """
+    newest = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq")))
+    recent = new_rows.select("user_id", "seq", "track_id").withColumn("_r", newest).filter(F.col("_r") <= limit)
+    fresh = recent.groupBy("user_id").agg(F.collect_list(F.struct("seq", "track_id")).alias("_new"))
     old = prev.select(
         "user_id", F.arrays_zip(F.col("seqs").alias("seq"), F.col("tracks").alias("track_id")).alias("_old")
     )
@@ -407,8 +412,6 @@ def _window_counts(answers: DataFrame) -> DataFrame:
 
 def with_running_totals(per_window: DataFrame) -> DataFrame:
     """Add cumulative totals in window order (one row per window: bounded by the time span)."""
-    from pyspark.sql import Window
-
     running = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     return per_window.select(
         "window_start",
