@@ -16,6 +16,8 @@ tables to the end and return the resulting table.
 
 from __future__ import annotations
 
+import heapq
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -229,22 +231,17 @@ def _history_state_fn(limit: int):
     def update(key, pdfs, state):
         if key[0] is None:
             return
-        if state.exists:
-            seqs, tracks = state.get
-            current = pd.DataFrame({"seq": list(seqs), "track_id": list(tracks)})
-        else:
-            current = pd.DataFrame({"seq": pd.Series(dtype="int64"), "track_id": pd.Series(dtype=object)})
-        parts = [current] + [p.loc[p["accepted"], ["seq", "track_id"]] for p in pdfs]
-        merged = (
-            pd.concat(parts, ignore_index=True)
-            .drop_duplicates(subset=["seq"])
-            .sort_values("seq", ascending=False)
-            .head(limit)
-        )
-        if merged.empty:  # nothing of this user was accepted yet
+        heard = dict(zip(*state.get)) if state.exists else {}
+        for p in pdfs:
+            accepted = p["accepted"].to_numpy(bool)
+            for seq, track in zip(p["seq"].to_numpy()[accepted].tolist(), p["track_id"].to_numpy()[accepted]):
+                heard.setdefault(seq, track)
+            if len(heard) > limit:
+                heard = {seq: heard[seq] for seq in heapq.nlargest(limit, heard)}
+        if not heard:  # nothing of this user was accepted yet
             return
-        seqs = [int(s) for s in merged["seq"]]
-        tracks = list(merged["track_id"])
+        seqs = sorted(heard, reverse=True)
+        tracks = [heard[seq] for seq in seqs]
         state.update((seqs, tracks))
         yield pd.DataFrame({"user_id": [key[0]], "seqs": [seqs], "tracks": [tracks]})
 
