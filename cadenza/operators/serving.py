@@ -62,6 +62,11 @@ def fallback_picks(requests: DataFrame, pool: DataFrame, seed: int = DEFAULT_SEE
     return attach_pick(staged, pool, "_pick_rank", "pick")
 
 
+def list_heads(prefs: DataFrame) -> DataFrame:
+    """``prefs`` with lists cut to their first track: all that predictions need, and all that should travel with each listen."""
+    return prefs.withColumn("tracks", F.slice("tracks", 1, 1))
+
+
 def predict_next(
     listens: DataFrame,
     prefs: DataFrame,
@@ -77,7 +82,7 @@ def predict_next(
     default title, used for users whose published list is empty.
     """
     n = pool_size(pool) if pool_n is None else pool_n
-    lists = prefs.select("user_id", F.col("tracks").alias("_tracks"))
+    lists = list_heads(prefs).select("user_id", F.col("tracks").alias("_tracks"))
     return predict_from_lists(listens.join(lists, "user_id", "left"), pool, listen_rank(n, seed), first_default, keep)
 
 
@@ -89,7 +94,7 @@ def listen_rank(pool_n: int, seed: int = DEFAULT_SEED) -> Column:
 def predict_from_lists(
     joined: DataFrame, pool: DataFrame, rank: Column, first_default: str | None, keep: list[str] | None = None
 ) -> DataFrame:
-    """Predictions for listens that come with their user's list as ``_tracks``; those without one take the pool entry at ``rank``."""
+    """Predictions for listens that come with their user's list, or its head, as ``_tracks``; those without one take the pool entry at ``rank``."""
     has_list = F.col("_tracks").isNotNull()
     basis = (
         F.when(has_list & (F.size("_tracks") > 0), F.lit("prefs"))

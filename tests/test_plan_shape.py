@@ -37,3 +37,8 @@ def test_hot_user_windows_are_bucketed(spark, sf01, job):
     # Every per-row window over the events is partitioned by user and bucket.
     assert "hashpartitioning(user_id" in plan
     assert "_hour" in plan or "_bucket" in plan
+
+
+def test_only_heads_of_lists_travel_with_listens(spark, sf01):
+    joined = _plan(serving_jobs.predict_next(spark, sf01)).split("FileScan")
+    assert any("slice(tracks" in part for part in joined)
