@@ -201,7 +201,7 @@ def serve_across_publish(
     new_lists = published(serving.upsert_by_user(old_lists, new_lists), "prefs").where(F.col("seq") == at)
 
     pool = rankings.pool()
-    listens = with_valid_lists(common.accepted(spark, root), old_lists.unionByName(new_lists))
+    listens = with_valid_lists(common.accepted(spark, root), serving.list_heads(old_lists.unionByName(new_lists)))
     rank = rankings.rank(lambda n: serving.listen_rank(n, seed))
     predictions = published(serving.predict_from_lists(listens, pool, rank, common.first_default(spark, root)), "listen_predictions")
 
