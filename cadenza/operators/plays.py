@@ -65,11 +65,15 @@ def daily_active_listeners(listens: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners_per_track(listens: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact plays and a HyperLogLog++ estimate of distinct listeners per track."""
+def approx_listeners_per_track(listens: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Exact plays and a HyperLogLog estimate of distinct listeners per track.
+
+    A sketch has room for 2 ** ``lg_config_k`` registers, but starts as a short
+    list of hashes, so the many tracks with few listeners take a few bytes each.
+    """
     return listens.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("user_id", rsd).alias("listeners_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("listeners_est"),
     )
 
 

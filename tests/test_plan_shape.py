@@ -42,3 +42,9 @@ def test_hot_user_windows_are_bucketed(spark, sf01, job):
 def test_only_heads_of_lists_travel_with_listens(spark, sf01):
     joined = _plan(serving_jobs.predict_next(spark, sf01)).split("FileScan")
     assert any("slice(tracks" in part for part in joined)
+
+
+def test_sketches_of_listeners_start_small(spark, sf01):
+    plan = _plan(listening.approx_listeners_per_track(spark, sf01))
+    # Buffers of full size for every track would come from a plain HashAggregate.
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
