@@ -3,23 +3,28 @@
 A table with user IDs loses the rows of the given ones.  Logs that hold texts
 lose each row that names a given ID as a whole word, readable or not.  Texts
 are split into words and joined with the IDs, so 100,000 IDs take about as long
-as one.
+as 1,000.  A few IDs are first looked for as plain text, which spares most texts
+the splitting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators.listens import classify_listens
+from cadenza.operators.listens import accepted_listens
 from cadenza.plans.common import run_folder
 from cadenza.plans.listening import CLASSIFIED_LISTENS_CTE
 from cadenza.sources.tables import read_table, table_path
 
 BY_USER = ("listeners", "user_ratings", "rec_requests", "prior_prefs", "prior_recs", "history_snapshot")
 OTHERS = "[^A-Za-z0-9]+"
+#: So many IDs are looked for one by one before texts are split.
+FEW_IDS = 50
 
 
 def naming(texts: DataFrame, users: DataFrame) -> DataFrame:
@@ -27,6 +32,9 @@ def naming(texts: DataFrame, users: DataFrame) -> DataFrame:
 
     That is a place without an ASCII letter or digit right before or behind it.
     """
+    few = [row["user_id"] for row in users.select("user_id").limit(FEW_IDS + 1).collect()]
+    if len(few) <= FEW_IDS:
+        texts = texts.where(reduce(or_, (F.col("text").contains(F.lit(user)) for user in few), F.lit(False)))
     runs = lambda text: F.array_remove(F.split(text, OTHERS), "")
     others = lambda text: F.split(F.regexp_replace(text, "[A-Za-z0-9]+", ""), "")
     # An ID that is named has its own words there too.  One without letters and digits is looked for by a character.
@@ -46,7 +54,7 @@ def without_users(spark: SparkSession, root: str, users: DataFrame) -> dict[str,
     kept = {name: read_table(spark, root, name).join(users, "user_id", "left_anti").select(*read_table(spark, root, name).columns) for name in BY_USER}
     log = read_table(spark, root, "listen_log")
     # Rows with the same seq are copies of each other.
-    theirs = classify_listens(log).where("reason is null").join(users, "user_id", "left_semi").select(F.col("seq").alias("key"))
+    theirs = accepted_listens(log).join(users, "user_id", "left_semi").select(F.col("seq").alias("key"))
     named = naming(log.select(F.col("seq").alias("key"), F.col("body").alias("text")), users)
     kept["listen_log"] = _without(log, F.col("seq"), theirs.unionByName(named))
     access = read_table(spark, root, "http_requests")

@@ -1,8 +1,10 @@
 """Plan shape: no pairwise joins, and hot-key operators spread over buckets instead of one partition."""
 
+import re
+
 import pytest
 
-from cadenza.plans import access_log, catalog_jobs, listening, serving_jobs
+from cadenza.plans import access_log, catalog_jobs, erasure, listening, serving_jobs
 
 # Jobs whose plans are built from DataFrame operators only (the model jobs use
 # MLlib's blocked scoring, which pairs factor blocks by design).
@@ -48,3 +50,9 @@ def test_sketches_of_listeners_start_small(spark, sf01):
     plan = _plan(listening.approx_listeners_per_track(spark, sf01))
     # Buffers of full size for every track would come from a plain HashAggregate.
     assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
+def test_bodies_are_parsed_once_when_users_are_erased(spark, sf01):
+    users = spark.createDataFrame([("U7",)], "user_id string")
+    plan = erasure.without_users(spark, sf01, users)["listen_log"]._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if re.search(r"\bFilter\b", line) and "parse_json" in line.lower()]
