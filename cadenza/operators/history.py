@@ -85,7 +85,8 @@ def history_at_requests(
     (p - limit, p] where p counts the user's listens before it.  Listens are
     collected into one array per block of ``limit`` positions, so a request
     joins two arrays, the block of p and the one before, and never meets all
-    of a hot user's listens.
+    of a hot user's listens.  The stored list is the block before the first, so
+    it only meets requests that can still see it.
     """
     if bounds is None:
         bounds = seq_range(listens.select("seq").unionByName(requests.select("seq")))
@@ -104,14 +105,14 @@ def history_at_requests(
         .agg(F.sort_array(F.collect_list(F.struct("pos", "track_id"))).alias("_b"))
         .select("user_id", "_block", F.col("_b.track_id").alias("_tracks"))
     )
+    old = stored.select("user_id", F.lit(-1).cast("bigint").alias("_block"), F.reverse(F.slice("tracks", 1, limit)).alias("_tracks"))
+    blocks = blocks.unionByName(old)
     before = blocks.select("user_id", (F.col("_block") + F.lit(1)).alias("_block"), F.col("_tracks").alias("_earlier"))
     in_block = (F.col("_p") - F.col("_block") * F.lit(limit)).cast("int")
     empty = F.array().cast("array<string>")
-    old = stored.select("user_id", F.col("tracks").alias("_old"))
     return (
         reqs.join(blocks, ["user_id", "_block"], "left")
         .join(before, ["user_id", "_block"], "left")
-        .join(old, "user_id", "left")
         .select(
             "seq",
             "user_id",
@@ -119,7 +120,6 @@ def history_at_requests(
                 F.concat(
                     F.coalesce(F.reverse(F.slice("_tracks", F.lit(1), in_block)), empty),
                     F.coalesce(F.reverse("_earlier"), empty),
-                    F.coalesce("_old", empty),
                 ),
                 1,
                 limit,

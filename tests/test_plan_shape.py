@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cadenza.operators import history
 from cadenza.plans import access_log, catalog_jobs, erasure, listening, serving_jobs
 
 # Jobs whose plans are built from DataFrame operators only (the model jobs use
@@ -56,3 +57,15 @@ def test_bodies_are_parsed_once_when_users_are_erased(spark, sf01):
     users = spark.createDataFrame([("U7",)], "user_id string")
     plan = erasure.without_users(spark, sf01, users)["listen_log"]._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if re.search(r"\bFilter\b", line) and "parse_json" in line.lower()]
+
+
+def test_stored_histories_only_meet_requests_that_see_them(spark):
+    listens = spark.createDataFrame([(s, "U1", f"T{s}") for s in range(1, 8)], "seq long, user_id string, track_id string")
+    requests = spark.createDataFrame([(s, u) for s in range(1, 10) for u in ("U1", "U2", "U3")], "seq long, user_id string")
+    stored = spark.createDataFrame([("U1", list("ABCDE")), ("U2", list("FG"))], "user_id string, tracks array<string>")
+    found = history.history_at_requests(requests, listens, stored, limit=3)
+    for r in found.collect():
+        heard = [f"T{s}" for s in range(7, 0, -1) if s < r.seq] if r.user_id == "U1" else []
+        assert r.history == (heard + {"U1": list("ABCDE"), "U2": list("FG")}.get(r.user_id, []))[:3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join LeftOuter, \(user_id#\d+ = user_id#\d+\)", plan)
