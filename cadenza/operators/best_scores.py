@@ -29,6 +29,8 @@ LEADERS_PER_FACTOR = 64
 SLACK = 1 - 1e-5
 #: Blocks whose users are held at a time.
 BLOCKS_AT_ONCE = 64
+#: Users that one task compares with a block.
+USERS_PER_SHARE = 50_000
 
 
 def _leading(ranked: DataFrame, rank: int) -> np.ndarray:
@@ -39,6 +41,24 @@ def _leading(ranked: DataFrame, rank: int) -> np.ndarray:
     return np.array([r["features"] for r in rows])
 
 
+def deal_blocks(chosen: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``chosen`` joined with ``blocks``, so that no task gets all users of a block.
+
+    Nearly all users are compared with the block of the longest tracks.  A block
+    is copied for every ``USERS_PER_SHARE`` of its users, and each row of
+    ``chosen`` goes to one of the copies.
+    """
+    shares = F.ceil(F.sum(F.octet_length("least")) / (8 * USERS_PER_SHARE)).cast("int").alias("shares")
+    # One row per thousand tracks.
+    load = chosen.groupBy("block").agg(shares).checkpoint()
+    total = load.agg(F.sum("shares")).first()[0] or 1
+    tasks = min(total, int(chosen.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copies = blocks.join(F.broadcast(load), "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    dealt = chosen.join(F.broadcast(load), "block").withColumn("share", F.pmod(F.xxhash64("users"), F.col("shares")).cast("int")).drop("shares")
+    # These rows are few and take long, so their tasks aren't merged by size.
+    return dealt.repartition(tasks, "block", "share").join(copies.repartition(tasks, "block", "share"), ["block", "share"])
+
+
 def best_scores(users: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
     """user_index, track_index and rating of every pair that can be among the user's k best.
 
@@ -68,6 +88,7 @@ def best_scores(users: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
         ranked.withColumn("block", F.floor(F.col("_pos") / BLOCK_TRACKS))
         .groupBy("block")
         .applyInPandas(pack, "block long, tracks binary, track_factors binary, peak array<float>, longest double")
+        .checkpoint()
     )
     # One row per thousand tracks.
     bounds = blocks.select("block", "peak", "longest").collect()
@@ -103,5 +124,5 @@ def best_scores(users: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
                 u, t = np.nonzero(found)
                 yield pd.DataFrame({"user_index": user_ids[u], "track_index": track_ids[t], "rating": scores[u, t]})
 
-    chosen = users.select("id", "features").mapInPandas(choose_blocks, "block long, users binary, user_factors binary, least binary")
-    return chosen.join(blocks.select("block", "tracks", "track_factors"), "block").mapInPandas(score, "user_index int, track_index int, rating float")
+    chosen = users.select("id", "features").mapInPandas(choose_blocks, "block long, users binary, user_factors binary, least binary").checkpoint()
+    return deal_blocks(chosen, blocks.select("block", "tracks", "track_factors")).mapInPandas(score, "user_index int, track_index int, rating float")

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import DEFAULT_SEED
+from cadenza.llm.expressions import cut, sent_if_small
 from cadenza.operators.best_scores import best_scores
 from cadenza.operators.ratings import index_map, split_side
 
 RATINGS_PER_BLOCK = 5_000_000
+#: Rows with an ID or factors that are sent to all executors at most.
+NAMED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class PreparedRatings:
     indexed: DataFrame  # user_id, track_id, rating, user_index, track_index, side
     user_map: DataFrame
     track_map: DataFrame
-    usable: DataFrame  # the ratings as given, without those that are NULL
+    usable: DataFrame  # the ratings as given, without those that are NULL, and side
 
     @property
     def train(self) -> DataFrame:
@@ -49,17 +52,21 @@ class PreparedRatings:
     def test(self) -> DataFrame:
         return self.indexed.filter(F.col("side") == "test")
 
+    @property
+    def held_out(self) -> DataFrame:
+        """``test`` without indexes, which takes no joins."""
+        return self.usable.filter((F.col("side") == "test") & F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
+
 
 def prepare(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> PreparedRatings:
     """Index IDs on all usable ratings (before the split) and mark each row's side."""
     usable = ratings.filter(F.col("rating").isNotNull()).select(
         F.col("user_id").cast("string"), F.col("track_id").cast("string"), F.col("rating").cast("float")
     )
+    usable = split_side(usable, settings.train_weight, settings.seed)
     user_map = index_map(usable, "user_id", "user_index")
     track_map = index_map(usable, "track_id", "track_index")
-    indexed = split_side(
-        usable.join(user_map, "user_id").join(track_map, "track_id"), settings.train_weight, settings.seed
-    )
+    indexed = usable.join(user_map, "user_id").join(track_map, "track_id")
     return PreparedRatings(indexed, user_map, track_map, usable)
 
 
@@ -84,7 +91,12 @@ def als(settings: ModelSettings, blocks: int, max_iter: int | None = None) -> AL
 def fit(prepared: PreparedRatings, settings: ModelSettings = ModelSettings(), max_iter: int | None = None) -> ALSModel:
     # MLlib's ten blocks would be all the parallelism there is, however many ratings there are.
     blocks = settings.num_blocks or max(10, prepared.usable.count() // RATINGS_PER_BLOCK)
-    return als(settings, blocks, max_iter).fit(prepared.train.select("user_index", "track_index", "rating"))
+    # Fitting reads its input more than once.
+    rows = prepared.train.select("user_index", "track_index", "rating").persist()
+    try:
+        return als(settings, blocks, max_iter).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def factors(model: ALSModel, prepared: PreparedRatings) -> DataFrame:
@@ -105,7 +117,7 @@ def _support(features: Column) -> Column:
 
 
 def unrelated_tracks(model: ALSModel, prepared: PreparedRatings, k: int) -> DataFrame:
-    """Each user's k first tracks by ID among those that share no factor with them, which is a score of 0.
+    """For the factors that a user has (``wanted``), ``unrelated``: the k first tracks by ID that have none of them, which is a score of 0.
 
     What is related only depends on which factors aren't zero, and of these
     combinations there are few, however many users and tracks there are.
@@ -113,32 +125,46 @@ def unrelated_tracks(model: ALSModel, prepared: PreparedRatings, k: int) -> Data
     by_id = lambda group: F.row_number().over(Window.partitionBy(group).orderBy("track_id"))
     tracks = model.itemFactors.select(F.col("id").alias("track_index"), _support(F.col("features")).alias("held")).join(prepared.track_map, "track_index")
     tracks = tracks.withColumn("_r", by_id("held")).filter(F.col("_r") <= k).select("held", "track_id")
-    users = model.userFactors.select(F.col("id").alias("user_index"), _support(F.col("features")).alias("wanted"))
-    apart = F.col("wanted").bitwiseAND(F.col("held")) == 0
-    offered = users.select("wanted").distinct().join(tracks, apart).withColumn("_r", by_id("wanted")).filter(F.col("_r") <= k)
-    return users.join(offered.drop("_r", "held"), "wanted").select("user_index", "track_id", F.lit(0.0).cast("float").alias("rating"))
+    wanted = model.userFactors.select(_support(F.col("features")).alias("wanted")).distinct()
+    offered = wanted.join(tracks, F.col("wanted").bitwiseAND(F.col("held")) == 0).withColumn("_r", by_id("wanted")).filter(F.col("_r") <= k)
+    return offered.groupBy("wanted").agg(F.sort_array(F.collect_list("track_id")).alias("unrelated"))
 
 
-def top_k(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
-    """Each trained user's k best trained tracks: user_id, track_id, predicted_rating (not clipped).
+def best_tracks(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
+    """Each trained user's k best trained tracks: user_id and ``best``, an array of track_id and predicted_rating (not clipped).
 
     Tracks with equal factors tie for every user.  So users are compared with
     sets of equal tracks, each set offers its k smallest IDs, and of these the
-    user's best k are taken.  Tracks with a score of 0 are added by ID.
+    user's best k are taken.  Users with fewer get tracks with a score of 0 by ID.
     """
-    leaders = model.itemFactors.groupBy("features").agg(F.min("id").alias("set"))
-    sets = model.itemFactors.join(leaders, "features").select(F.col("id").alias("track_index"), "set")
+    items = model.itemFactors
+    found = cut(best_scores(model.userFactors, items.groupBy("features").agg(F.min("id").alias("id")), k).withColumnRenamed("track_index", "set"))
+    # Most users share their best tracks, so only a few sets need the IDs of their tracks.
+    met = sent_if_small(cut(found.select(F.col("set").alias("id")).distinct()))
+    named = sent_if_small(cut(items.join(met, "id").select(F.col("id").alias("set"), "features")), NAMED_ROWS)
+    equal = sent_if_small(cut(items.join(named, "features").select(F.col("id").alias("track_index"), "set")))
     by_id = F.row_number().over(Window.partitionBy("set").orderBy("track_id"))
-    offered = sets.join(prepared.track_map, "track_index").withColumn("_r", by_id).filter(F.col("_r") <= k).select("set", "track_id")
-    found = best_scores(model.userFactors, leaders.withColumnRenamed("set", "id"), k).withColumnRenamed("track_index", "set")
-    scored = found.join(offered, "set")
-    scored = scored.select("user_index", "track_id", "rating").unionByName(unrelated_tracks(model, prepared, k))
-    best = F.row_number().over(Window.partitionBy("user_index").orderBy(F.desc("rating"), "track_id"))
-    return (
-        scored.withColumn("_r", best).filter(F.col("_r") <= k)
-        .join(prepared.user_map, "user_index")
-        .select("user_id", "track_id", F.col("rating").cast("float").alias("predicted_rating"))
-    )
+    offered = cut(prepared.track_map.join(equal, "track_index").withColumn("_r", by_id).filter(F.col("_r") <= k).select("set", "track_id"))
+
+    scored = found.join(sent_if_small(offered, NAMED_ROWS), "set")
+    in_order = F.sort_array(F.collect_list(F.struct((-F.col("rating")).alias("less"), "track_id")))
+    related = scored.groupBy("user_index").agg(F.slice(in_order, 1, k).alias("related"))
+    users = model.userFactors.select(F.col("id").alias("user_index"), _support(F.col("features")).alias("wanted"))
+    users = users.join(sent_if_small(cut(unrelated_tracks(model, prepared, k)), NAMED_ROWS), "wanted", "left").join(related, "user_index", "left")
+    rated = lambda track, rating: F.struct(track.alias("track_id"), rating.cast("float").alias("predicted_rating"))
+    parts = (F.transform("related", lambda x: rated(x["track_id"], -x["less"])), F.transform("unrelated", lambda x: rated(x, F.lit(0.0))))
+    best = F.slice(F.concat(*(F.coalesce(part, F.array().cast("array<struct<track_id:string,predicted_rating:float>>")) for part in parts)), 1, k)
+    return users.select("user_index", best.alias("best")).join(prepared.user_map, "user_index").filter(F.size("best") > 0).select("user_id", "best")
+
+
+def top_k(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
+    """``best_tracks`` with a row for each track: user_id, track_id, predicted_rating."""
+    return best_tracks(model, prepared, k).select("user_id", F.inline("best"))
+
+
+def top_lists(model: ALSModel, prepared: PreparedRatings, k: int = 10) -> DataFrame:
+    """``best_tracks`` without the scores: user_id and ``tracks``, best first."""
+    return best_tracks(model, prepared, k).select("user_id", F.col("best.track_id").alias("tracks"))
 
 
 def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:

@@ -61,9 +61,7 @@ def train_and_publish_to(
     catalog = cat.normalize_catalog(raw_catalog)
     prepared = mdl.prepare(raw_ratings, settings)
     model = mdl.fit(prepared, settings)
-    scores = mdl.top_k(model, prepared, k)
-    lists = rt.top_k_lists(scores, "predicted_rating", k)
-    lists = _written(lists, out)
+    lists = _written(mdl.top_lists(model, prepared, k), out)
     snap.publish(catalog, out, "catalog")
     snap.publish(cat.popularity_ranking(raw_catalog), out, "ranking")
     return _publish_lists(spark, lists, prior_prefs, prior_recs, out)
@@ -122,7 +120,7 @@ def retrain_from_listens(spark: SparkSession, root: str, out: str | None = None,
     plays = common.accepted(spark, root).groupBy("user_id", "track_id").agg(F.count("*").alias("rating"))
     settings = mdl.ModelSettings(seed=seed, train_weight=1.0, implicit=True)
     prepared = mdl.prepare(_written(plays, f"{folder}/_plays"), settings)
-    lists = rt.top_k_lists(mdl.top_k(mdl.fit(prepared, settings), prepared), "predicted_rating")
+    lists = mdl.top_lists(mdl.fit(prepared, settings), prepared)
     return _publish_lists(spark, _written(lists, folder), common.prefs(spark, root), common.prior_recs(spark, root), folder)[0]
 
 

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cadenza.operators import best_scores as bs
 from cadenza.operators import model as mdl
@@ -40,3 +41,17 @@ def test_only_blocks_that_can_matter_are_compared(spark, monkeypatch):
         scores = np.sort((tracks @ factors)[tracks @ factors > 0])[::-1][:10]
         assert np.allclose(sorted(found.get(user, []), reverse=True)[: len(scores)], scores, atol=1e-5)
     assert len(rows) < 50 * 40
+
+
+def test_users_of_one_block_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bs, "USERS_PER_SHARE", 50, raising=False)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "50")
+    try:
+        model, _ = _model(spark, [(1 + i, 1) for i in range(600)], [(1, 2), (3, 1), (2, 2)])
+        found = bs.best_scores(model.userFactors.coalesce(1), model.itemFactors, 2).select("user_index", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert len(found) == 1200 and {r.user_index for r in found} == set(range(600))
+    assert len({r.task for r in found}) > 2
