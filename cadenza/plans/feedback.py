@@ -125,7 +125,7 @@ def top10_per_user(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
 def recommendation_quality(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Whether trained lists hold more of their users' held-out tracks than the popular list does."""
     model, prepared = _fitted(spark, root, seed)
-    return mdl.ranking_quality(mdl.top_k(model, prepared, 10), prepared.test, cat.popular_tracks(common.pool(spark, root)))
+    return mdl.ranking_quality(mdl.top_k(model, prepared, 10), prepared.held_out, cat.popular_tracks(common.pool(spark, root)))
 
 
 def score_pairs(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -214,3 +214,11 @@ def test_recommendation_quality_of_planted_groups(spark):
     popular = spark.createDataFrame([(f"X{i}",) for i in range(10)], "track_id string")
     found = {r.source: r for r in mdl.ranking_quality(lists, prepared.test, popular).collect()}
     assert found["popular"].hits == 0 < found["model"].hits <= found["model"].targets == found["popular"].targets
+
+
+def test_held_out_ratings_take_no_joins(spark):
+    rows = [(f"U{i % 7}", f"T{i % 11}", float(i % 5)) for i in range(60)] + [(None, "T1", 1.0), ("U1", None, 2.0)]
+    prepared = mdl.prepare(spark.createDataFrame(rows, "user_id string, track_id string, rating float"))
+    columns = ["user_id", "track_id", "rating"]
+    assert sorted(prepared.held_out.select(columns).collect()) == sorted(prepared.test.select(columns).collect()) != []
+    assert "Join" not in prepared.held_out._jdf.queryExecution().optimizedPlan().toString()
