@@ -31,7 +31,9 @@ def sample_catalog_rows(
         t = seeded_hash(seed, "sample_pick", F.col("user_id"), j) % (j + F.lit(1))
         return F.when(F.array_contains(acc, t), F.concat(acc, F.array(j))).otherwise(F.concat(acc, F.array(t)))
 
-    drawn = users.select("user_id").withColumn("_k", k.cast("bigint"))
+    # Drawing takes much longer than reading, so a small file of users is dealt to all tasks first.
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = users.select("user_id").repartition(tasks).withColumn("_k", k.cast("bigint"))
     drawn = drawn.filter(F.col("_k") > 0).select(
         "user_id",
         F.explode(
@@ -42,7 +44,8 @@ def sample_catalog_rows(
             )
         ).alias("_pos"),
     )
-    return drawn.join(numbered, "_pos").select("user_id", "src_pos", F.col("id").alias("track_id"))
+    # Spark takes the draws for as few as the users and would send them all to every executor.
+    return drawn.join(numbered.hint("merge"), "_pos").select("user_id", "src_pos", F.col("id").alias("track_id"))
 
 
 def bootstrap_ratings(

@@ -146,7 +146,8 @@ def bootstrap_then_train(
     folder = run_folder(spark, "bootstrap_then_train", out)
     catalog = common.catalog(spark, root)
     if ratings is None or ratings.filter("rating is not null").isEmpty():
-        ratings = bootstrap.bootstrap_ratings(read_table(spark, root, "listeners"), catalog, seed=seed)
+        # Training reads its ratings several times.
+        ratings = _written(bootstrap.bootstrap_ratings(read_table(spark, root, "listeners"), catalog, seed=seed), f"{folder}/_starter")
     published, _ = train_and_publish_to(
         spark, catalog, ratings, common.prefs(spark, root), common.prior_recs(spark, root), folder, mdl.ModelSettings(seed=seed)
     )

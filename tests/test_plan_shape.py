@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cadenza.operators import history
+from cadenza.operators import bootstrap, history
 from cadenza.plans import access_log, catalog_jobs, erasure, listening, serving_jobs
 
 # Jobs whose plans are built from DataFrame operators only (the model jobs use
@@ -69,3 +70,13 @@ def test_stored_histories_only_meet_requests_that_see_them(spark):
         assert r.history == (heard + {"U1": list("ABCDE"), "U2": list("FG")}.get(r.user_id, []))[:3]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Join LeftOuter, \(user_id#\d+ = user_id#\d+\)", plan)
+
+
+def test_draws_of_starter_ratings_are_not_sent_to_all_executors(spark):
+    """They are many more than the users they are drawn for, which Spark doesn't see in its estimates."""
+    users = spark.range(500).select(F.concat(F.lit("U"), "id").alias("user_id")).coalesce(1)
+    catalog = spark.range(900).select(F.col("id").alias("src_pos"), F.concat(F.lit("T"), "id").alias("id"))
+    drawn = bootstrap.sample_catalog_rows(users, catalog)
+    assert drawn.dropDuplicates(["user_id", "src_pos"]).count() == drawn.count() >= 2500
+    assert not re.search(r"BroadcastHashJoin \[_pos", _plan(drawn))
+    assert users.rdd.getNumPartitions() == 1 and "RoundRobinPartitioning(8)" in _plan(drawn)
