@@ -42,12 +42,20 @@ def listen_events(raw: DataFrame) -> DataFrame:
 
 def accepted_listens(raw: DataFrame) -> DataFrame:
     """One row per accepted seq: seq, ts, user_id, track_id (typed, ready for serving)."""
-    return listen_events(raw).filter(F.col("reason").isNull()).select("seq", "ts", "user_id", "track_id")
+    return accepted_events(listen_events(raw))
+
+
+def accepted_events(events: DataFrame) -> DataFrame:
+    return events.filter(F.col("reason").isNull()).select("seq", "ts", "user_id", "track_id")
 
 
 def quarantined_listens(raw: DataFrame) -> DataFrame:
     """One row per rejected seq: seq, ts, raw body and the reason it was rejected."""
-    return listen_events(raw).filter(F.col("reason").isNotNull()).select("seq", "ts", "body", "reason")
+    return quarantined_events(listen_events(raw))
+
+
+def quarantined_events(events: DataFrame) -> DataFrame:
+    return events.filter(F.col("reason").isNotNull()).select("seq", "ts", "body", "reason")
 
 
 def reject_reason_summary(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from cadenza.operators import history as hist
 from cadenza.operators import model as mdl
 from cadenza.operators import ratings as rt
 from cadenza.operators import serving
-from cadenza.operators.listens import accepted_listens, listen_events, quarantined_listens
+from cadenza.operators.listens import accepted_events, listen_events, quarantined_events
 from cadenza.operators.releases import RankingReleases, with_valid_lists
 from cadenza.operators.withdrawal import withdraw_tracks
 from cadenza.plans import common
@@ -221,13 +221,14 @@ def record_listens(spark: SparkSession, root: str, out: str | None = None, seed:
     publishes identical tables.
     """
     folder = run_folder(spark, "record_listens", out)
-    raw = read_table(spark, root, "listen_log")
-    snap.publish(quarantined_listens(raw), folder, "quarantine")
-    accepted = accepted_listens(raw)
+    # Both kinds of rows come from one pass over the log.
+    events = listen_events(read_table(spark, root, "listen_log")).persist()
+    snap.publish(quarantined_events(events), folder, "quarantine")
     preds = serving.predict_next(
-        accepted, common.prefs(spark, root), common.pool(spark, root), common.first_default(spark, root), seed
+        accepted_events(events), common.prefs(spark, root), common.pool(spark, root), common.first_default(spark, root), seed
     )
     snap.publish(preds, folder, "listen_predictions")
+    events.unpersist()
     preds = snap.read_latest(spark, folder, "listen_predictions", PREDICTION_SCHEMA.replace(", day DATE", ""))
     history = hist.merge_history(preds.select("seq", "user_id", "track_id"), read_table(spark, root, "history_snapshot"))
     snap.publish(history, folder, "history")
