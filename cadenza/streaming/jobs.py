@@ -289,20 +289,16 @@ def start_stream_current_recs(
     log = UpsertLog(spark, f"{out}/current_state", ["user_id"], CURRENT_SCHEMA)
     # Rejected rows are masked inside the aggregate rather than filtered out: a
     # Filter here would be pushed into the body parse and repeat it per condition.
-    events = classify_listens(read_stream(spark, source)).select("seq", "ts", "user_id", "track_id", "reason")
-    staged = events.withColumn("_ok", F.col("reason").isNull())
-    preds = serving.predict_next(
-        staged, ctx.prefs, ctx.pool, ctx.first_default, ctx.seed, pool_n=ctx.pool_n, keep=["_ok"]
-    )
-    latest = preds.groupBy("user_id").agg(
-        F.max(F.when(F.col("_ok"), F.struct("seq", F.col("predicted_next").alias("recommendation")))).alias("_w")
-    )
-    rows = latest.select("user_id", "_w.recommendation", "_w.seq", F.lit("listen").alias("source"))
+    events = classify_listens(read_stream(spark, source))
+    latest = events.groupBy("user_id").agg(F.max(F.when(F.col("reason").isNull(), F.col("seq"))).alias("seq"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.filter(F.col("seq").isNotNull()), batch_id)
+        # A prediction depends on the user and seq alone, and only that of a user's latest listen stays.
+        listens = batch.filter(F.col("seq").isNotNull()).select("seq", F.lit(None).cast("timestamp").alias("ts"), "user_id", F.lit(None).cast("string").alias("track_id"))
+        preds = ctx.predict(listens)
+        log.write(preds.select("user_id", F.col("predicted_next").alias("recommendation"), "seq", F.lit("listen").alias("source")), batch_id)
 
-    w = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
+    w = latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 

@@ -1,6 +1,8 @@
 """Tables of recorded events and state: what one pass over the log gives, and what reading and merging needn't shuffle."""
 
+from cadenza.operators import serving
 from cadenza.plans import publishing
+from cadenza.streaming import jobs as streaming
 
 
 def test_recording_goes_through_the_log_once(spark, sf01, out_dir, monkeypatch):
@@ -12,3 +14,15 @@ def test_recording_goes_through_the_log_once(spark, sf01, out_dir, monkeypatch):
     seqs = spark.read.parquet(f"{sf01}/listen_log.parquet").select("seq").distinct()
     assert rejected.count() > 0 and recorded.count() + rejected.count() == seqs.count()
     assert recorded.join(rejected, "seq").isEmpty()
+
+
+def test_only_the_latest_listen_of_a_user_is_predicted_for_current_recommendations(spark, sf01, monkeypatch):
+    predicted, predict = [], serving.predict_next
+
+    def counted(listens, *args, **kwargs):
+        predicted.append(not listens.isStreaming and listens.count() == listens.select("user_id").distinct().count())
+        return predict(listens, *args, **kwargs)
+
+    monkeypatch.setattr(serving, "predict_next", counted)
+    assert streaming.stream_current_recs(spark, sf01).count() > 0
+    assert predicted and all(predicted)
