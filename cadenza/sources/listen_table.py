@@ -61,18 +61,22 @@ class KeyedEventTable:
         """The rows a single part added (what one merge contributed)."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/part={part}")
 
-    def merge(self, rows: DataFrame, part: int | None = None) -> int:
-        """Add the rows whose seq is new; returns the part number written."""
+    def merge(self, rows: DataFrame, part: int | None = None, distinct: bool = False) -> int:
+        """Add the rows whose seq is new; returns the part number written.
+
+        ``distinct`` says that no seq occurs twice in ``rows``, which saves a shuffle.
+        """
         existing_parts = self._parts()
         if part is None:
             part = (existing_parts[-1][0] + 1) if existing_parts else 0
-        fresh = rows.dropDuplicates(["seq"])
-        # From all rows: so neither removing copies nor joins that only add columns run for the days alone.
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        earlier = self.read(below=part)
-        if days:
-            earlier = earlier.filter(F.col("day").isin(days))
-        new_rows = fresh.join(earlier.select("seq"), "seq", "left_anti")
+        new_rows = rows if distinct else rows.dropDuplicates(["seq"])
+        if any(done and n < part for n, done in existing_parts):
+            # From all rows: so neither removing copies nor joins that only add columns run for the days alone.
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            earlier = self.read(below=part)
+            if days:
+                earlier = earlier.filter(F.col("day").isin(days))
+            new_rows = new_rows.join(earlier.select("seq"), "seq", "left_anti")
         target = f"{self.path}/part={part}"
         columns = [c.strip().split(" ")[0] for c in self.schema.split(",")]
         new_rows.select(*columns).write.mode("overwrite").partitionBy("day").parquet(target)

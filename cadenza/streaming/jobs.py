@@ -93,7 +93,8 @@ class ServingContext:
 
     def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED, published: bool = True):
         shared_dir(spark)
-        self.prefs = common.prefs(spark, root).select("user_id", "tracks").persist()
+        # One row per user, so that a listen has one prediction.
+        self.prefs = serving.list_heads(common.prefs(spark, root).select("user_id", "tracks").dropDuplicates(["user_id"])).persist()
         # Checkpointed: the ranking's numbering cannot sit inside a streaming plan,
         # and a stream-static join should read a fixed table.
         self.pool = common.pool(spark, root, published).checkpoint(eager=True)
@@ -182,7 +183,7 @@ def start_record_listens(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = ingest_batch(batch, batch_id, listens, quarantine)
-        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id)
+        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id, distinct=True)
         preds = predictions.read_part(batch_id).persist()
         touched = preds.select("user_id").distinct()
         prev_hist = history.read(below=batch_id).join(touched, "user_id", "left_semi")
@@ -359,16 +360,15 @@ def start_stream_serving(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         added = ingest_both(batch, batch_id, listens, quarantine, reqs)
-        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id)
+        predictions.merge(ctx.predict(added.drop("day")).withColumn("day", utc_day("ts")), part=batch_id, distinct=True)
         touched = (
             predictions.read_part(batch_id).select("user_id").unionByName(reqs.read_part(batch_id).select("user_id")).distinct()
         )
-        mine = reqs.read().join(touched, "user_id", "left_semi")
-        writes = serving.recommendation_writes(
-            ctx.prior_recs.join(touched, "user_id", "left_semi"),
-            predictions.read().join(touched, "user_id", "left_semi"),
-        )
-        answers.write(serving.serve_requests(mine.drop("day"), writes, ctx.pool, ctx.seed, pool_n=ctx.pool_n), batch_id)
+        # As long as all that is stored came with this batch, it touches every user.
+        first = not any(n < batch_id for n in predictions.complete_parts() + reqs.complete_parts())
+        mine = lambda rows: rows.filter("user_id is not null") if first else rows.join(touched, "user_id", "left_semi")
+        writes = serving.recommendation_writes(mine(ctx.prior_recs), mine(predictions.read()))
+        answers.write(serving.serve_requests(mine(reqs.read()).drop("day"), writes, ctx.pool, ctx.seed, pool_n=ctx.pool_n), batch_id)
         # Counters of the 15-second windows whose requests were (re)answered in this batch.
         touched_windows = answers.read_part(batch_id).select(_window_start(every_seconds).alias("window_start")).distinct()
         latest = answers.read().withColumn("window_start", _window_start(every_seconds))

@@ -2,6 +2,7 @@
 
 from cadenza.operators import serving
 from cadenza.plans import publishing
+from cadenza.sources.listen_table import KeyedEventTable
 from cadenza.streaming import jobs as streaming
 
 
@@ -26,3 +27,12 @@ def test_only_the_latest_listen_of_a_user_is_predicted_for_current_recommendatio
     monkeypatch.setattr(serving, "predict_next", counted)
     assert streaming.stream_current_recs(spark, sf01).count() > 0
     assert predicted and all(predicted)
+
+
+def test_distinct_rows_are_merged_once(spark, out_dir):
+    table = KeyedEventTable(spark, out_dir, "seq BIGINT, user_id STRING, day DATE")
+    rows = lambda *seqs: spark.createDataFrame([(s, f"U{s}") for s in seqs], "seq long, user_id string").selectExpr("*", "date'2026-03-02' AS day")
+    table.merge(rows(1, 2), part=0, distinct=True)
+    table.merge(rows(2, 3), part=1, distinct=True)
+    table.merge(rows(2, 3), part=1, distinct=True)
+    assert sorted(r.seq for r in table.read().collect()) == [1, 2, 3]
