@@ -79,6 +79,8 @@ class UpsertLog:
             parts = [n for n in parts if n >= bases[-1]]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
+        if len(parts) == 1:  # a part has every key once
+            return self.read_part(parts[0])
         df = self.spark.read.option("basePath", self.path).schema(self.schema + ", part INT").parquet(
             *[f"{self.path}/part={n}" for n in parts]
         )

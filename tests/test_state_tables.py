@@ -3,9 +3,14 @@
 from cadenza.operators import serving
 from cadenza.plans import publishing
 from cadenza.sources.listen_table import KeyedEventTable
+from cadenza.sources.upsert_log import UpsertLog
 from cadenza.streaming import jobs as streaming
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recording_goes_through_the_log_once(spark, sf01, out_dir, monkeypatch):
     passes, classify = [], publishing.listen_events
     monkeypatch.setattr(publishing, "listen_events", lambda raw: passes.append(raw) or classify(raw))
@@ -36,3 +41,12 @@ def test_distinct_rows_are_merged_once(spark, out_dir):
     table.merge(rows(2, 3), part=1, distinct=True)
     table.merge(rows(2, 3), part=1, distinct=True)
     assert sorted(r.seq for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_state_of_one_part_is_read_without_a_shuffle(spark, out_dir):
+    log = UpsertLog(spark, out_dir, ["user_id"], "user_id STRING, seq BIGINT")
+    rows = lambda **seqs: spark.createDataFrame(list(seqs.items()), "user_id string, seq long")
+    log.write(rows(U1=1, U2=2), 0)
+    assert "Exchange" not in _plan(log.read())
+    log.write(rows(U2=5, U3=6), 1)
+    assert sorted(map(tuple, log.read().collect())) == [("U1", 1), ("U2", 5), ("U3", 6)]
